@@ -18,6 +18,7 @@ from atalaya.sinks.datasets import write_partitions
 
 COUNT_STATE_SCHEMA = "dataset string, as_of timestamp, row_count bigint"
 RUN_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+SEED_RUN = "0-seed"
 
 
 def run_key(ts_col) -> F.Column:
@@ -31,13 +32,17 @@ class CountHistory:
         self.spark, self.path = spark, path
 
     def read(self) -> DataFrame:
+        """One count per (dataset, run instant); a run's own entry wins over seeded rows."""
         if not paths.has_data_files(self.spark, self.path):
             return self.spark.createDataFrame([], COUNT_STATE_SCHEMA)
-        return self.spark.read.parquet(self.path).select("dataset", "as_of", "row_count")
+        entries = self.spark.read.parquet(self.path)
+        return (entries.groupBy("dataset", "as_of")
+                .agg(F.max_by("row_count", F.col("run").cast("string")).alias("row_count")))
 
     def seed(self, rows: DataFrame) -> None:
-        """Load existing history rows (for example a table kept by an earlier system)."""
-        write_partitions(rows.select("dataset", "as_of", "row_count").withColumn("run", run_key("as_of")),
+        """Load existing history rows (for example a table kept by an earlier system) as one
+        partition that sorts before every run key."""
+        write_partitions(rows.select("dataset", "as_of", "row_count").withColumn("run", F.lit(SEED_RUN)),
                          self.path, ["run"])
 
     def save_run(self, counts: DataFrame, as_of: datetime) -> None:
@@ -77,16 +82,17 @@ class PositionLog:
         entries = self._entries()
         if entries is None:
             return Position(None, None, None, 1)
-        last = entries.agg(F.max("seq").alias("s")).first()["s"]
+        per_seq = entries.groupBy("seq").agg(F.max(F.col("status") == "committed").alias("done"),
+                                             F.max("as_of").alias("as_of"))
+        last = per_seq.orderBy(F.desc("seq")).first()
         if last is None:
             return Position(None, None, None, 1)
-        latest = entries.where(F.col("seq") == last)
-        head = latest.select("status", "as_of").first()
         committed = (entries.where(F.col("status") == "committed")
                      .agg(F.max_by("hi", "seq").alias("hi")).first()["hi"])
-        if head["status"] == "pending":
-            return Position(committed, latest, head["as_of"], last)
-        return Position(committed, None, None, last + 1)
+        if not last["done"]:
+            pending = entries.where((F.col("seq") == last["seq"]) & (F.col("status") == "pending"))
+            return Position(committed, pending, last["as_of"], int(last["seq"]))
+        return Position(committed, None, None, int(last["seq"]) + 1)
 
     def committed_parts(self) -> DataFrame:
         """Latest committed ``hi`` per part (per-file offsets of the log feed)."""
