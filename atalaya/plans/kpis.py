@@ -129,3 +129,93 @@ def catalog_star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_one_row_per_game(spark: SparkSession, folder: str) -> DataFrame:
     return W.catalog_one_row_per_game(catalog_star_view(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _kpi_sql(dim_table: str, key: str, category: str, narrow: bool = True) -> str:
+    from atalaya.plans.sqltext import round_mean
+    types = ("DECIMAL(10,2)", "DECIMAL(5,2)", "INTEGER") if narrow else ("DECIMAL(38,2)", "DECIMAL(38,2)", "BIGINT")
+    return f"""SELECT CAST(categoria AS VARCHAR) AS categoria, CAST(total_juegos AS BIGINT) AS total_juegos,
+  CAST({round_mean('sp', 'np', 2)} AS {types[0]}) AS precio_promedio,
+  CAST({round_mean('sq', 'nq', 2)} AS {types[1]}) AS pct_pos_promedio,
+  CAST({round_mean('sa', 'na', 0)} AS {types[2]}) AS avg_playtime_promedio
+FROM (SELECT d.{category} AS categoria, count(*) AS total_juegos,
+        CAST(sum(f.price * 100) AS HUGEINT) AS sp, count(f.price) AS np,
+        CAST(sum(f.pct_pos_total) AS HUGEINT) * 100 AS sq, count(f.pct_pos_total) AS nq,
+        CAST(sum(f.average_playtime_forever) AS HUGEINT) AS sa, count(f.average_playtime_forever) AS na
+      FROM fact_juego_metricas f JOIN {dim_table} d ON f.{key} = d.{key}
+      GROUP BY d.{category})"""
+
+
+def _batch_sql(kpi_sql: str, dimension: str, run_date) -> str:
+    from atalaya.plans.sqltext import day
+    return (f"SELECT '{dimension}' AS dimension, categoria, CAST(total_juegos AS INTEGER) AS total_juegos, "
+            f"precio_promedio, pct_pos_promedio, avg_playtime_promedio, {day(run_date)} AS fecha_calculo "
+            f"FROM ({kpi_sql})")
+
+
+def _violations_sql(batch_sql: str) -> str:
+    return f"""WITH b AS ({batch_sql})
+SELECT dimension, categoria, 'dimension_null' AS rule FROM b WHERE dimension IS NULL
+UNION ALL SELECT dimension, categoria, 'dimension_length' FROM b WHERE length(dimension) > 20
+UNION ALL SELECT dimension, categoria, 'categoria_null' FROM b WHERE categoria IS NULL
+UNION ALL SELECT dimension, categoria, 'categoria_length' FROM b WHERE length(categoria) > 150
+UNION ALL SELECT dimension, categoria, 'total_null' FROM b WHERE total_juegos IS NULL
+UNION ALL SELECT dimension, categoria, 'precision' FROM b
+  WHERE abs(precio_promedio) >= 100000000 OR abs(pct_pos_promedio) >= 1000
+UNION ALL SELECT dimension, categoria, 'duplicate_key' FROM b
+  GROUP BY dimension, categoria, fecha_calculo HAVING count(*) > 1"""
+
+
+def _upsert_sql(batch_sqls: list[str]) -> str:
+    """Stored summary with every batch key replaced; a batch with any violation is skipped."""
+    valid = [f"SELECT * FROM ({b}) WHERE NOT EXISTS ({_violations_sql(b)})" for b in batch_sqls]
+    batch = " UNION ALL ".join(valid)
+    return f"""WITH batch AS ({batch})
+SELECT s.dimension, s.categoria, s.total_juegos, s.precio_promedio, s.pct_pos_promedio,
+       s.avg_playtime_promedio, s.fecha_calculo
+FROM kpi_resumen_juegos s
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.dimension = s.dimension AND b.categoria = s.categoria
+                  AND b.fecha_calculo = s.fecha_calculo)
+UNION ALL SELECT * FROM batch"""
+
+
+def _defaults():
+    from atalaya.plans.params import RunParams
+    return RunParams()
+
+
+KPI_BY_GENRE_SQL = _kpi_sql("dim_genero", "genero_key", "nombre_genero")
+KPI_BY_DECADE_SQL = _kpi_sql("dim_fecha", "fecha_key", "decada")
+STACK_KPI_DIMENSIONS_SQL = (_batch_sql(KPI_BY_GENRE_SQL, "genero", _defaults().run_date) + " UNION ALL "
+                            + _batch_sql(KPI_BY_DECADE_SQL, "decada", _defaults().run_date))
+VALIDATE_SUMMARY_ROWS_SQL = _violations_sql(
+    _batch_sql(_kpi_sql("dim_genero", "genero_key", "nombre_genero", False), "genero", _defaults().run_date)
+    + " UNION ALL " + _batch_sql(_kpi_sql("dim_fecha", "fecha_key", "decada", False), "decada",
+                                 _defaults().run_date))
+UPSERT_SUMMARY_SQL = _upsert_sql([_batch_sql(KPI_BY_GENRE_SQL, "genero", _defaults().upsert_date)])
+DAILY_KPI_SUMMARY_SQL = _upsert_sql([_batch_sql(KPI_BY_GENRE_SQL, "genero", _defaults().run_date),
+                                     _batch_sql(KPI_BY_DECADE_SQL, "decada", _defaults().run_date)])
+SUMMARY_ROWS_BY_DIMENSION_SQL = (f"SELECT dimension, count(*) AS rows FROM kpi_resumen_juegos "
+                                 f"WHERE fecha_calculo = DATE '{_defaults().upsert_date.isoformat()}' "
+                                 f"GROUP BY dimension")
+KPI_DAY_OVER_DAY_SQL = """WITH w AS (SELECT *,
+    lag(fecha_calculo) OVER (PARTITION BY dimension, categoria ORDER BY fecha_calculo) AS prev_fecha,
+    lag(total_juegos) OVER (PARTITION BY dimension, categoria ORDER BY fecha_calculo) AS pt,
+    lag(precio_promedio) OVER (PARTITION BY dimension, categoria ORDER BY fecha_calculo) AS pp,
+    lag(pct_pos_promedio) OVER (PARTITION BY dimension, categoria ORDER BY fecha_calculo) AS pq
+  FROM kpi_resumen_juegos)
+SELECT dimension, categoria, fecha_calculo, prev_fecha, CAST(total_juegos - pt AS INTEGER) AS total_juegos_delta,
+  CAST(precio_promedio - pp AS DECIMAL(11,2)) AS precio_promedio_delta,
+  CAST(pct_pos_promedio - pq AS DECIMAL(6,2)) AS pct_pos_promedio_delta
+FROM w WHERE prev_fecha IS NOT NULL"""
+
+
+def _catalog_sql(select: str) -> str:
+    from atalaya.plans.sqltext import catalog_cte
+    return f"WITH {catalog_cte()} {select}"
+
+
+CATALOG_STAR_VIEW_SQL = _catalog_sql("SELECT * FROM star")
+CATALOG_ONE_ROW_PER_GAME_SQL = _catalog_sql("SELECT * FROM one")
