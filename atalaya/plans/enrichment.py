@@ -142,3 +142,103 @@ def genre_activity_with_kpis(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     return A.genre_activity_with_kpis(activity_counts(spark, folder), _catalog_star(spark, folder),
                                       table(spark, folder, "kpi_resumen_juegos"), p.as_of)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _enrichment_sqls(as_of: datetime, window_minutes: int, k: int):
+    """Reference SQL of the enrichment steps at one run instant."""
+    from datetime import timedelta
+    from atalaya.plans import sqltext as S
+    lower = as_of - timedelta(minutes=window_minutes)
+    base = f"WITH {S.window_events_cte(lower)}, {S.catalog_cte()}"
+    counts = "counts AS (SELECT source, appid, count(*) AS events FROM wev WHERE appid IS NOT NULL GROUP BY ALL)"
+    top = ("top AS (SELECT source, appid, events, CAST(row_number() OVER (PARTITION BY source "
+           f"ORDER BY events DESC, appid) AS INTEGER) AS \"rank\" FROM counts QUALIFY \"rank\" <= {k})")
+    merged = ("merged AS (SELECT appid, CAST(sum(CASE WHEN source = 'mysql' THEN events ELSE 0 END) AS BIGINT) "
+              "AS eventos_mysql_ultimos_min, CAST(sum(CASE WHEN source = 'mongodb' THEN events ELSE 0 END) "
+              "AS BIGINT) AS eventos_foro_ultimos_min FROM top GROUP BY appid)")
+    enriched = (f"SELECT m.appid, m.eventos_mysql_ultimos_min, m.eventos_foro_ultimos_min, "
+                f"CAST({window_minutes} AS INTEGER) AS ventana_minutos, {S.ts(as_of)} AS snapshot_ts, "
+                f"o.nombre_juego, o.genero, o.price, o.metacritic_score, o.pct_pos_total "
+                f"FROM merged m LEFT JOIN one o ON m.appid = o.appid")
+    return {
+        "window": f"{base} SELECT source, event_key, appid, event_ts FROM wev",
+        "counts": f"{base}, {counts} SELECT * FROM counts",
+        "top": f"{base}, {counts}, {top} SELECT * FROM top",
+        "merged": f"{base}, {counts}, {top}, {merged} SELECT * FROM merged",
+        "active": f"{base}, {counts}, {top}, {merged} SELECT * FROM star WHERE appid IN (SELECT appid FROM merged)",
+        "enriched": f"{base}, {counts}, {top}, {merged} {enriched}",
+    }
+
+
+def _snapshot_sql(instants: list[datetime], window_minutes: int, k: int) -> str:
+    parts = []
+    for t in sorted(set(instants)):
+        inner = _enrichment_sqls(t, window_minutes, k)["enriched"]
+        parts.append(f"SELECT CAST(snapshot_ts AS DATE) AS snapshot_date, snapshot_ts, appid, "
+                     f"eventos_mysql_ultimos_min, eventos_foro_ultimos_min, ventana_minutos, nombre_juego, genero, "
+                     f"price, metacritic_score, pct_pos_total FROM ({inner})")
+    return " UNION ALL ".join(parts)
+
+
+def _backfill_sql(start_ts: datetime, end_ts: datetime, minutes: int) -> str:
+    from atalaya.plans import sqltext as S
+    step = minutes * 60_000_000
+    slot = f"make_timestamp(epoch_us({S.ts(start_ts)}) + ((epoch_us(event_ts) - epoch_us({S.ts(start_ts)})) // {step}) * {step})"
+    return (f"WITH {S.window_events_cte(start_ts, end_ts)} "
+            f"SELECT window_start, window_start + INTERVAL {minutes} MINUTE AS window_end, source, appid, events "
+            f"FROM (SELECT {slot} AS window_start, source, appid, count(*) AS events FROM wev "
+            f"WHERE appid IS NOT NULL GROUP BY ALL)")
+
+
+def _daily_activity_sql() -> str:
+    from atalaya.plans import sqltext as S
+    return (f"WITH {S.window_events_cte(None)}, {S.catalog_cte()}, "
+            f"g AS (SELECT CAST({S.local_ts('fecha_evento')} AS DATE) AS day, appid, cantidad FROM eventos_juegos "
+            f"WHERE {S.local_ts('fecha_evento')} IS NOT NULL AND appid IS NOT NULL), "
+            "f AS (SELECT CAST(event_ts AS DATE) AS day, appid FROM wev WHERE source = 'mongodb' AND appid IS NOT NULL), "
+            "u AS (SELECT day, appid, 1 AS ge, cantidad AS un, 0 AS fe FROM g "
+            "UNION ALL SELECT day, appid, 0, NULL, 1 FROM f) "
+            "SELECT u.day, u.appid, CAST(sum(ge) AS BIGINT) AS game_events, CAST(coalesce(sum(un), 0) AS BIGINT) AS units, "
+            "CAST(sum(fe) AS BIGINT) AS forum_events, any_value(o.nombre_juego) AS nombre_juego "
+            "FROM u LEFT JOIN one o ON u.appid = o.appid GROUP BY u.day, u.appid")
+
+
+def _genre_activity_sql(as_of: datetime, window_minutes: int) -> str:
+    from datetime import timedelta
+    from atalaya.plans import sqltext as S
+    lower = as_of - timedelta(minutes=window_minutes)
+    return (f"WITH {S.window_events_cte(lower)}, {S.catalog_cte()}, "
+            "pg AS (SELECT appid, sum(CASE WHEN source = 'mysql' THEN 1 ELSE 0 END) AS m, "
+            "sum(CASE WHEN source = 'mongodb' THEN 1 ELSE 0 END) AS f FROM wev WHERE appid IS NOT NULL GROUP BY appid), "
+            "gg AS (SELECT DISTINCT appid, genero FROM star WHERE genero IS NOT NULL), "
+            "r AS (SELECT genero, CAST(sum(m) AS BIGINT) AS eventos_mysql, CAST(sum(f) AS BIGINT) AS eventos_foro, "
+            "count(DISTINCT pg.appid) AS games_active FROM pg JOIN gg ON pg.appid = gg.appid GROUP BY genero), "
+            f"k AS (SELECT categoria, fecha_calculo, total_juegos, precio_promedio FROM kpi_resumen_juegos "
+            f"WHERE dimension = 'genero' AND fecha_calculo <= {S.day(as_of.date())} "
+            "QUALIFY row_number() OVER (PARTITION BY categoria ORDER BY fecha_calculo DESC) = 1) "
+            "SELECT r.genero, r.eventos_mysql, r.eventos_foro, r.games_active, k.fecha_calculo, k.total_juegos, "
+            "k.precio_promedio FROM r LEFT JOIN k ON r.genero = k.categoria")
+
+
+def _reference():
+    from atalaya.plans.params import RunParams
+    p = RunParams()
+    steps = _enrichment_sqls(p.as_of, p.window_minutes, p.top_k)
+    lo, hi = p.backfill_period
+    return p, steps, lo, hi
+
+
+_P, _STEPS, _BACKFILL_LO, _BACKFILL_HI = _reference()
+FILTER_TRAILING_WINDOW_SQL = _STEPS["window"]
+ACTIVITY_COUNTS_SQL = _STEPS["counts"]
+TOP_K_PER_SOURCE_SQL = _STEPS["top"]
+MERGE_SOURCE_COUNTS_SQL = _STEPS["merged"]
+ACTIVE_CATALOG_ROWS_SQL = _STEPS["active"]
+ENRICH_ACTIVITY_SQL = _STEPS["enriched"]
+ACTIVITY_ENRICHMENT_SQL = _STEPS["enriched"]
+ACTIVITY_SNAPSHOT_APPEND_SQL = _snapshot_sql(_P.snapshot_instants, _P.window_minutes, _P.top_k)
+ACTIVITY_BACKFILL_WINDOWS_SQL = _backfill_sql(_BACKFILL_LO, _BACKFILL_HI, _P.backfill_window_minutes)
+DAILY_GAME_ACTIVITY_SQL = _daily_activity_sql()
+GENRE_ACTIVITY_WITH_KPIS_SQL = _genre_activity_sql(_P.as_of, _P.window_minutes)
