@@ -40,7 +40,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if v is None else (round(v, 6) if not math.isnan(v) else "nan")
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -50,9 +50,23 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return (False, f"{v:.4f}")
+    return (v is None, str(v))
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str) -> None:
@@ -63,4 +77,4 @@ def assert_same(spark_df, con, sql: str) -> None:
     cols = [d[0] for d in res.description]
     assert list(spark_df.columns) == cols, f"columns {spark_df.columns} != {cols}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert same_value(a, b), f"{a} != {b}"
