@@ -323,3 +323,84 @@ def resume_after_restart(spark: SparkSession, folder: str) -> DataFrame:
         ingest_game_events_batch(spark, events, wh, p.as_of)
     out = read_ingested(spark, wh, "eventos_juegos")
     return out if out is not None else FD.game_event_rows(events, p.as_of).limit(0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _ingest_sqls() -> dict[str, str]:
+    from atalaya.plans import sqltext as S
+    from atalaya.plans.params import RunParams
+    p = RunParams()
+    now = S.ts(p.as_of)
+
+    def timed(parsed: str) -> str:
+        return (f"coalesce({parsed}, {now}) AS event_ts, {parsed} IS NULL AS ts_parse_failed, "
+                f"CAST(coalesce({parsed}, {now}) AS DATE) AS event_date")
+
+    game = (f"SELECT id, appid, evento, cantidad, fecha_evento, pais, ip_origen, 'mysql' AS type, "
+            f"'mysql_eventos_juegos' AS fuente, {timed(S.local_ts('fecha_evento'))} FROM eventos_juegos")
+    forum = (f"WITH {S.DOCS_CTE} SELECT appid, tipo_interaccion, usuario_id, nombre_usuario, fecha_evento, comentario, "
+             f"'mongodb' AS type, 'mongodb_eventos_foro' AS fuente, {timed(S.iso_ts('fecha_evento'))} FROM docs")
+    logs = (f"WITH {S.LINES_CTE} SELECT archivo, byte_offset, log_id, appid, host, ip_origen, estado_servidor, "
+            f"ping_ms, fecha_log, 'csv_logs' AS type, 'csv_logs_servidor' AS fuente, "
+            f"{timed(S.local_ts('fecha_log'))} FROM good")
+    sensors = (f"WITH {S.SENSORS_CTE} SELECT appid, nombre_juego, servidor_id, host, ip_origen, estado_servidor, "
+               f"jugadores_activos, uso_cpu_pct, latencia_ms, fuente, event_ts, CAST(event_ts AS DATE) AS event_date "
+               f"FROM sens")
+    envelope = (f"SELECT 'eventos_juegos' AS family, fuente, appid, event_ts, event_date, ts_parse_failed FROM ({game}) "
+                f"UNION ALL SELECT 'eventos_foro', fuente, appid, event_ts, event_date, ts_parse_failed FROM ({forum}) "
+                f"UNION ALL SELECT 'logs_servidor', fuente, appid, event_ts, event_date, ts_parse_failed FROM ({logs}) "
+                f"UNION ALL SELECT 'sensores_servidores', fuente, appid, event_ts, event_date, false FROM ({sensors})")
+    union = (f"SELECT type, fuente, appid, id, evento, cantidad, pais, ip_origen, NULL::VARCHAR AS tipo_interaccion, "
+             f"NULL::BIGINT AS usuario_id, NULL::VARCHAR AS nombre_usuario, NULL::VARCHAR AS comentario, "
+             f"NULL::BIGINT AS log_id, NULL::VARCHAR AS host, NULL::VARCHAR AS estado_servidor, NULL::DOUBLE AS ping_ms, "
+             f"event_ts, ts_parse_failed, event_date FROM ({game}) "
+             f"UNION ALL SELECT type, fuente, appid, NULL, NULL, NULL, NULL, NULL, tipo_interaccion, usuario_id, "
+             f"nombre_usuario, comentario, NULL, NULL, NULL, NULL, event_ts, ts_parse_failed, event_date FROM ({forum}) "
+             f"UNION ALL SELECT type, fuente, appid, NULL, NULL, NULL, NULL, ip_origen, NULL, NULL, NULL, NULL, log_id, "
+             f"host, estado_servidor, ping_ms, event_ts, ts_parse_failed, event_date FROM ({logs})")
+    assign = (f"WITH {S.DOCS_CTE}, {S.LINES_CTE}, a AS ("
+              f"SELECT 'eventos_juegos' AS family, CAST(id AS VARCHAR) AS source_key, fecha_evento AS raw_time, "
+              f"{S.local_ts('fecha_evento')} AS t FROM eventos_juegos "
+              f"UNION ALL SELECT 'eventos_foro', _id, fecha_evento, {S.iso_ts('fecha_evento')} FROM docs "
+              f"UNION ALL SELECT 'logs_servidor', archivo || '#' || CAST(byte_offset AS VARCHAR), fecha_log, "
+              f"{S.local_ts('fecha_log')} FROM good) "
+              f"SELECT family, source_key, raw_time, coalesce(t, {now}) AS event_ts, t IS NULL AS ts_parse_failed, "
+              f"CAST(coalesce(t, {now}) AS DATE) AS event_date FROM a")
+    quarantine = (f"WITH {S.LINES_CTE}, q AS (SELECT archivo, byte_offset, linea, CASE WHEN len(f) <> 7 THEN 'field_count' "
+                  f"WHEN NOT regexp_full_match(f[1], '{S.INTEGER}') OR try_cast(f[1] AS BIGINT) IS NULL "
+                  f"OR (f[2] <> '' AND (NOT regexp_full_match(f[2], '{S.INTEGER}') OR try_cast(f[2] AS BIGINT) IS NULL)) "
+                  f"OR (f[6] <> '' AND (NOT regexp_full_match(f[6], '{S.NUMBER}') OR try_cast(f[6] AS DOUBLE) IS NULL)) "
+                  f"THEN 'bad_number' END AS reason FROM body) SELECT * FROM q WHERE reason IS NOT NULL")
+    return {
+        "game": game, "forum": forum, "logs": logs, "sensors": sensors, "envelope": envelope,
+        "route": f"SELECT family, event_date, count(*) AS rows FROM ({envelope}) GROUP BY ALL",
+        "union": union, "assign": assign, "quarantine": quarantine,
+        "scan": "SELECT id, appid, evento, cantidad, fecha_evento, pais, ip_origen FROM eventos_juegos",
+        "cursor": "SELECT max(id) AS cursor, count(*) AS rows_read FROM eventos_juegos",
+        "scan_forum": (f"WITH {S.DOCS_CTE} SELECT *, (SELECT max(_id) FROM docs) AS next_position FROM docs"),
+        "tail": ("WITH l AS (SELECT * FROM logs_servidor QUALIFY row_number() OVER (PARTITION BY archivo, byte_offset) = 1) "
+                 "SELECT archivo, byte_offset, linea, max(byte_offset + octet_length(encode(linea)) + 1) "
+                 "OVER (PARTITION BY archivo) AS next_offset FROM l"),
+        "parse": f"WITH {S.LINES_CTE} SELECT * FROM parsed",
+        "dedupe": f"WITH {S.DOCS_CTE} SELECT * FROM docs",
+    }
+
+
+_SQL = _ingest_sqls()
+INGEST_GAME_EVENTS_SQL = _SQL["game"]
+INGEST_FORUM_EVENTS_SQL = _SQL["forum"]
+INGEST_SERVER_LOGS_SQL = _SQL["logs"]
+INGEST_SENSOR_READINGS_SQL = _SQL["sensors"]
+INGEST_ALL_FEEDS_SQL = _SQL["envelope"]
+ROUTE_DAILY_PARTITIONS_SQL = _SQL["route"]
+UNION_FEEDS_SQL = _SQL["union"]
+ASSIGN_EVENT_TIME_SQL = _SQL["assign"]
+QUARANTINE_BAD_LOG_LINES_SQL = _SQL["quarantine"]
+SCAN_GAME_EVENTS_INCREMENTAL_SQL = _SQL["scan"]
+CURSOR_HIGH_WATER_MARK_SQL = _SQL["cursor"]
+SCAN_FORUM_DOCUMENTS_INCREMENTAL_SQL = _SQL["scan_forum"]
+TAIL_SERVER_LOG_FILES_SQL = _SQL["tail"]
+PARSE_SERVER_LOG_LINES_SQL = _SQL["parse"]
+DEDUPE_REDELIVERED_DOCUMENTS_SQL = _SQL["dedupe"]
+RESUME_AFTER_RESTART_SQL = _SQL["game"]
