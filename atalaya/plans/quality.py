@@ -201,3 +201,88 @@ def feed_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
     return Q.feed_silence_gaps(stacked, p.gap_minutes)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _quality_sqls() -> dict[str, str]:
+    from atalaya.plans import sqltext as S
+    from atalaya.plans.params import RunParams
+    p = RunParams()
+    now = S.ts(p.as_of)
+    limit_us = p.freshness_minutes * 60_000_000
+    measures = (
+        f"{S.DOCS_CTE}, {S.LINES_CTE}, {S.SENSORS_CTE}, "
+        f"m AS (SELECT 'eventos_juegos' AS dataset, 1 AS position, count(*) AS n, max({S.local_ts('fecha_evento')}) AS t "
+        f"FROM eventos_juegos UNION ALL SELECT 'eventos_foro', 2, count(*), max({S.iso_ts('fecha_evento')}) FROM docs "
+        f"UNION ALL SELECT 'logs_servidor', 3, count(*), max({S.local_ts('fecha_log')}) FROM good "
+        f"UNION ALL SELECT 'sensores_servidores', 4, count(*), max(event_ts) FROM sens "
+        f"UNION ALL SELECT 'actividad_enriquecida', 5, 0, NULL), "
+        f"prev AS (SELECT dataset, arg_max(row_count, as_of) AS pc FROM conteos_indices "
+        f"WHERE as_of < {now} GROUP BY dataset), "
+        f"g AS (SELECT m.dataset, m.position, CAST(coalesce(pc, 0) AS BIGINT) AS previous_count, "
+        f"CAST(n AS BIGINT) AS current_count FROM m LEFT JOIN prev ON m.dataset = prev.dataset), "
+        f"growth AS (SELECT *, current_count > previous_count OR previous_count = 0 AS ok, "
+        f"CASE WHEN current_count > previous_count THEN 'growing' WHEN current_count = previous_count THEN 'unchanged' "
+        f"ELSE 'shrunk' END AS status, CASE WHEN current_count > previous_count THEN 'creciendo' "
+        f"ELSE 'SIN CAMBIOS desde la última corrida' END AS detalle FROM g), "
+        f"fresh AS (SELECT dataset, position, t AS latest_event_ts, "
+        f"CASE WHEN t IS NOT NULL THEN CAST(round(CAST(epoch_us({now}) - epoch_us(t) AS DECIMAL(20,0)) / "
+        f"CAST(60000000 AS DECIMAL(20,0)), 1) AS DOUBLE) END AS antiguedad_min, "
+        f"coalesce(epoch_us({now}) - epoch_us(t) <= {limit_us}, false) AS ok, "
+        f"CASE WHEN t IS NULL THEN 'índice vacío' WHEN epoch_us({now}) - epoch_us(t) <= {limit_us} THEN 'fresco' "
+        f"ELSE 'DATO VIEJO — generador posiblemente detenido' END AS detalle FROM m), "
+        f"batch AS (SELECT count(*) AS filas_hoy, count(*) > 0 AS ok FROM kpi_resumen_juegos "
+        f"WHERE fecha_calculo = {S.day(p.run_date)}), "
+        f"probs AS (SELECT 1 AS c, position, 'CONTEO — ' || dataset || ': ' || detalle AS msg FROM growth WHERE NOT ok "
+        f"UNION ALL SELECT 2, position, 'FRESCURA — ' || dataset || ': ' || detalle FROM fresh WHERE NOT ok "
+        f"UNION ALL SELECT 3, 0, 'BATCH — dw.kpi_resumen_juegos no se actualizó hoy' FROM batch WHERE NOT ok), "
+        f"rep AS (SELECT coalesce(list(msg ORDER BY c, position), []) AS problems, CAST(count(*) AS INTEGER) AS problem_count, "
+        f"CASE WHEN count(*) = 0 THEN 'OK' ELSE string_agg(msg, '; ' ORDER BY c, position) END AS report FROM probs)"
+    )
+    return {
+        "tolerant": (f"WITH {measures} SELECT dataset, CAST(position AS INTEGER) AS position, "
+                     f"CASE WHEN n > 0 THEN 'readable' ELSE 'empty' END AS status, CAST(n AS BIGINT) AS row_count FROM m"),
+        "counts": f"WITH {measures} SELECT dataset, CAST(n AS BIGINT) AS row_count FROM m",
+        "latest": f"WITH {measures} SELECT dataset, t AS latest_event_ts FROM m",
+        "growth": f"WITH {measures} SELECT dataset, previous_count, current_count, ok, status, detalle FROM growth",
+        "fresh": f"WITH {measures} SELECT dataset, latest_event_ts, antiguedad_min, ok, detalle FROM fresh",
+        "batch": f"WITH {measures} SELECT filas_hoy, ok FROM batch",
+        "report": f"WITH {measures} SELECT problems, problem_count, report FROM rep",
+        "gate": (f"WITH {measures} SELECT problem_count, CAST({p.gate_threshold} AS INTEGER) AS threshold, "
+                 f"problem_count >= {p.gate_threshold} AS failed FROM rep"),
+        "checks": (f"WITH {measures} SELECT {now} AS as_of, report, problem_count, "
+                   f"problem_count >= {p.gate_threshold} AS failed FROM rep"),
+        "history": (f"WITH {measures} SELECT dataset, timezone('UTC', as_of) AS as_of, row_count FROM conteos_indices "
+                    f"WHERE timezone('UTC', as_of) <> {now} "
+                    f"UNION ALL SELECT dataset, {now}, CAST(n AS BIGINT) FROM m"),
+        "replay": ("WITH h AS (SELECT dataset, timezone('UTC', as_of) AS as_of, row_count, "
+                   "CAST(coalesce(lag(row_count) OVER (PARTITION BY dataset ORDER BY as_of), 0) AS BIGINT) AS previous_count "
+                   "FROM conteos_indices) SELECT dataset, as_of, previous_count, row_count, "
+                   "row_count > previous_count OR previous_count = 0 AS ok, CASE WHEN row_count > previous_count "
+                   "THEN 'growing' WHEN row_count = previous_count THEN 'unchanged' ELSE 'shrunk' END AS status FROM h"),
+        "gaps": (f"WITH {S.DOCS_CTE}, {S.LINES_CTE}, {S.SENSORS_CTE}, "
+                 f"t AS (SELECT 'eventos_juegos' AS family, {S.local_ts('fecha_evento')} AS ts FROM eventos_juegos "
+                 f"UNION ALL SELECT 'eventos_foro', {S.iso_ts('fecha_evento')} FROM docs "
+                 f"UNION ALL SELECT 'logs_servidor', {S.local_ts('fecha_log')} FROM good "
+                 f"UNION ALL SELECT 'sensores_servidores', event_ts FROM sens), "
+                 f"d AS (SELECT DISTINCT family, ts FROM t WHERE ts IS NOT NULL), "
+                 f"n AS (SELECT family, ts AS gap_start, lead(ts) OVER (PARTITION BY family ORDER BY ts) AS gap_end FROM d) "
+                 f"SELECT family, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes "
+                 f"FROM n WHERE gap_end IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > {p.gap_minutes * 60_000_000}"),
+    }
+
+
+_SQL = _quality_sqls()
+SCAN_SOURCES_TOLERANT_SQL = _SQL["tolerant"]
+DATASET_ROW_COUNTS_SQL = _SQL["counts"]
+LATEST_EVENT_TIME_SQL = _SQL["latest"]
+CHECK_GROWTH_SQL = _SQL["growth"]
+CHECK_FRESHNESS_SQL = _SQL["fresh"]
+CHECK_BATCH_PRESENT_SQL = _SQL["batch"]
+QUALITY_REPORT_SQL = _SQL["report"]
+QUALITY_GATE_SQL = _SQL["gate"]
+QUALITY_CHECKS_SQL = _SQL["checks"]
+COUNT_HISTORY_STATE_SQL = _SQL["history"]
+GROWTH_CHECK_REPLAY_SQL = _SQL["replay"]
+FEED_SILENCE_GAPS_SQL = _SQL["gaps"]
