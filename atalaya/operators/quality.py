@@ -53,11 +53,14 @@ def measure_datasets(spark: SparkSession,
     ``resolvers[name]()`` returns the dataset's events as ``(event_ts)`` rows (null time
     for events whose time did not parse), or None when the dataset does not exist.  Each
     dataset runs as its own one-row aggregate inside its own error handler, so a corrupt
-    file fails that dataset only.  Only one small row per dataset reaches the driver.
+    file fails that dataset only; the datasets are measured as concurrent Spark jobs.
+    Only one small row per dataset reaches the driver.
     """
-    rows = []
-    for position, name in enumerate(datasets, start=1):
-        rows.append(_measure_one(name, position, resolvers.get(name)))
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
+        futures = [pool.submit(_measure_one, name, position, resolvers.get(name))
+                   for position, name in enumerate(datasets, start=1)]
+        rows = [f.result() for f in futures]
     return spark.createDataFrame([(m.dataset, m.position, m.status, m.row_count, m.latest_event_ts)
                                   for m in rows], MEASURE_SCHEMA)
 

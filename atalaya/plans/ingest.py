@@ -40,9 +40,8 @@ class Warehouse:
     def dataset(self, family: str) -> str:
         return f"{self.root}/{family}"
 
-    @property
-    def positions(self) -> str:
-        return f"{self.root}/_positions"
+    def positions(self, family: str) -> str:
+        return f"{self.root}/_positions/{family}"
 
     @property
     def quarantine(self) -> str:
@@ -64,7 +63,7 @@ class BatchResult:
 
 def ingest_game_events_batch(spark: SparkSession, events: DataFrame, wh: Warehouse, as_of: datetime) -> BatchResult:
     """Ingest the game events past the saved cursor as one batch of the daily dataset."""
-    log = PositionLog(spark, wh.positions, "eventos_juegos")
+    log = PositionLog(spark, wh.positions("eventos_juegos"), "eventos_juegos")
     state = log.state()
     if state.pending is not None:
         row = state.pending.first()
@@ -85,7 +84,7 @@ def ingest_game_events_batch(spark: SparkSession, events: DataFrame, wh: Warehou
 
 def ingest_forum_batch(spark: SparkSession, forum: DataFrame, wh: Warehouse, as_of: datetime) -> BatchResult:
     """Ingest the forum documents past the saved position, each ``_id`` once."""
-    log = PositionLog(spark, wh.positions, "eventos_foro")
+    log = PositionLog(spark, wh.positions("eventos_foro"), "eventos_foro")
     state = log.state()
     if state.pending is not None:
         row = state.pending.first()
@@ -105,7 +104,7 @@ def ingest_forum_batch(spark: SparkSession, forum: DataFrame, wh: Warehouse, as_
 
 def ingest_log_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_of: datetime) -> BatchResult:
     """Ingest the log lines appended past each file's saved offset; quarantine bad lines."""
-    log = PositionLog(spark, wh.positions, "logs_servidor")
+    log = PositionLog(spark, wh.positions("logs_servidor"), "logs_servidor")
     state = log.state()
     if state.pending is not None:
         ranges, seq, run_as_of, replayed = state.pending.select("part", "lo", "hi"), state.next_seq, \
@@ -173,11 +172,16 @@ def run_ingest(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime)
         "logs_servidor": lambda: ingest_log_batch(spark, table(spark, folder, "logs_servidor"), wh, as_of),
         "sensores_servidores": lambda: ingest_sensor_stream(spark, folder, wh),
     }
-    for family, step in steps.items():
+    def guarded(family: str) -> None:
         try:
-            step()
+            steps[family]()
         except Exception as exc:
             failures[family] = str(exc).splitlines()[0]
+
+    # Feeds write to separate datasets and position logs, so they run as concurrent jobs.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        list(pool.map(guarded, steps))
     return IngestRun(wh, failures)
 
 

@@ -46,7 +46,7 @@ def test_failed_run_is_replayed_without_duplicates(spark):
     first = events.where(F.col("id") <= 1000)
     I.ingest_game_events_batch(spark, first, wh, as_of)
     # Second run: log the range and write, but "crash" before the commit entry.
-    log = PositionLog(spark, wh.positions, "eventos_juegos")
+    log = PositionLog(spark, wh.positions("eventos_juegos"), "eventos_juegos")
     state = log.state()
     lo, hi = int(state.committed), 1800
     log.record(state.next_seq, "pending", as_of, I._single_range(spark, lo, hi))
