@@ -88,12 +88,20 @@ def merge_source_counts(top: DataFrame) -> DataFrame:
         .alias("eventos_foro_ultimos_min"))
 
 
-def active_catalog_rows(star: DataFrame, merged: DataFrame, bounded: bool = True) -> DataFrame:
-    """Catalog attribute rows of active games only (a semi-join, repeats kept)."""
+def active_catalog_rows(dim_juego: DataFrame, fact: DataFrame, dim_genero: DataFrame, merged: DataFrame,
+                        bounded: bool = True) -> DataFrame:
+    """Catalog attribute rows of active games only, repeats kept.
+
+    The active ids restrict the game dimension before it meets the fact table, so the
+    fact rows are joined against at most the active games' keys.  The id list is
+    broadcast when the top-k cut bounds it.
+    """
+    from atalaya.operators.warehouse import catalog_star_view
     keys = merged.select("appid")
     if bounded:
         keys = F.broadcast(keys)
-    return star.join(keys, "appid", "left_semi")
+    games = dim_juego.join(keys, "appid", "left_semi")
+    return catalog_star_view(games, fact, dim_genero)
 
 
 def enrich_activity(merged: DataFrame, catalog_one: DataFrame, as_of: datetime,
@@ -107,14 +115,15 @@ def enrich_activity(merged: DataFrame, catalog_one: DataFrame, as_of: datetime,
                     "nombre_juego", "genero", "price", "metacritic_score", "pct_pos_total"))
 
 
-def enrichment_rows(events: DataFrame, forum: DataFrame, star: DataFrame, as_of: datetime,
-                    window_minutes: int = 5, k: int | None = 100) -> DataFrame:
+def enrichment_rows(events: DataFrame, forum: DataFrame, dim_juego: DataFrame, fact: DataFrame,
+                    dim_genero: DataFrame, as_of: datetime, window_minutes: int = 5,
+                    k: int | None = 100) -> DataFrame:
     """The whole enrichment plan: window, counts, top-k, merge, restricted catalog, lookup."""
     from atalaya.operators.warehouse import catalog_one_row_per_game
     counts = activity_counts(filter_trailing_window(events, forum, as_of, window_minutes))
     merged = merge_source_counts(top_k_per_source(counts, k))
     bounded = k is not None and 2 * k <= BROADCAST_MAX_ROWS
-    catalog = catalog_one_row_per_game(active_catalog_rows(star, merged, bounded))
+    catalog = catalog_one_row_per_game(active_catalog_rows(dim_juego, fact, dim_genero, merged, bounded))
     return enrich_activity(merged, catalog, as_of, window_minutes)
 
 

@@ -2,8 +2,10 @@
 
 Each feed keeps its own identity rule for copies: game events are unique by ``id``,
 forum documents by ``_id``, log lines by ``(archivo, byte_offset)`` and sensor readings
-by all their columns.  Removing copies is one hash aggregation with map-side combine,
-keyed by the identity, so no key is hot.
+by all their columns.  A redelivered copy is identical to the first delivery in every
+column, so removing copies is a ``distinct`` over the columns in use: one hash
+aggregation with map-side combine, keyed by the identity, so no key is hot and nothing
+is sorted.
 """
 
 from __future__ import annotations
@@ -36,13 +38,14 @@ FAMILIES = ("eventos_juegos", "eventos_foro", "logs_servidor", "sensores_servido
 # ---------------------------------------------------------------- copies
 
 def distinct_documents(forum: DataFrame) -> DataFrame:
-    """One row per forum ``_id``; redelivered copies are identical, so any copy will do."""
-    return forum.dropDuplicates(["_id"])
+    """One row per forum ``_id`` (``_id`` must be among the columns); redelivered copies
+    are identical."""
+    return forum.distinct()
 
 
 def distinct_log_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(archivo, byte_offset)``; a line read twice has the same text."""
-    return lines.dropDuplicates(["archivo", "byte_offset"])
+    return lines.select("archivo", "byte_offset", "linea").distinct()
 
 
 def distinct_readings(sensors: DataFrame) -> DataFrame:
@@ -177,7 +180,7 @@ def assign_event_time(events: DataFrame, forum: DataFrame, lines: DataFrame, as_
                          F.col("id").cast("string").alias("source_key"),
                          F.col("fecha_evento").alias("raw_time"),
                          times.parse_local_time("fecha_evento").alias("_parsed"))
-    docs = distinct_documents(forum).select(F.lit("eventos_foro").alias("family"),
+    docs = distinct_documents(forum.select("_id", "fecha_evento")).select(F.lit("eventos_foro").alias("family"),
                                             F.col("_id").alias("source_key"),
                                             F.col("fecha_evento").alias("raw_time"),
                                             times.parse_iso_instant("fecha_evento").alias("_parsed"))
@@ -198,7 +201,8 @@ def parsed_event_times(family: str, raw: DataFrame) -> DataFrame:
     if family == "eventos_juegos":
         out = raw.select("appid", times.parse_local_time("fecha_evento").alias("event_ts"))
     elif family == "eventos_foro":
-        out = distinct_documents(raw).select("appid", times.parse_iso_instant("fecha_evento").alias("event_ts"))
+        out = distinct_documents(raw.select("_id", "appid", "fecha_evento")).select(
+            "appid", times.parse_iso_instant("fecha_evento").alias("event_ts"))
     elif family == "logs_servidor":
         out = well_formed_log_lines(raw).select("appid", times.parse_local_time("fecha_log").alias("event_ts"))
     elif family == "sensores_servidores":

@@ -29,7 +29,7 @@ def panel_by_source(events: DataFrame, forum: DataFrame, lines: DataFrame, senso
     """Events per feed, time bucket and category, for events whose own time parsed."""
     game = events.select(F.lit("eventos_juegos").alias("family"), F.col("evento").alias("category"),
                          times.parse_local_time("fecha_evento").alias("event_ts"))
-    docs = feeds.distinct_documents(forum).select(
+    docs = feeds.distinct_documents(forum.select("_id", "tipo_interaccion", "fecha_evento")).select(
         F.lit("eventos_foro").alias("family"), F.col("tipo_interaccion").alias("category"),
         times.parse_iso_instant("fecha_evento").alias("event_ts"))
     logs = feeds.well_formed_log_lines(lines).select(
@@ -103,7 +103,8 @@ def events_by_country(events: DataFrame) -> DataFrame:
 
 def forum_interactions_by_type(forum: DataFrame) -> DataFrame:
     """Documents, distinct users and documents with real text per game and interaction type."""
-    docs = feeds.distinct_documents(forum).where(F.col("appid").isNotNull())
+    docs = feeds.distinct_documents(forum.select("_id", "appid", "tipo_interaccion", "usuario_id", "comentario"))
+    docs = docs.where(F.col("appid").isNotNull())
     return (docs.groupBy("appid", "tipo_interaccion")
             .agg(F.count(F.lit(1)).alias("interactions"),
                  F.countDistinct("usuario_id").alias("users"),

@@ -59,7 +59,9 @@ def run_enrichment(spark: SparkSession, folder: str, as_of: datetime, window_min
     """Compute one enrichment run and append it as the snapshot of ``as_of``."""
     game = read_feed_tolerant(spark, folder, "eventos_juegos")
     forum = read_feed_tolerant(spark, folder, "eventos_foro")
-    rows = A.enrichment_rows(game.frame, forum.frame, _catalog_star(spark, folder), as_of, window_minutes, k)
+    rows = A.enrichment_rows(game.frame, forum.frame, table(spark, folder, "dim_juego"),
+                             table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
+                             as_of, window_minutes, k)
     unreadable = [n for n, f in (("eventos_juegos", game), ("eventos_foro", forum)) if not f.readable]
     written = write_snapshot(rows, snapshot_path, snapshot_path + "__rejected") if snapshot_path else None
     return EnrichmentRun(rows, written, unreadable)
@@ -90,14 +92,19 @@ def merge_source_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.merge_source_counts(top_k_per_source(spark, folder))
 
 
+def _active(spark: SparkSession, folder: str, merged: DataFrame) -> DataFrame:
+    return A.active_catalog_rows(table(spark, folder, "dim_juego"), table(spark, folder, "fact_juego_metricas"),
+                                 table(spark, folder, "dim_genero"), merged)
+
+
 def active_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return A.active_catalog_rows(_catalog_star(spark, folder), merge_source_counts(spark, folder))
+    return _active(spark, folder, merge_source_counts(spark, folder))
 
 
 def enrich_activity(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     merged = merge_source_counts(spark, folder)
-    catalog = W.catalog_one_row_per_game(A.active_catalog_rows(_catalog_star(spark, folder), merged))
+    catalog = W.catalog_one_row_per_game(_active(spark, folder, merged))
     return A.enrich_activity(merged, catalog, p.as_of, p.window_minutes)
 
 
