@@ -43,8 +43,17 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of a table; column selection and filters are pushed to the scan."""
-    return spark.read.parquet(table_path(spark, root, name))
+    """Batch read of a table; column selection and filters are pushed to the scan.
+
+    A table stored as fewer splits than the session has task slots (a small table in
+    one row group) is spread round-robin over the slots, so parsing is not confined to
+    one task; large tables already have more splits than slots and are read as they are.
+    """
+    df = spark.read.parquet(table_path(spark, root, name))
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
