@@ -46,12 +46,13 @@ class Measure:
 
 
 def measure_datasets(spark: SparkSession,
-                     resolvers: dict[str, Callable[[], DataFrame | None]],
+                     resolvers: dict[str, Callable[[], object]],
                      datasets: tuple[str, ...] = DATASETS) -> DataFrame:
     """Measure each configured dataset separately: status, row count and newest event time.
 
     ``resolvers[name]()`` returns the dataset's events as ``(event_ts)`` rows (null time
-    for events whose time did not parse), or None when the dataset does not exist.  Each
+    for events whose time did not parse), or an already measured ``(count, newest time)``
+    pair, or None when the dataset does not exist.  Each
     dataset runs as its own one-row aggregate inside its own error handler, so a corrupt
     file fails that dataset only; the datasets are measured as concurrent Spark jobs.
     Only one small row per dataset reaches the driver.
@@ -65,16 +66,20 @@ def measure_datasets(spark: SparkSession,
                                   for m in rows], MEASURE_SCHEMA)
 
 
-def _measure_one(name: str, position: int, resolver: Callable[[], DataFrame | None] | None) -> Measure:
+def _measure_one(name: str, position: int, resolver: Callable[[], object] | None) -> Measure:
     try:
-        events = resolver() if resolver is not None else None
-        if events is None:
+        got = resolver() if resolver is not None else None
+        if got is None:
             return Measure(name, position, "empty", 0, None)
-        row = events.agg(F.count(F.lit(1)).alias("n"), F.max("event_ts").alias("t")).first()
+        if isinstance(got, tuple):
+            n, latest = got
+        else:
+            row = got.agg(F.count(F.lit(1)).alias("n"), F.max("event_ts").alias("t")).first()
+            n, latest = row["n"], row["t"]
     except Exception:
         return Measure(name, position, "unreadable", None, None)
-    n = int(row["n"])
-    return Measure(name, position, "readable" if n > 0 else "empty", n, row["t"])
+    n = int(n)
+    return Measure(name, position, "readable" if n > 0 else "empty", n, latest)
 
 
 def dataset_row_counts(measures: DataFrame) -> DataFrame:

@@ -286,3 +286,46 @@ QUALITY_CHECKS_SQL = _SQL["checks"]
 COUNT_HISTORY_STATE_SQL = _SQL["history"]
 GROWTH_CHECK_REPLAY_SQL = _SQL["replay"]
 FEED_SILENCE_GAPS_SQL = _SQL["gaps"]
+
+
+def _partitions_newest_first(spark: SparkSession, path: str, column: str = "event_date") -> list[str] | None:
+    """Values of the ``column=value`` partition folders, newest first (listing only)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    values = [s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(root)
+              if s.isDirectory() and s.getPath().getName().startswith(f"{column}=")]
+    return sorted(values, reverse=True) if values else None
+
+
+def ingested_resolvers(spark: SparkSession, warehouse_root: str) -> dict[str, Callable[[], object]]:
+    """Measure the ingested daily datasets instead of the raw feeds.
+
+    Rows are counted with ``count()`` on Parquet, which reads row-group footers only; the
+    newest event time is the maximum within the newest ``event_date`` partition, found by
+    listing folders, because an event's date partition is the date of its own time.
+    Events whose time failed to parse carry the ingest instant and are skipped, walking
+    back a day when the newest partition holds only such events.  Each run therefore reads
+    metadata plus about one day of two columns, however long the history.
+    """
+    def resolver(name: str) -> Callable[[], DataFrame | None]:
+        def resolve() -> DataFrame | None:
+            path = f"{warehouse_root}/{name}"
+            days = _partitions_newest_first(spark, path)
+            if days is None:
+                return None
+            data = spark.read.parquet(path)
+            total = data.count()
+            parsed = ~F.col("ts_parse_failed") if "ts_parse_failed" in data.columns else F.lit(True)
+            latest = None
+            for day in days:
+                latest = (data.where((F.col("event_date") == F.lit(day).cast("date")) & parsed)
+                          .agg(F.max("event_ts").alias("t")).first()["t"])
+                if latest is not None:
+                    break
+            return total, latest
+        return resolve
+    return {name: resolver(name) for name in Q.DATASETS}
+

@@ -89,3 +89,21 @@ def test_unreadable_dataset_is_isolated(spark, tmp_path):
     assert m["eventos_juegos"] == ("unreadable", None)
     assert m["eventos_foro"] == ("readable", 1)
     assert m["logs_servidor"] == ("empty", 0)
+
+
+def test_ingested_datasets_are_measured_from_metadata(spark):
+    """Measuring the ingested datasets gives the same counts and newest times as measuring
+    the raw feeds by the ingest rules."""
+    from atalaya import session
+    from atalaya.plans import ingest as I
+    from atalaya.plans.params import RunParams
+    folder = data_dir("sf0.001")
+    wh = I.Warehouse(session.new_work_dir(spark, "measure-ingested"))
+    run = I.run_ingest(spark, folder, wh, RunParams().as_of)
+    assert run.failures == {}
+    from_raw = {r.dataset: (r.status, r.row_count) for r in Q.measure_datasets(spark, QP.dataset_resolvers(spark, folder)).collect()}
+    measured = Q.measure_datasets(spark, QP.ingested_resolvers(spark, wh.root)).collect()
+    assert {r.dataset: (r.status, r.row_count) for r in measured} == from_raw
+    latest = {r.dataset: r.latest_event_ts for r in measured}
+    raw_latest = {r.dataset: r.latest_event_ts for r in QP.latest_event_time(spark, folder).collect()}
+    assert latest == raw_latest
