@@ -13,18 +13,28 @@ from atalaya.streaming.runner import batch_upserts, current_rows, run_available
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, source string, appid bigint, events bigint"
 
 
-def activity_event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Game and forum events as one stream: parsed times only, forum copies once (state
-    keeps every seen ``_id``, so a copy arriving at any delay is dropped), non-null games."""
+def activity_event_stream(spark: SparkSession, folder: str, lateness_minutes: int | None = None) -> DataFrame:
+    """Game and forum events as one stream: parsed times only, forum copies once, non-null games.
+
+    Without a lateness bound, de-duplication state keeps every seen ``_id`` and every event
+    counts however late it arrives.  With one, both streams carry an event-time watermark
+    that lags the newest time by the bound: copies are dropped within it, state older than
+    it is purged, and events later than it are not counted.
+    """
     game = (tables.stream_table(spark, folder, "eventos_juegos")
             .select(F.lit(feeds.GAME_TYPE).alias("source"), "appid",
-                    times.parse_local_time("fecha_evento").alias("event_ts")))
-    forum = (tables.stream_table(spark, folder, "eventos_foro")
-             .select("_id", "appid", "fecha_evento").dropDuplicates(["_id"])
-             .select(F.lit(feeds.FORUM_TYPE).alias("source"), "appid",
-                     times.parse_iso_instant("fecha_evento").alias("event_ts")))
-    return (game.unionByName(forum)
+                    times.parse_local_time("fecha_evento").alias("event_ts"))
             .where(F.col("event_ts").isNotNull() & F.col("appid").isNotNull()))
+    forum = (tables.stream_table(spark, folder, "eventos_foro")
+             .select("_id", "appid", times.parse_iso_instant("fecha_evento").alias("event_ts"))
+             .where(F.col("event_ts").isNotNull() & F.col("appid").isNotNull()))
+    if lateness_minutes is None:
+        forum = forum.dropDuplicates(["_id"])
+    else:
+        delay = f"{lateness_minutes} minutes"
+        game = game.withWatermark("event_ts", delay)
+        forum = forum.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["_id"])
+    return game.unionByName(forum.select(F.lit(feeds.FORUM_TYPE).alias("source"), "appid", "event_ts"))
 
 
 def windowed_counts(events: DataFrame, length_minutes: int, slide_minutes: int | None = None) -> DataFrame:
@@ -37,10 +47,17 @@ def windowed_counts(events: DataFrame, length_minutes: int, slide_minutes: int |
 
 
 def run_window_counts(spark: SparkSession, folder: str, out: str, length_minutes: int,
-                      slide_minutes: int | None = None) -> DataFrame:
-    """Run the windowed count stream over everything available and return current counts."""
-    counts = windowed_counts(activity_event_stream(spark, folder), length_minutes, slide_minutes)
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_upserts(f"{out}/counts"))
+                      slide_minutes: int | None = None, lateness_minutes: int | None = None) -> DataFrame:
+    """Run the windowed count stream over everything available and return current counts.
+
+    Without a lateness bound the query runs in update mode and a window's count is final
+    when the stream ends.  With one it runs in append mode and each window is written once,
+    when the watermark passes its end; windows still open are not in the result yet.
+    """
+    events = activity_event_stream(spark, folder, lateness_minutes)
+    counts = windowed_counts(events, length_minutes, slide_minutes)
+    mode = "update" if lateness_minutes is None else "append"
+    writer = counts.writeStream.outputMode(mode).foreachBatch(batch_upserts(f"{out}/counts"))
     run_available(writer, f"{out}/_checkpoint")
     return current_rows(spark, f"{out}/counts", ["window_start", "window_end", "source", "appid"], ["events"],
                         COUNT_SCHEMA)

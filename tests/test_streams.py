@@ -89,3 +89,29 @@ def test_heavy_hitter_merge_keeps_bound_with_tiny_capacity(spark):
     assert len(est) <= 3
     for a, true in truth.items():
         assert true - n / 4 <= est.get(a, 0) <= true
+
+
+def test_lateness_bound_emits_only_closed_windows(spark, tmp_path):
+    """With a watermark, each closed window is written once with its full count; windows
+    the watermark has not passed are held back.  The watermark follows the slower feed."""
+    feeds_dir = tmp_path / "feeds"
+    # Made-up in-order game events, three per five-minute window over one hour.
+    rows = [(i, 1 + i % 2, "jugada", 1, f"2026-09-30 10:{(i * 20) // 60:02d}:{(i * 20) % 60:02d}", None, "ip")
+            for i in range(180)]
+    events = spark.createDataFrame(rows, "id bigint, appid bigint, evento string, cantidad int, fecha_evento string, "
+                                         "pais string, ip_origen string")
+    events.coalesce(1).write.parquet(str(feeds_dir / "eventos_juegos"))
+    # Made-up forum documents, one per minute, each delivered twice.
+    docs = [(f"{i:024x}", 3, "share", 1, "u", f"2026-09-30T15:{i:02d}:30Z", None) for i in range(60)]
+    spark.createDataFrame(docs * 2, "_id string, appid bigint, tipo_interaccion string, usuario_id bigint, "
+                                    "nombre_usuario string, fecha_evento string, comentario string"
+                          ).coalesce(1).write.parquet(str(feeds_dir / "eventos_foro"))
+    exact = {tuple(r[:4]): r.events for r in
+             SA.run_window_counts(spark, str(feeds_dir), session.new_work_dir(spark, "w-exact"), 5).collect()}
+    closed = {tuple(r[:4]): r.events for r in
+              SA.run_window_counts(spark, str(feeds_dir), session.new_work_dir(spark, "w-late"), 5,
+                                   lateness_minutes=10).collect()}
+    assert closed and set(closed) < set(exact)
+    assert all(exact[k] == v for k, v in closed.items())
+    newest_end = max(k[1] for k in exact)
+    assert all((newest_end - k[1]).total_seconds() >= 10 * 60 for k in closed)
