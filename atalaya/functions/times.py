@@ -45,15 +45,34 @@ def parse_iso_instant(text: Column | str) -> Column:
     return F.when(text.rlike(ISO_INSTANT_SHAPE), F.try_to_timestamp(with_zone))
 
 
-def local_text_lower_bound(instant: datetime, zone_offset_hours: int = -5) -> str:
-    """Wall-clock text at ``instant`` in a fixed-offset zone.
+def local_text_lower_bound(instant: datetime, zone: str = SOURCE_ZONE) -> str:
+    """Wall-clock text in ``zone`` at or below that of every instant from ``instant`` on.
 
-    Strict ``yyyy-MM-dd HH:mm:ss`` text sorts like the instants it encodes, so a text
-    comparison against this bound is an exact, scan-pushable form of ``event_ts >= instant``.
+    Strict ``yyyy-MM-dd HH:mm:ss`` text sorts like its wall-clock times, so comparing the
+    raw text with this bound is a scan-pushable superset of ``event_ts >= instant`` (the
+    exact test follows the parse).  Where the zone keeps one offset around the instant the
+    bound is exact; near an offset change it steps back a day, since clocks may go back.
     """
     from datetime import timedelta
-    local = instant.astimezone(timezone.utc).replace(tzinfo=None) + timedelta(hours=zone_offset_hours)
-    return local.strftime("%Y-%m-%d %H:%M:%S")
+    from zoneinfo import ZoneInfo
+    tz = ZoneInfo(zone)
+    instant = to_utc_datetime(instant)
+    day = timedelta(days=1)
+    steady = tz.utcoffset(instant - day) == tz.utcoffset(instant) == tz.utcoffset(instant + day)
+    start = instant if steady else instant - day
+    return start.astimezone(tz).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def local_text_upper_bound(instant: datetime, zone: str = SOURCE_ZONE) -> str:
+    """Wall-clock text in ``zone`` at or above that of every instant before ``instant``."""
+    from datetime import timedelta
+    from zoneinfo import ZoneInfo
+    tz = ZoneInfo(zone)
+    instant = to_utc_datetime(instant)
+    day = timedelta(days=1)
+    steady = tz.utcoffset(instant - day) == tz.utcoffset(instant) == tz.utcoffset(instant + day)
+    end = instant if steady else instant + day
+    return end.astimezone(tz).strftime("%Y-%m-%d %H:%M:%S")
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -30,8 +30,7 @@ def game_events_between(events: DataFrame, lower: datetime | None = None,
     if lower is not None:
         events = events.where(F.col("fecha_evento") >= F.lit(times.local_text_lower_bound(lower)))
     if upper is not None:
-        # Text of instants before ``upper`` sorts at or below upper's text.
-        events = events.where(F.col("fecha_evento") <= F.lit(times.local_text_lower_bound(upper)))
+        events = events.where(F.col("fecha_evento") <= F.lit(times.local_text_upper_bound(upper)))
     out = events.select(F.lit(GAME_SOURCE).alias("source"), F.col("id").cast("string").alias("event_key"),
                         "appid", times.parse_local_time("fecha_evento").alias("event_ts"))
     return _bounded(out, lower, upper)
