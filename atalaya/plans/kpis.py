@@ -107,13 +107,17 @@ def summary_rows_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return W.summary_rows_by_dimension(table(spark, folder, "kpi_resumen_juegos"), p.upsert_date)
 
 
-def daily_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The summary table after the daily run at ``as_of`` over a copy of the stored summary."""
+def daily_kpi_run(spark: SparkSession, folder: str) -> KpiRun:
+    """The daily run at ``as_of`` over a copy of the stored summary, with its outcome."""
     p = start(spark)
     target = _summary_copy(spark, folder, "daily-kpis")
-    run = run_daily_kpis(spark, table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
-                         table(spark, folder, "dim_fecha"), target, p.run_date)
-    return run.table
+    return run_daily_kpis(spark, table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
+                          table(spark, folder, "dim_fecha"), target, p.run_date)
+
+
+def daily_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary table after the daily run at ``as_of`` over a copy of the stored summary."""
+    return daily_kpi_run(spark, folder).table
 
 
 def kpi_day_over_day(spark: SparkSession, folder: str) -> DataFrame:

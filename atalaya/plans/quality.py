@@ -177,15 +177,19 @@ def count_history_state(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
-def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole quality run over a copy of the stored count history."""
+def quality_run(spark: SparkSession, folder: str) -> QualityRun:
+    """The whole quality run over a copy of the stored count history, with its outcome."""
     p = start(spark)
     root = session.new_work_dir(spark, "quality")
     history = CountHistory(spark, f"{root}/conteos_indices")
     history.seed(_state(spark, folder))
-    run = run_quality(spark, _measures(spark, folder), history, _summary_or_none(spark, folder), p.as_of,
-                      f"{root}/reports", p.freshness_minutes, p.gate_threshold)
-    return run.result
+    return run_quality(spark, _measures(spark, folder), history, _summary_or_none(spark, folder), p.as_of,
+                       f"{root}/reports", p.freshness_minutes, p.gate_threshold)
+
+
+def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality run's one-row result: instant, report, problem count and gate verdict."""
+    return quality_run(spark, folder).result
 
 
 def growth_check_replay(spark: SparkSession, folder: str) -> DataFrame:
