@@ -170,3 +170,34 @@ def log_clock_skew_check(lines: DataFrame, max_skew_seconds: int = 60) -> DataFr
                      F.count_if(F.col("abs_skew") > max_skew_seconds).alias("skewed_lines"),
                      F.max("abs_skew").cast("bigint").alias("max_abs_skew_seconds")))
     return per_file.where(F.col("skewed_lines") > 0)
+
+
+def game_daily_overview(events: DataFrame, forum: DataFrame, lines: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per UTC day and game: activity from both event feeds, server-log health and sensor load.
+
+    Each feed is reduced to one row per (day, game) before the three are merged with full
+    outer joins on that key, so a hot game costs one row per day on each side.
+    """
+    from atalaya.operators.activity import forum_events_between
+    game = (events.select("appid", "cantidad", times.parse_local_time("fecha_evento").alias("event_ts"))
+            .where(F.col("event_ts").isNotNull() & F.col("appid").isNotNull())
+            .groupBy(times.utc_date("event_ts").alias("day"), "appid")
+            .agg(F.count(F.lit(1)).alias("game_events"), F.coalesce(F.sum("cantidad"), F.lit(0)).cast("bigint").alias("units")))
+    docs = (forum_events_between(forum).where(F.col("appid").isNotNull())
+            .groupBy(times.utc_date("event_ts").alias("day"), "appid")
+            .agg(F.count(F.lit(1)).alias("forum_events")))
+    online = F.coalesce(F.upper(F.trim("estado_servidor")) == ONLINE_LOG_STATUS, F.lit(False))
+    logs = (feeds.well_formed_log_lines(lines)
+            .select("appid", "estado_servidor", times.parse_local_time("fecha_log").alias("event_ts"))
+            .where(F.col("event_ts").isNotNull() & F.col("appid").isNotNull())
+            .groupBy(times.utc_date("event_ts").alias("day"), "appid")
+            .agg(F.count(F.lit(1)).alias("log_lines"), F.count_if(~online).alias("non_online_lines")))
+    sens = (feeds.sensor_event_rows(sensors)
+            .groupBy(times.utc_date("event_ts").alias("day"), "appid")
+            .agg(F.count(F.lit(1)).alias("sensor_readings"), F.avg("jugadores_activos").alias("avg_players")))
+    merged = game.join(docs, ["day", "appid"], "full").join(logs, ["day", "appid"], "full").join(sens, ["day", "appid"], "full")
+    def zero(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+    return merged.select("day", "appid", zero("game_events"), zero("units"), zero("forum_events"), zero("log_lines"),
+                         zero("non_online_lines"), zero("sensor_readings"), "avg_players")

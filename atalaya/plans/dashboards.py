@@ -77,6 +77,12 @@ def log_clock_skew_check(spark: SparkSession, folder: str) -> DataFrame:
     return M.log_clock_skew_check(table(spark, folder, "logs_servidor"))
 
 
+def game_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
+    start(spark)
+    return M.game_daily_overview(table(spark, folder, "eventos_juegos"), table(spark, folder, "eventos_foro"),
+                                 table(spark, folder, "logs_servidor"), table(spark, folder, "sensores_servidores"))
+
+
 def approx_distinct_forum_users(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
     return X.approx_distinct_forum_users(table(spark, folder, "eventos_foro"))
@@ -154,6 +160,27 @@ def _dashboard_sqls() -> dict[str, str]:
                  f"SELECT archivo, count(*) AS lines, count(*) FILTER (WHERE a > 60) AS skewed_lines, "
                  f"CAST(max(a) AS BIGINT) AS max_abs_skew_seconds FROM s GROUP BY archivo "
                  f"HAVING count(*) FILTER (WHERE a > 60) > 0"),
+        "overview": (f"WITH {docs}, {lines}, {sens}, "
+                     f"g AS (SELECT CAST({S.local_ts('fecha_evento')} AS DATE) AS day, appid, count(*) AS game_events, "
+                     f"coalesce(sum(cantidad), 0) AS units FROM eventos_juegos "
+                     f"WHERE {S.local_ts('fecha_evento')} IS NOT NULL AND appid IS NOT NULL GROUP BY ALL), "
+                     f"f AS (SELECT CAST({S.iso_ts('fecha_evento')} AS DATE) AS day, appid, count(*) AS forum_events "
+                     f"FROM docs WHERE {S.iso_ts('fecha_evento')} IS NOT NULL AND appid IS NOT NULL GROUP BY ALL), "
+                     f"l AS (SELECT CAST({S.local_ts('fecha_log')} AS DATE) AS day, appid, count(*) AS log_lines, "
+                     f"count(*) FILTER (WHERE coalesce(upper(trim(estado_servidor)) = 'ONLINE', false) = false) "
+                     f"AS non_online_lines FROM good WHERE {S.local_ts('fecha_log')} IS NOT NULL AND appid IS NOT NULL "
+                     f"GROUP BY ALL), "
+                     f"s AS (SELECT CAST(event_ts AS DATE) AS day, appid, count(*) AS sensor_readings, "
+                     f"avg(jugadores_activos) AS avg_players FROM sens GROUP BY ALL), "
+                     f"k AS (SELECT day, appid FROM g UNION SELECT day, appid FROM f UNION SELECT day, appid FROM l "
+                     f"UNION SELECT day, appid FROM s) "
+                     f"SELECT k.day, k.appid, CAST(coalesce(game_events, 0) AS BIGINT) AS game_events, "
+                     f"CAST(coalesce(units, 0) AS BIGINT) AS units, CAST(coalesce(forum_events, 0) AS BIGINT) AS forum_events, "
+                     f"CAST(coalesce(log_lines, 0) AS BIGINT) AS log_lines, "
+                     f"CAST(coalesce(non_online_lines, 0) AS BIGINT) AS non_online_lines, "
+                     f"CAST(coalesce(sensor_readings, 0) AS BIGINT) AS sensor_readings, avg_players FROM k "
+                     f"LEFT JOIN g ON k.day = g.day AND k.appid = g.appid LEFT JOIN f ON k.day = f.day AND k.appid = f.appid "
+                     f"LEFT JOIN l ON k.day = l.day AND k.appid = l.appid LEFT JOIN s ON k.day = s.day AND k.appid = s.appid"),
     }
 
 
@@ -169,3 +196,4 @@ ERROR_RATE_BY_GAME_SQL = _SQL["errors"]
 GAME_SERVER_LOAD_SQL = _SQL["load"]
 LATE_ARRIVAL_REPORT_SQL = _SQL["late"]
 LOG_CLOCK_SKEW_CHECK_SQL = _SQL["skew"]
+GAME_DAILY_OVERVIEW_SQL = _SQL["overview"]

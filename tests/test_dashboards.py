@@ -21,6 +21,7 @@ CASES = [
     (D.game_server_load, D.GAME_SERVER_LOAD_SQL),
     (D.late_arrival_report, D.LATE_ARRIVAL_REPORT_SQL),
     (D.log_clock_skew_check, D.LOG_CLOCK_SKEW_CHECK_SQL),
+    (D.game_daily_overview, D.GAME_DAILY_OVERVIEW_SQL),
 ]
 
 
