@@ -110,13 +110,16 @@ def enrich_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Run the enrichment at ``as_of``, append its snapshot, and return the rows written."""
+    from atalaya.plans.common import warehouse_root
     p = start(spark)
-    path = session.new_work_dir(spark, "actividad_enriquecida")
+    root = warehouse_root(spark)
+    path = f"{root}/actividad_enriquecida" if root else session.new_work_dir(spark, "actividad_enriquecida")
     run = run_enrichment(spark, folder, p.as_of, p.window_minutes, p.top_k, path)
     written = read_snapshots(spark, path)
     if written is None:
         return run.rows.limit(0)
-    return written.drop("snapshot_date").select(*run.rows.columns)
+    this_run = written.where(F.col("snapshot_ts") == F.lit(p.as_of).cast("timestamp"))
+    return this_run.drop("snapshot_date").select(*run.rows.columns)
 
 
 def activity_snapshot_append(spark: SparkSession, folder: str) -> DataFrame:

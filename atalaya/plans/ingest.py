@@ -186,7 +186,10 @@ def run_ingest(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime)
 
 
 def _fresh(spark: SparkSession) -> Warehouse:
-    return Warehouse(session.new_work_dir(spark, "warehouse"))
+    """The configured persistent warehouse, or a fresh one for this run."""
+    from atalaya.plans.common import warehouse_root
+    root = warehouse_root(spark)
+    return Warehouse(root) if root else Warehouse(session.new_work_dir(spark, "warehouse"))
 
 
 def _empty(spark: SparkSession, columns_schema: str) -> DataFrame:

@@ -108,9 +108,12 @@ def summary_rows_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_kpi_run(spark: SparkSession, folder: str) -> KpiRun:
-    """The daily run at ``as_of`` over a copy of the stored summary, with its outcome."""
+    """The daily run at ``as_of``, with its outcome: on the warehouse's summary table when a
+    warehouse is configured, else on a copy of the stored summary."""
+    from atalaya.plans.common import warehouse_root
     p = start(spark)
-    target = _summary_copy(spark, folder, "daily-kpis")
+    root = warehouse_root(spark)
+    target = SummaryTable(spark, f"{root}/kpi_resumen_juegos") if root else _summary_copy(spark, folder, "daily-kpis")
     return run_daily_kpis(spark, table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
                           table(spark, folder, "dim_fecha"), target, p.run_date)
 

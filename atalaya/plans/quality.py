@@ -16,7 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya import session
+from atalaya import paths, session
 from atalaya.operators import feeds as FD
 from atalaya.operators import quality as Q
 from atalaya.plans.common import start, table
@@ -178,8 +178,23 @@ def count_history_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_run(spark: SparkSession, folder: str) -> QualityRun:
-    """The whole quality run over a copy of the stored count history, with its outcome."""
+    """The whole quality run, with its outcome.
+
+    With a configured warehouse it measures the ingested datasets from metadata, reads the
+    warehouse's summary table and keeps its own count history and reports there.  Otherwise
+    it measures the raw feeds in ``folder`` against a copy of the stored count history.
+    """
+    from atalaya.plans.common import warehouse_root
     p = start(spark)
+    wh = warehouse_root(spark)
+    if wh:
+        history = CountHistory(spark, f"{wh}/_state/conteos_indices")
+        measures = Q.measure_datasets(spark, ingested_resolvers(spark, wh))
+        summary_path = f"{wh}/kpi_resumen_juegos"
+        summary = (spark.read.parquet(summary_path) if paths.has_data_files(spark, summary_path)
+                   else _summary_or_none(spark, folder))
+        return run_quality(spark, measures, history, summary, p.as_of, f"{wh}/_state/reports",
+                           p.freshness_minutes, p.gate_threshold)
     root = session.new_work_dir(spark, "quality")
     history = CountHistory(spark, f"{root}/conteos_indices")
     history.seed(_state(spark, folder))
@@ -315,9 +330,12 @@ def ingested_resolvers(spark: SparkSession, warehouse_root: str) -> dict[str, Ca
     metadata plus about one day of two columns, however long the history.
     """
     def resolver(name: str) -> Callable[[], DataFrame | None]:
+        day_column, time_column = (("snapshot_date", "snapshot_ts") if name == "actividad_enriquecida"
+                                   else ("event_date", "event_ts"))
+
         def resolve() -> DataFrame | None:
             path = f"{warehouse_root}/{name}"
-            days = _partitions_newest_first(spark, path)
+            days = _partitions_newest_first(spark, path, day_column)
             if days is None:
                 return None
             data = spark.read.parquet(path)
@@ -325,8 +343,8 @@ def ingested_resolvers(spark: SparkSession, warehouse_root: str) -> dict[str, Ca
             parsed = ~F.col("ts_parse_failed") if "ts_parse_failed" in data.columns else F.lit(True)
             latest = None
             for day in days:
-                latest = (data.where((F.col("event_date") == F.lit(day).cast("date")) & parsed)
-                          .agg(F.max("event_ts").alias("t")).first()["t"])
+                latest = (data.where((F.col(day_column) == F.lit(day).cast("date")) & parsed)
+                          .agg(F.max(time_column).alias("t")).first()["t"])
                 if latest is not None:
                     break
             return total, latest
