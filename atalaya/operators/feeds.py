@@ -161,19 +161,6 @@ def union_feeds(game_rows: DataFrame, forum_rows: DataFrame, log_rows: DataFrame
     return stacked.select(*UNION_COLUMNS)
 
 
-def envelope(game_rows: DataFrame, forum_rows: DataFrame, log_rows: DataFrame,
-             sensor_rows: DataFrame) -> DataFrame:
-    """The common envelope of every ingested event, labelled by its family."""
-    def cols(fam: str, failed: Column) -> list:
-        return [F.lit(fam).alias("family"), "fuente", "appid", "event_ts", "event_date",
-                failed.alias("ts_parse_failed")]
-
-    return (game_rows.select(*cols("eventos_juegos", F.col("ts_parse_failed")))
-            .unionByName(forum_rows.select(*cols("eventos_foro", F.col("ts_parse_failed"))))
-            .unionByName(log_rows.select(*cols("logs_servidor", F.col("ts_parse_failed"))))
-            .unionByName(sensor_rows.select(*cols("sensores_servidores", F.lit(False)))))
-
-
 def assign_event_time(events: DataFrame, forum: DataFrame, lines: DataFrame, as_of: datetime) -> DataFrame:
     """One UTC event time per event of the three polled feeds, with failures flagged."""
     game = events.select(F.lit("eventos_juegos").alias("family"),
@@ -210,16 +197,3 @@ def parsed_event_times(family: str, raw: DataFrame) -> DataFrame:
     else:
         raise ValueError(f"unknown feed family {family!r}")
     return out.where(F.col("event_ts").isNotNull())
-
-
-def family_event_count_rows(family: str, raw: DataFrame) -> DataFrame:
-    """One row per event a family holds after ingest (its identity rule applied)."""
-    if family == "eventos_juegos":
-        return raw.select("id")
-    if family == "eventos_foro":
-        return distinct_documents(raw.select("_id"))
-    if family == "logs_servidor":
-        return well_formed_log_lines(raw).select("archivo", "byte_offset")
-    if family == "sensores_servidores":
-        return sensor_event_rows(raw).select("event_ts")
-    raise ValueError(f"unknown feed family {family!r}")

@@ -37,12 +37,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, jsrc = _fs_and_path(spark, src)
-    jvm = spark.sparkContext._jvm
-    return bool(fs.rename(jsrc, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging copies)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya import paths, session
+from atalaya import session
 from atalaya.functions import times
 from atalaya.operators import feeds as FD
 from atalaya.plans.common import start, table
@@ -112,19 +112,15 @@ def ingest_log_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_of
     else:
         saved = log.committed_parts().select(F.col("part").alias("archivo"), F.col("hi").cast("bigint").alias("offset"))
         tail = INC.tail_lines(lines, saved)
-        ranges = (tail.groupBy("archivo").agg(F.min("byte_offset").alias("lo"), F.max("next_offset").alias("hi"))
-                  .select(F.col("archivo").alias("part"), F.col("lo").cast("string"), F.col("hi").cast("string")))
-        # Materialise the plan once: it is checked, logged and scanned from the same files.
-        staged = session.new_work_dir(spark, "log-plan")
-        ranges.write.mode("overwrite").parquet(staged)
-        ranges = spark.read.parquet(staged)
-        if ranges.limit(1).count() == 0:
-            paths.delete_own(spark, staged)
-            return BatchResult(None, False)
+        planned = (tail.groupBy("archivo").agg(F.min("byte_offset").alias("lo"), F.max("next_offset").alias("hi"))
+                   .select(F.col("archivo").alias("part"), F.col("lo").cast("string"), F.col("hi").cast("string")))
+        # The pending entry materialises the plan: it is logged, then scanned from the log.
         seq, run_as_of, replayed = state.next_seq, as_of, False
-        log.record(seq, "pending", run_as_of, ranges)
-        ranges = log.state().pending.select("part", "lo", "hi")
-        paths.delete_own(spark, staged)
+        log.record(seq, "pending", run_as_of, planned)
+        pending = log.state().pending
+        if pending is None:
+            return BatchResult(None, False)
+        ranges = pending.select("part", "lo", "hi")
     batch = INC.lines_in_ranges(lines, ranges)
     append_daily(FD.log_event_rows(batch, run_as_of), wh.dataset("logs_servidor"), f"{seq:012d}")
     bad = FD.quarantine_log_lines(batch).withColumn("batch_id", F.lit(f"{seq:012d}"))
