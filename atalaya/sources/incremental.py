@@ -52,27 +52,42 @@ def scan_documents_incremental(forum: DataFrame, position: str | None = None) ->
     return docs.select(*feeds.FORUM_COLUMNS, F.lit(nxt).cast("string").alias("next_position"))
 
 
+# Salt buckets for joins keyed by file name: a file holding most lines is spread over this
+# many tasks, and each per-file row is replicated this many times.
+FILE_SALT_BUCKETS = 32
+
+
+def join_per_file(lines: DataFrame, per_file: DataFrame, how: str = "inner",
+                  buckets: int = FILE_SALT_BUCKETS) -> DataFrame:
+    """Join line rows to small per-file rows on ``archivo``, salted so a hot file does not
+    land in one task.  The salt is a hash of the line's offset, so retries see the same
+    split; the per-file side is replicated once per bucket."""
+    salted = lines.withColumn("_salt", F.pmod(F.xxhash64("byte_offset"), F.lit(buckets)))
+    copies = per_file.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(copies, ["archivo", "_salt"], how).drop("_salt")
+
+
 def tail_lines(lines: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """Distinct lines at or past each file's saved offset (files without one start at 0),
     with each file's next offset: its last line's offset plus its UTF-8 length plus one.
 
-    Next offsets come from a per-file partial aggregate joined back on the file name, so a
-    file holding most lines is reduced on every map task rather than sorted in one.
+    Next offsets come from a per-file partial aggregate joined back on the file name with a
+    salted join, so a file holding most lines is neither reduced nor joined in one task.
     """
     distinct = feeds.distinct_log_lines(lines)
     if offsets is not None:
-        distinct = (distinct.join(offsets.select("archivo", F.col("offset").alias("_from")), "archivo", "left")
+        distinct = (join_per_file(distinct, offsets.select("archivo", F.col("offset").alias("_from")), "left")
                     .where(F.col("byte_offset") >= F.coalesce("_from", F.lit(0)))
                     .drop("_from"))
     ends = (distinct.groupBy("archivo")
             .agg(F.max(F.col("byte_offset") + F.octet_length("linea") + F.lit(1)).alias("next_offset")))
-    return distinct.join(ends, "archivo").select("archivo", "byte_offset", "linea", "next_offset")
+    return join_per_file(distinct, ends).select("archivo", "byte_offset", "linea", "next_offset")
 
 
 def lines_in_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Distinct lines with ``lo <= byte_offset < hi`` for their file's range."""
     r = ranges.select(F.col("part").alias("archivo"), F.col("lo").cast("bigint").alias("_lo"),
                       F.col("hi").cast("bigint").alias("_hi"))
-    return (feeds.distinct_log_lines(lines).join(r, "archivo")
+    return (join_per_file(feeds.distinct_log_lines(lines), r)
             .where((F.col("byte_offset") >= F.col("_lo")) & (F.col("byte_offset") < F.col("_hi")))
             .drop("_lo", "_hi"))
