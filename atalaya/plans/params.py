@@ -27,6 +27,7 @@ class RunParams:
     backfill_window_minutes: int = 5         # exact window slots of the backfill
     backfill_days: int = 7                   # backfill period ends at as_of
     stream_window_minutes: int = 5           # tumbling event-time windows
+    stream_lateness_minutes: int = 60        # watermark delay of the continuous enrichment
     sliding_length_minutes: int = 15
     sliding_slide_minutes: int = 5
     freshness_minutes: int = 30

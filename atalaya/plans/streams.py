@@ -10,6 +10,7 @@ from atalaya import session
 from atalaya.plans.common import start
 from atalaya.streaming import activity as SA
 from atalaya.streaming import dedupe as SD
+from atalaya.streaming import enrichment as SE
 from atalaya.streaming import heavy_hitters as SH
 from atalaya.streaming import servers as SS
 
@@ -42,6 +43,14 @@ def stream_forum_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return SD.run_forum_dedupe(spark, folder, session.new_work_dir(spark, "forum-dedupe"))
 
 
+def continuous_activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every closed five-minute window's busiest games per feed, merged and enriched, as the
+    stream writes them (windows close an hour after the newest event time seen)."""
+    p = start(spark)
+    return SE.run_continuous_enrichment(spark, folder, session.new_work_dir(spark, "continuous-enrichment"),
+                                        p.stream_window_minutes, p.top_k, p.stream_lateness_minutes)
+
+
 def approx_top_games_stream(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     return SH.run_heavy_hitters(spark, folder, session.new_work_dir(spark, "heavy-games"),

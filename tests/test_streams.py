@@ -115,3 +115,46 @@ def test_lateness_bound_emits_only_closed_windows(spark, tmp_path):
     assert all(exact[k] == v for k, v in closed.items())
     newest_end = max(k[1] for k in exact)
     assert all((newest_end - k[1]).total_seconds() >= 10 * 60 for k in closed)
+
+
+def test_continuous_enrichment_matches_exact_window_counts(spark, tmp_path):
+    """Closed windows' merged counts equal exact per-window counts (k above the game count),
+    and games are enriched from the catalog or left without attributes."""
+    from datetime import datetime
+    from decimal import Decimal
+    from atalaya.operators import activity as A
+    from atalaya.streaming import enrichment as SE
+    feeds_dir = tmp_path / "feeds"
+    # Made-up in-order feeds and a one-game catalog for this test.
+    rows = [(i, 1 + i % 3, "jugada", 1, f"2026-09-30 10:{(i * 20) // 60:02d}:{(i * 20) % 60:02d}", None, "ip")
+            for i in range(150)]
+    game_schema = "id bigint, appid bigint, evento string, cantidad int, fecha_evento string, pais string, ip_origen string"
+    spark.createDataFrame(rows, game_schema).coalesce(1).write.parquet(str(feeds_dir / "eventos_juegos"))
+    docs = [(f"{i:024x}", 2, "share", 1, "u", f"2026-09-30T15:{i:02d}:30Z", None) for i in range(50)]
+    forum_schema = ("_id string, appid bigint, tipo_interaccion string, usuario_id bigint, nombre_usuario string, "
+                    "fecha_evento string, comentario string")
+    spark.createDataFrame(docs, forum_schema).coalesce(1).write.parquet(str(feeds_dir / "eventos_foro"))
+    spark.createDataFrame([(10, 2, "Two")], "juego_key bigint, appid bigint, name string").write.parquet(
+        str(feeds_dir / "dim_juego"))
+    spark.createDataFrame([(10, 1, 1, Decimal("5.00"), 70, 1, 80)],
+                          "juego_key bigint, genero_key int, fecha_key int, price decimal(10,2), "
+                          "pct_pos_total int, average_playtime_forever int, metacritic_score int").write.parquet(
+        str(feeds_dir / "fact_juego_metricas"))
+    spark.createDataFrame([(1, "Indie")], "genero_key int, nombre_genero string").write.parquet(
+        str(feeds_dir / "dim_genero"))
+    got = SE.run_continuous_enrichment(spark, str(feeds_dir), session.new_work_dir(spark, "cont"), 5, 100, 10).collect()
+    assert got
+    events = spark.read.parquet(str(feeds_dir / "eventos_juegos"))
+    forum = spark.read.parquet(str(feeds_dir / "eventos_foro"))
+    exact = {}
+    for r in A.backfill_windows(events, forum, datetime(2026, 9, 30), datetime(2026, 10, 1), 5).collect():
+        key = (r.window_start, r.appid)
+        m, f = exact.get(key, (0, 0))
+        exact[key] = (m + r.events, f) if r.source == "mysql" else (m, f + r.events)
+    for r in got:
+        assert exact[(r.window_start, r.appid)] == (r.eventos_mysql_ultimos_min, r.eventos_foro_ultimos_min)
+        assert (r.nombre_juego, r.genero) == (("Two", "Indie") if r.appid == 2 else (None, None))
+    # The watermark follows the slower feed: the newest forum time minus the lateness.
+    from datetime import timedelta
+    watermark = datetime(2026, 9, 30, 15, 49, 30) - timedelta(minutes=10)
+    assert {r.window_start for r in got} == {k[0] for k in exact if k[0] + timedelta(minutes=5) <= watermark}
