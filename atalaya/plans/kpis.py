@@ -193,19 +193,19 @@ def _defaults():
     return RunParams()
 
 
+_RUN = _defaults()
 KPI_BY_GENRE_SQL = _kpi_sql("dim_genero", "genero_key", "nombre_genero")
 KPI_BY_DECADE_SQL = _kpi_sql("dim_fecha", "fecha_key", "decada")
-STACK_KPI_DIMENSIONS_SQL = (_batch_sql(KPI_BY_GENRE_SQL, "genero", _defaults().run_date) + " UNION ALL "
-                            + _batch_sql(KPI_BY_DECADE_SQL, "decada", _defaults().run_date))
+STACK_KPI_DIMENSIONS_SQL = (_batch_sql(KPI_BY_GENRE_SQL, "genero", _RUN.run_date) + " UNION ALL "
+                            + _batch_sql(KPI_BY_DECADE_SQL, "decada", _RUN.run_date))
 VALIDATE_SUMMARY_ROWS_SQL = _violations_sql(
-    _batch_sql(_kpi_sql("dim_genero", "genero_key", "nombre_genero", False), "genero", _defaults().run_date)
-    + " UNION ALL " + _batch_sql(_kpi_sql("dim_fecha", "fecha_key", "decada", False), "decada",
-                                 _defaults().run_date))
-UPSERT_SUMMARY_SQL = _upsert_sql([_batch_sql(KPI_BY_GENRE_SQL, "genero", _defaults().upsert_date)])
-DAILY_KPI_SUMMARY_SQL = _upsert_sql([_batch_sql(KPI_BY_GENRE_SQL, "genero", _defaults().run_date),
-                                     _batch_sql(KPI_BY_DECADE_SQL, "decada", _defaults().run_date)])
+    _batch_sql(_kpi_sql("dim_genero", "genero_key", "nombre_genero", False), "genero", _RUN.run_date)
+    + " UNION ALL " + _batch_sql(_kpi_sql("dim_fecha", "fecha_key", "decada", False), "decada", _RUN.run_date))
+UPSERT_SUMMARY_SQL = _upsert_sql([_batch_sql(KPI_BY_GENRE_SQL, "genero", _RUN.upsert_date)])
+DAILY_KPI_SUMMARY_SQL = _upsert_sql([_batch_sql(KPI_BY_GENRE_SQL, "genero", _RUN.run_date),
+                                     _batch_sql(KPI_BY_DECADE_SQL, "decada", _RUN.run_date)])
 SUMMARY_ROWS_BY_DIMENSION_SQL = (f"SELECT dimension, count(*) AS rows FROM kpi_resumen_juegos "
-                                 f"WHERE fecha_calculo = DATE '{_defaults().upsert_date.isoformat()}' "
+                                 f"WHERE fecha_calculo = DATE '{_RUN.upsert_date.isoformat()}' "
                                  f"GROUP BY dimension")
 KPI_DAY_OVER_DAY_SQL = """WITH w AS (SELECT *,
     lag(fecha_calculo) OVER (PARTITION BY dimension, categoria ORDER BY fecha_calculo) AS prev_fecha,
