@@ -81,3 +81,20 @@ def test_tail_from_returned_offsets_is_empty(spark):
     tail = INC.tail_lines(lines)
     offsets = tail.select("archivo", F.col("next_offset").alias("offset")).distinct()
     assert INC.tail_lines(lines, offsets).count() == 0
+
+
+def test_hot_file_is_spread_over_tasks(spark):
+    """One file holding almost every line is joined in several tasks, not one."""
+    # Made-up lines for this test: one hot file and one small file.
+    rows = [("hot", i * 10, f"line {i}") for i in range(2000)] + [("small", 0, "x")]
+    lines = spark.createDataFrame(rows, "archivo string, byte_offset bigint, linea string")
+    per_file = spark.createDataFrame([("hot", 0), ("small", 0)], "archivo string, offset bigint")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = INC.join_per_file(lines, per_file).where(F.col("archivo") == "hot")
+        tasks = joined.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert joined.count() == 2000 and tasks > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
