@@ -158,3 +158,32 @@ def test_continuous_enrichment_matches_exact_window_counts(spark, tmp_path):
     from datetime import timedelta
     watermark = datetime(2026, 9, 30, 15, 49, 30) - timedelta(minutes=10)
     assert {r.window_start for r in got} == {k[0] for k in exact if k[0] + timedelta(minutes=5) <= watermark}
+
+
+def test_forum_dedupe_and_sensor_load_drop_copies_across_restarts(spark, tmp_path):
+    """Copies delivered after a restart are dropped by both the live de-duplication and the
+    sensor load, because the seen rows are kept in checkpointed state."""
+    from atalaya.plans import ingest as I
+    from atalaya.streaming import dedupe as SD
+    src = data_dir("sf0.001")
+    feeds_dir = tmp_path / "feeds"
+    forum = spark.read.parquet(f"{src}/eventos_foro.parquet")
+    sensors = spark.read.parquet(f"{src}/sensores_servidores.parquet")
+    first_docs, rest_docs = forum.limit(300), forum.exceptAll(forum.limit(300))
+    first_docs.coalesce(1).write.mode("append").parquet(str(feeds_dir / "eventos_foro"))
+    sensors.coalesce(1).write.mode("append").parquet(str(feeds_dir / "sensores_servidores"))
+    out = session.new_work_dir(spark, "dedupe-restart")
+    wh = I.Warehouse(session.new_work_dir(spark, "sensor-restart"))
+    SD.run_forum_dedupe(spark, str(feeds_dir), out)
+    I.ingest_sensor_stream(spark, str(feeds_dir), wh)
+    # Second delivery: the rest of the documents plus copies of the first ones, and the
+    # sensor readings delivered again.
+    rest_docs.unionByName(first_docs).coalesce(1).write.mode("append").parquet(str(feeds_dir / "eventos_foro"))
+    sensors.coalesce(1).write.mode("append").parquet(str(feeds_dir / "sensores_servidores"))
+    docs = SD.run_forum_dedupe(spark, str(feeds_dir), out)
+    I.ingest_sensor_stream(spark, str(feeds_dir), wh)
+    assert docs.count() == forum.select("_id").distinct().count() == docs.select("_id").distinct().count()
+    loaded = I.read_ingested(spark, wh, "sensores_servidores")
+    want = duck(src).execute(ST.SENSOR_HEALTH_STREAM_SQL.split(" SELECT make_timestamp")[0]
+                             + " SELECT count(*) FROM sens").fetchone()[0]
+    assert loaded.count() == want
