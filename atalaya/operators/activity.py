@@ -118,8 +118,14 @@ def enrichment_rows(events: DataFrame, forum: DataFrame, dim_juego: DataFrame, f
                     dim_genero: DataFrame, as_of: datetime, window_minutes: int = 5,
                     k: int | None = 100) -> DataFrame:
     """The whole enrichment plan: window, counts, top-k, merge, restricted catalog, lookup."""
-    from atalaya.operators.warehouse import catalog_one_row_per_game
     counts = activity_counts(filter_trailing_window(events, forum, as_of, window_minutes))
+    return enrich_counts(counts, dim_juego, fact, dim_genero, as_of, window_minutes, k)
+
+
+def enrich_counts(counts: DataFrame, dim_juego: DataFrame, fact: DataFrame, dim_genero: DataFrame,
+                  as_of: datetime, window_minutes: int = 5, k: int | None = 100) -> DataFrame:
+    """Top-k, merge, restricted catalog and lookup over per-feed counts."""
+    from atalaya.operators.warehouse import catalog_one_row_per_game
     merged = merge_source_counts(top_k_per_source(counts, k))
     bounded = k is not None and 2 * k <= BROADCAST_MAX_ROWS
     catalog = catalog_one_row_per_game(active_catalog_rows(dim_juego, fact, dim_genero, merged, bounded))

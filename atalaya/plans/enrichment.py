@@ -54,15 +54,38 @@ class EnrichmentRun:
     feeds_unreadable: list[str]
 
 
+COUNTS_SCHEMA = "source string, appid bigint, events bigint"
+
+
+def _feed_counts(spark: SparkSession, feed: FeedRead, window_events) -> tuple[DataFrame, bool]:
+    """A feed's per-game counts in the window, materialised inside this handler.
+
+    The counts are checkpointed to the shared folder, so a file that opens but fails while
+    being read makes this feed count as empty instead of failing the run later.  The
+    counts hold at most one row per game, so materialising them is cheap.
+    """
+    if not feed.readable:
+        return spark.createDataFrame([], COUNTS_SCHEMA), False
+    session.shared_dir(spark)
+    try:
+        return A.activity_counts(window_events(feed.frame)).checkpoint(eager=True), True
+    except Exception:
+        return spark.createDataFrame([], COUNTS_SCHEMA), False
+
+
 def run_enrichment(spark: SparkSession, folder: str, as_of: datetime, window_minutes: int, k: int | None,
                    snapshot_path: str | None) -> EnrichmentRun:
     """Compute one enrichment run and append it as the snapshot of ``as_of``."""
-    game = read_feed_tolerant(spark, folder, "eventos_juegos")
-    forum = read_feed_tolerant(spark, folder, "eventos_foro")
-    rows = A.enrichment_rows(game.frame, forum.frame, table(spark, folder, "dim_juego"),
-                             table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
-                             as_of, window_minutes, k)
-    unreadable = [n for n, f in (("eventos_juegos", game), ("eventos_foro", forum)) if not f.readable]
+    from datetime import timedelta
+    lower = as_of - timedelta(minutes=window_minutes)
+    game, game_ok = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_juegos"),
+                                 lambda df: A.game_events_between(df, lower))
+    forum, forum_ok = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_foro"),
+                                   lambda df: A.forum_events_between(df, lower))
+    rows = A.enrich_counts(game.unionByName(forum), table(spark, folder, "dim_juego"),
+                           table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
+                           as_of, window_minutes, k)
+    unreadable = [n for n, ok in (("eventos_juegos", game_ok), ("eventos_foro", forum_ok)) if not ok]
     written = write_snapshot(rows, snapshot_path, snapshot_path + "__rejected") if snapshot_path else None
     return EnrichmentRun(rows, written, unreadable)
 

@@ -179,3 +179,30 @@ def test_no_activity_writes_nothing_and_reruns_replace(spark):
     assert (first.accepted, first.rejected) == (1, 1)
     write_snapshot(rows, path)
     assert read_snapshots(spark, path).count() == 1
+
+
+def test_feed_failing_mid_read_counts_as_empty(spark, tmp_path):
+    """A feed whose file opens but fails while its rows are read counts as having no events."""
+    import os
+    folder = tmp_path / "feeds"
+    src = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    for t in ("eventos_foro", "dim_juego", "fact_juego_metricas", "dim_genero"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(str(folder / f"{t}.parquet"))
+    game_file = folder / "eventos_juegos.parquet" / "part-0.parquet"
+    game_file.parent.mkdir()
+    original = open(f"{src}/eventos_juegos.parquet", "rb").read()
+    game_file.write_bytes(original)
+    before = E.run_enrichment(spark, str(folder), AS_OF, 7 * 24 * 60, 100, None)
+    assert before.feeds_unreadable == []
+    assert any(r.eventos_mysql_ultimos_min > 0 for r in before.rows.collect())
+    # Deliberately corrupted file for this test: data pages overwritten, footer kept, so the
+    # schema still reads and the failure only shows while rows are read.
+    data = bytearray(original)
+    footer = int.from_bytes(data[-8:-4], "little")
+    data[4:len(data) - 8 - footer] = b"\xff" * (len(data) - 12 - footer)
+    game_file.write_bytes(bytes(data))
+    spark.read.parquet(str(folder / "eventos_juegos.parquet")).schema
+    run = E.run_enrichment(spark, str(folder), AS_OF, 7 * 24 * 60, 100, None)
+    rows = run.rows.collect()
+    assert run.feeds_unreadable == ["eventos_juegos"]
+    assert rows and all(r.eventos_mysql_ultimos_min == 0 for r in rows)
