@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from atalaya.llm.tables import read_corpus, store
 
-# One edit among fewer words is more than a fifth of them: shorter lines must be equal to count.
+# One edit in a line of fewer words is more than a fifth of it: two such lines must be equal to count.
 LEAST_WORDS = 5
 # A line's place in the corpus as one ordered number: doc_id times this, plus the line's number.
 _LINES = 2 ** 31
@@ -56,8 +56,8 @@ def _end_keys() -> Column:
                 F.xxhash64(F.slice("words", F.col("n") - k + 1, k), k, F.lit("last"))]
 
     own, shorter = length(F.col("n")), length(F.col("n") - 1)
-    return F.when(F.col("n") < LEAST_WORDS, F.array().cast("array<long>")).when(
-        (own == shorter) | (F.col("n") == LEAST_WORDS), F.array(*ends(own))).otherwise(F.array(*ends(own), *ends(shorter)))
+    return F.when(F.col("n") < LEAST_WORDS - 1, F.array().cast("array<long>")).when(
+        (own == shorter) | (F.col("n") < LEAST_WORDS), F.array(*ends(own))).otherwise(F.array(*ends(own), *ends(shorter)))
 
 
 def _with_words(lines: DataFrame) -> DataFrame:
@@ -102,7 +102,8 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     pairs = replaced.select(columns).unionByName(longer.select(columns)).unionByName(shorter.select(columns)).where("kept < place").distinct()
     words = _with_words(lines).select("place", "words")
     both = pairs.join(words, "place").join(words.select(F.col("place").alias("kept"), F.col("words").alias("kept_words")), "kept")
-    return both.where(_without("words", "gap") == _without("kept_words", "kept_gap")).select("place", "kept")
+    long_enough = F.greatest(F.size("words"), F.size("kept_words")) >= LEAST_WORDS
+    return both.where(long_enough & (_without("words", "gap") == _without("kept_words", "kept_gap"))).select("place", "kept")
 
 
 def _without(words: str, gap: str) -> Column:

@@ -25,7 +25,7 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 REJECT_AT = 0.7
-# The classifier learns from at most this many labelled documents, picked by a hash of their text.
+# The classifier learns from at most this many labelled documents, picked by a hash of their id.
 TRAINING_ROWS = 8_000
 # A piece of a word must occur in this many training documents to get an embedding.
 LEAST_DOCUMENTS = 4
@@ -238,10 +238,10 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> flo
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """(text, toxic) of at most ``rows`` labelled documents, in the order of a hash of the text."""
+    """(text, toxic) of the documents of at most ``rows`` labels, in the order of a hash of doc_id."""
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
-    return (docs.join(known, docs["doc_id"] == known["_id"]).select(docs["text"], known["toxic"])
-            .orderBy(F.xxhash64("text"), "toxic").limit(rows))
+    chosen = known.orderBy(F.xxhash64("_id"), "_id", "toxic").limit(rows)
+    return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select(docs["text"], chosen["toxic"]).limit(rows)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
