@@ -44,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "quality_checks":
         run = quality.quality_run(spark, args.folder)
         result, failed = run.result, run.failed
+    elif args.job == "quality_gate":
+        result = quality.quality_gate(spark, args.folder)
+        failed = result.first()["failed"]
     else:
         result = find_job(args.job)(spark, args.folder)
     if args.output:

@@ -6,7 +6,7 @@ that ``to_date`` of an instant is its UTC calendar date.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,7 +53,6 @@ def local_text_lower_bound(instant: datetime, zone: str = SOURCE_ZONE) -> str:
     exact test follows the parse).  Where the zone keeps one offset around the instant the
     bound is exact; near an offset change it steps back a day, since clocks may go back.
     """
-    from datetime import timedelta
     from zoneinfo import ZoneInfo
     tz = ZoneInfo(zone)
     instant = to_utc_datetime(instant)
@@ -65,7 +64,6 @@ def local_text_lower_bound(instant: datetime, zone: str = SOURCE_ZONE) -> str:
 
 def local_text_upper_bound(instant: datetime, zone: str = SOURCE_ZONE) -> str:
     """Wall-clock text in ``zone`` at or above that of every instant before ``instant``."""
-    from datetime import timedelta
     from zoneinfo import ZoneInfo
     tz = ZoneInfo(zone)
     instant = to_utc_datetime(instant)
@@ -109,6 +107,14 @@ def to_utc_datetime(value: str | datetime) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def utc_instant(micros: int | None) -> datetime | None:
+    """The UTC instant of a count of microseconds from the epoch (``unix_micros``).
+
+    Instants are collected as such counts: Spark hands timestamps to Python in the machine's own zone.
+    """
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def instant_literal(value: datetime) -> Column:
     """A timestamp literal for a UTC instant, independent of the session clock."""
-    return F.timestamp_micros(F.lit(int(to_utc_datetime(value).timestamp() * 1_000_000)))
+    return F.timestamp_micros(F.lit((to_utc_datetime(value) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))

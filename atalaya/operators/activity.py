@@ -16,8 +16,6 @@ from atalaya.functions import times
 from atalaya.operators import feeds
 
 GAME_SOURCE, FORUM_SOURCE = feeds.GAME_TYPE, feeds.FORUM_TYPE
-# Largest top-k result that may be broadcast to the catalog join (2k rows at most).
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def game_events_between(events: DataFrame, lower: datetime | None = None,
@@ -39,6 +37,12 @@ def game_events_between(events: DataFrame, lower: datetime | None = None,
 def forum_events_between(forum: DataFrame, lower: datetime | None = None,
                          upper: datetime | None = None) -> DataFrame:
     """Forum documents, one per ``_id``, with a parsed time in [lower, upper)."""
+    # ISO text starts with a local date, which is within a day of the instant's UTC date.
+    day = timedelta(days=1)
+    if lower is not None:
+        forum = forum.where(F.col("fecha_evento") >= F.lit((times.to_utc_datetime(lower) - day).strftime("%Y-%m-%d")))
+    if upper is not None:
+        forum = forum.where(F.col("fecha_evento") < F.lit((times.to_utc_datetime(upper) + 2 * day).strftime("%Y-%m-%d")))
     docs = feeds.distinct_documents(forum.select("_id", "appid", "fecha_evento"))
     out = docs.select(F.lit(FORUM_SOURCE).alias("source"), F.col("_id").alias("event_key"), "appid",
                       times.parse_iso_instant("fecha_evento").alias("event_ts"))
@@ -87,19 +91,14 @@ def merge_source_counts(top: DataFrame) -> DataFrame:
         .alias("eventos_foro_ultimos_min"))
 
 
-def active_catalog_rows(dim_juego: DataFrame, fact: DataFrame, dim_genero: DataFrame, merged: DataFrame,
-                        bounded: bool = True) -> DataFrame:
+def active_catalog_rows(dim_juego: DataFrame, fact: DataFrame, dim_genero: DataFrame, merged: DataFrame) -> DataFrame:
     """Catalog attribute rows of active games only, repeats kept.
 
     The active ids restrict the game dimension before it meets the fact table, so the
-    fact rows are joined against at most the active games' keys.  The id list is
-    broadcast when the top-k cut bounds it.
+    fact rows are joined against at most the active games' keys.
     """
     from atalaya.operators.warehouse import catalog_star_view
-    keys = merged.select("appid")
-    if bounded:
-        keys = F.broadcast(keys)
-    games = dim_juego.join(keys, "appid", "left_semi")
+    games = dim_juego.join(merged.select("appid"), "appid", "left_semi")
     return catalog_star_view(games, fact, dim_genero)
 
 
@@ -127,8 +126,7 @@ def enrich_counts(counts: DataFrame, dim_juego: DataFrame, fact: DataFrame, dim_
     """Top-k, merge, restricted catalog and lookup over per-feed counts."""
     from atalaya.operators.warehouse import catalog_one_row_per_game
     merged = merge_source_counts(top_k_per_source(counts, k))
-    bounded = k is not None and 2 * k <= BROADCAST_MAX_ROWS
-    catalog = catalog_one_row_per_game(active_catalog_rows(dim_juego, fact, dim_genero, merged, bounded))
+    catalog = catalog_one_row_per_game(active_catalog_rows(dim_juego, fact, dim_genero, merged))
     return enrich_activity(merged, catalog, as_of, window_minutes)
 
 

@@ -157,19 +157,18 @@ def late_arrival_report(forum: DataFrame, late_seconds: int = 300) -> DataFrame:
 
 
 def log_clock_skew_check(lines: DataFrame, max_skew_seconds: int = 60) -> DataFrame:
-    """Per log file with skewed lines: lines checked, lines whose local write time is more
+    """Per log file: lines checked, lines whose local write time is more
     than ``max_skew_seconds`` away from their epoch id, and the largest skew."""
     ok = feeds.well_formed_log_lines(lines).select(
         "archivo", "log_id", times.parse_local_time("fecha_log").alias("local_utc"))
     ok = ok.where(F.col("log_id").isNotNull() & F.col("local_utc").isNotNull())
     id_seconds = ((F.col("log_id") - F.pmod("log_id", F.lit(1000))) / F.lit(1000)).cast("bigint")
     skew = F.unix_seconds("local_utc") - id_seconds
-    per_file = (ok.withColumn("abs_skew", F.abs(skew))
+    return (ok.withColumn("abs_skew", F.abs(skew))
                 .groupBy("archivo")
                 .agg(F.count(F.lit(1)).alias("lines"),
                      F.count_if(F.col("abs_skew") > max_skew_seconds).alias("skewed_lines"),
                      F.max("abs_skew").cast("bigint").alias("max_abs_skew_seconds")))
-    return per_file.where(F.col("skewed_lines") > 0)
 
 
 def game_daily_overview(events: DataFrame, forum: DataFrame, lines: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def _measure_one(name: str, position: int, resolver: Callable[[], object] | None
         if isinstance(got, tuple):
             n, latest = got
         else:
-            row = got.agg(F.count(F.lit(1)).alias("n"), F.max("event_ts").alias("t")).first()
-            n, latest = row["n"], row["t"]
+            row = got.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("event_ts")).alias("t")).first()
+            n, latest = row["n"], times.utc_instant(row["t"])
     except Exception:
         return Measure(name, position, "unreadable", None, None)
     n = int(n)

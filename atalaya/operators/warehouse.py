@@ -48,8 +48,11 @@ def catalog_one_row_per_game(star: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- KPIs
 
-def _exact_mean(total: Column, count: Column, scale: int) -> Column:
-    return F.when(count > 0, F.round(total / count.cast("decimal(20,0)"), scale))
+def _exact_mean(total: str, count: str, scale: int) -> Column:
+    """``total / count`` rounded half up once, in whole numbers: a decimal quotient is already rounded."""
+    units = f"abs(cast({total} * {10 ** scale} as decimal(36,0)))"
+    rounded = F.expr(f"case when {count} > 0 then sign({total}) * ((2 * {units} + {count}) div (2 * {count})) end")
+    return (rounded.cast("decimal(25,0)") / F.lit(10 ** scale).cast("decimal(5,0)")).cast(f"decimal(30,{scale})")
 
 
 def kpi_by_dimension(fact: DataFrame, dim: DataFrame, key: str, category: str,
@@ -73,9 +76,9 @@ def kpi_by_dimension(fact: DataFrame, dim: DataFrame, key: str, category: str,
     return sums.select(
         F.col("categoria").cast("string").alias("categoria"),
         F.col("total_juegos").cast("bigint").alias("total_juegos"),
-        _exact_mean(F.col("s_price"), F.col("n_price"), 2).cast(types[0]).alias("precio_promedio"),
-        _exact_mean(F.col("s_pct"), F.col("n_pct"), 2).cast(types[1]).alias("pct_pos_promedio"),
-        _exact_mean(F.col("s_play"), F.col("n_play"), 0).cast(types[2]).alias("avg_playtime_promedio"))
+        _exact_mean("s_price", "n_price", 2).cast(types[0]).alias("precio_promedio"),
+        _exact_mean("s_pct", "n_pct", 2).cast(types[1]).alias("pct_pos_promedio"),
+        _exact_mean("s_play", "n_play", 0).cast(types[2]).alias("avg_playtime_promedio"))
 
 
 def narrow_summary(batch: DataFrame) -> DataFrame:

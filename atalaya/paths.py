@@ -23,20 +23,27 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when a dataset folder holds at least one data file (ignoring _ and . entries)."""
+    """True when a dataset folder holds at least one data file (ignoring _ and . entries and what is in them)."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return False
     if not fs.getFileStatus(jpath).isDirectory():
         return True
     it = fs.listFiles(jpath, True)
+    root = fs.makeQualified(jpath).toString()
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        below = it.next().getPath().toString()[len(root):]
+        if not any(name.startswith(("_", ".")) for name in below.split("/")):
             return True
     return False
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none when it does not exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging copies)."""
     fs, jpath = _fs_and_path(spark, path)

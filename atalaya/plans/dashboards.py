@@ -158,8 +158,7 @@ def _dashboard_sqls() -> dict[str, str]:
         "skew": (f"WITH {lines}, s AS (SELECT archivo, abs(epoch({S.local_ts('fecha_log')}) - floor(log_id / 1000)) AS a "
                  f"FROM good WHERE log_id IS NOT NULL AND {S.local_ts('fecha_log')} IS NOT NULL) "
                  f"SELECT archivo, count(*) AS lines, count(*) FILTER (WHERE a > 60) AS skewed_lines, "
-                 f"CAST(max(a) AS BIGINT) AS max_abs_skew_seconds FROM s GROUP BY archivo "
-                 f"HAVING count(*) FILTER (WHERE a > 60) > 0"),
+                 f"CAST(max(a) AS BIGINT) AS max_abs_skew_seconds FROM s GROUP BY archivo"),
         "overview": (f"WITH {docs}, {lines}, {sens}, "
                      f"g AS (SELECT CAST({S.local_ts('fecha_evento')} AS DATE) AS day, appid, count(*) AS game_events, "
                      f"coalesce(sum(cantidad), 0) AS units FROM eventos_juegos "

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya import session
+from atalaya.functions import times
 from atalaya.operators import activity as A
 from atalaya.operators import warehouse as W
 from atalaya.plans.common import start, table
-from atalaya.sinks.snapshots import SnapshotWrite, read_snapshots, write_snapshot
+from atalaya.sinks.datasets import write_partitions
+from atalaya.sinks.snapshots import SNAPSHOT_SCHEMA, SnapshotWrite, read_snapshots, write_snapshot
+from atalaya.sinks.state import run_key
 from atalaya.sources import tables
 
 EMPTY_GAME_EVENTS = tables.GAME_EVENTS_SCHEMA
@@ -57,20 +60,20 @@ class EnrichmentRun:
 COUNTS_SCHEMA = "source string, appid bigint, events bigint"
 
 
-def _feed_counts(spark: SparkSession, feed: FeedRead, window_events) -> tuple[DataFrame, bool]:
-    """A feed's per-game counts in the window, materialised inside this handler.
+def _feed_counts(spark: SparkSession, feed: FeedRead, window_events) -> tuple[DataFrame, str | None]:
+    """A feed's per-game counts in the window, materialised inside this handler, and its error if it has one.
 
     The counts are checkpointed to the shared folder, so a file that opens but fails while
     being read makes this feed count as empty instead of failing the run later.  The
     counts hold at most one row per game, so materialising them is cheap.
     """
     if not feed.readable:
-        return spark.createDataFrame([], COUNTS_SCHEMA), False
+        return spark.createDataFrame([], COUNTS_SCHEMA), feed.error
     session.shared_dir(spark)
     try:
-        return A.activity_counts(window_events(feed.frame)).checkpoint(eager=True), True
-    except Exception:
-        return spark.createDataFrame([], COUNTS_SCHEMA), False
+        return A.activity_counts(window_events(feed.frame)).checkpoint(eager=True), None
+    except Exception as exc:
+        return spark.createDataFrame([], COUNTS_SCHEMA), str(exc).splitlines()[0]
 
 
 def run_enrichment(spark: SparkSession, folder: str, as_of: datetime, window_minutes: int, k: int | None,
@@ -78,16 +81,21 @@ def run_enrichment(spark: SparkSession, folder: str, as_of: datetime, window_min
     """Compute one enrichment run and append it as the snapshot of ``as_of``."""
     from datetime import timedelta
     lower = as_of - timedelta(minutes=window_minutes)
-    game, game_ok = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_juegos"),
+    game, game_error = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_juegos"),
                                  lambda df: A.game_events_between(df, lower))
-    forum, forum_ok = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_foro"),
+    forum, forum_error = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_foro"),
                                    lambda df: A.forum_events_between(df, lower))
     rows = A.enrich_counts(game.unionByName(forum), table(spark, folder, "dim_juego"),
                            table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
                            as_of, window_minutes, k)
-    unreadable = [n for n, ok in (("eventos_juegos", game_ok), ("eventos_foro", forum_ok)) if not ok]
-    written = write_snapshot(rows, snapshot_path, snapshot_path + "__rejected") if snapshot_path else None
-    return EnrichmentRun(rows, written, unreadable)
+    errors = [(n, e) for n, e in (("eventos_juegos", game_error), ("eventos_foro", forum_error)) if e is not None]
+    written = None
+    if snapshot_path:
+        written = write_snapshot(rows, snapshot_path, snapshot_path + "__rejected", as_of)
+        if errors:
+            seen = spark.createDataFrame(errors, "feed string, error string").withColumn("snapshot_ts", times.instant_literal(as_of))
+            write_partitions(seen.withColumn("run", run_key("snapshot_ts")), snapshot_path + "__unreadable", ["run"])
+    return EnrichmentRun(rows, written, [n for n, _ in errors])
 
 
 # ---------------------------------------------------------------- jobs of (spark, folder)
@@ -95,7 +103,7 @@ def run_enrichment(spark: SparkSession, folder: str, as_of: datetime, window_min
 def _window_events(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     return A.filter_trailing_window(table(spark, folder, "eventos_juegos"), table(spark, folder, "eventos_foro"),
-                                    p.as_of, p.window_minutes)
+                                    p.activity_as_of, p.window_minutes)
 
 
 def filter_trailing_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +136,7 @@ def enrich_activity(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     merged = merge_source_counts(spark, folder)
     catalog = W.catalog_one_row_per_game(_active(spark, folder, merged))
-    return A.enrich_activity(merged, catalog, p.as_of, p.window_minutes)
+    return A.enrich_activity(merged, catalog, p.activity_as_of, p.window_minutes)
 
 
 def activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,11 +145,11 @@ def activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     root = warehouse_root(spark)
     path = f"{root}/actividad_enriquecida" if root else session.new_work_dir(spark, "actividad_enriquecida")
-    run = run_enrichment(spark, folder, p.as_of, p.window_minutes, p.top_k, path)
+    run = run_enrichment(spark, folder, p.activity_as_of, p.window_minutes, p.top_k, path)
     written = read_snapshots(spark, path)
     if written is None:
         return run.rows.limit(0)
-    this_run = written.where(F.col("snapshot_ts") == F.lit(p.as_of).cast("timestamp"))
+    this_run = written.where(F.col("snapshot_ts") == times.instant_literal(p.activity_as_of))
     return this_run.drop("snapshot_date").select(*run.rows.columns)
 
 
@@ -153,7 +161,7 @@ def activity_snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
         run_enrichment(spark, folder, instant, p.window_minutes, p.top_k, path)
     written = read_snapshots(spark, path)
     if written is None:
-        return spark.createDataFrame([], "snapshot_date date, snapshot_ts timestamp, appid bigint")
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     return written
 
 
@@ -174,7 +182,7 @@ def daily_game_activity(spark: SparkSession, folder: str) -> DataFrame:
 def genre_activity_with_kpis(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     return A.genre_activity_with_kpis(activity_counts(spark, folder), _catalog_star(spark, folder),
-                                      table(spark, folder, "kpi_resumen_juegos"), p.as_of)
+                                      table(spark, folder, "kpi_resumen_juegos"), p.activity_as_of)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -258,7 +266,7 @@ def _genre_activity_sql(as_of: datetime, window_minutes: int) -> str:
 def _reference():
     from atalaya.plans.params import RunParams
     p = RunParams()
-    steps = _enrichment_sqls(p.as_of, p.window_minutes, p.top_k)
+    steps = _enrichment_sqls(p.activity_as_of, p.window_minutes, p.top_k)
     lo, hi = p.backfill_period
     return p, steps, lo, hi
 
@@ -274,4 +282,4 @@ ACTIVITY_ENRICHMENT_SQL = _STEPS["enriched"]
 ACTIVITY_SNAPSHOT_APPEND_SQL = _snapshot_sql(_P.snapshot_instants, _P.window_minutes, _P.top_k)
 ACTIVITY_BACKFILL_WINDOWS_SQL = _backfill_sql(_BACKFILL_LO, _BACKFILL_HI, _P.backfill_window_minutes)
 DAILY_GAME_ACTIVITY_SQL = _daily_activity_sql()
-GENRE_ACTIVITY_WITH_KPIS_SQL = _genre_activity_sql(_P.as_of, _P.window_minutes)
+GENRE_ACTIVITY_WITH_KPIS_SQL = _genre_activity_sql(_P.activity_as_of, _P.window_minutes)

@@ -21,7 +21,7 @@ from atalaya.functions import times
 from atalaya.operators import feeds as FD
 from atalaya.plans.common import start, table
 from atalaya.sinks.datasets import append_daily, read_daily, write_partitions
-from atalaya.sinks.state import PositionLog
+from atalaya.sinks.state import PositionLog, run_key
 from atalaya.sources import incremental as INC
 from atalaya.sources import tables
 
@@ -144,6 +144,25 @@ def ingest_sensor_stream(spark: SparkSession, folder: str, wh: Warehouse) -> Non
     query.awaitTermination()
 
 
+def _no_rows(spark: SparkSession, family: str) -> DataFrame:
+    """An empty frame with the columns that the family has once ingested."""
+    as_of = times.to_utc_datetime("1970-01-01T00:00:00Z")
+    raw = spark.createDataFrame([], tables.SCHEMAS[family])
+    if family == "eventos_juegos":
+        return FD.game_event_rows(raw, as_of).select(*GAME_ROW_COLUMNS)
+    if family == "eventos_foro":
+        return FD.forum_event_rows(raw, as_of).select(*FORUM_ROW_COLUMNS)
+    if family == "logs_servidor":
+        return FD.log_event_rows(raw, as_of).select(*LOG_ROW_COLUMNS)
+    event_ts = times.parse_iso_instant("marca_tiempo")
+    return raw.select("*", event_ts.alias("event_ts"), F.to_date(event_ts).alias("event_date")).select(*SENSOR_ROW_COLUMNS)
+
+
+def _ingested(spark: SparkSession, wh: Warehouse, family: str) -> DataFrame:
+    rows = read_ingested(spark, wh, family)
+    return _no_rows(spark, family) if rows is None else rows
+
+
 def read_ingested(spark: SparkSession, wh: Warehouse, family: str) -> DataFrame | None:
     df = read_daily(spark, wh.dataset(family))
     if df is None:
@@ -153,11 +172,19 @@ def read_ingested(spark: SparkSession, wh: Warehouse, family: str) -> DataFrame
     return df.select(*cols)
 
 
+class IngestFailed(RuntimeError):
+    """At least one feed failed; the others were ingested before this was raised."""
+
+
 @dataclass
 class IngestRun:
     warehouse: Warehouse
     failures: dict[str, str]
 
+    def raise_if_failed(self) -> None:
+        if self.failures:
+            raise IngestFailed("; ".join(f"{feed}: {error}" for feed, error in sorted(self.failures.items())))
+
 
 def run_ingest(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime) -> IngestRun:
     """Run all four feeds; a failing feed is recorded and does not stop the others."""
@@ -178,6 +205,10 @@ def run_ingest(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime)
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         list(pool.map(guarded, steps))
+    if failures:
+        seen = spark.createDataFrame(sorted(failures.items()), "feed string, error string")
+        seen = seen.withColumn("as_of", times.instant_literal(as_of))
+        write_partitions(seen.withColumn("run", run_key("as_of")), f"{wh.root}/_failures", ["run"])
     return IngestRun(wh, failures)
 
 
@@ -198,28 +229,28 @@ def ingest_game_events(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     wh = _fresh(spark)
     ingest_game_events_batch(spark, table(spark, folder, "eventos_juegos"), wh, p.as_of)
-    return read_ingested(spark, wh, "eventos_juegos")
+    return _ingested(spark, wh, "eventos_juegos")
 
 
 def ingest_forum_events(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     wh = _fresh(spark)
     ingest_forum_batch(spark, table(spark, folder, "eventos_foro"), wh, p.as_of)
-    return read_ingested(spark, wh, "eventos_foro")
+    return _ingested(spark, wh, "eventos_foro")
 
 
 def ingest_server_logs(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     wh = _fresh(spark)
     ingest_log_batch(spark, table(spark, folder, "logs_servidor"), wh, p.as_of)
-    return read_ingested(spark, wh, "logs_servidor")
+    return _ingested(spark, wh, "logs_servidor")
 
 
 def ingest_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
     wh = _fresh(spark)
     ingest_sensor_stream(spark, folder, wh)
-    return read_ingested(spark, wh, "sensores_servidores")
+    return _ingested(spark, wh, "sensores_servidores")
 
 
 def _envelope(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -244,6 +275,7 @@ def _envelope(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     run = run_ingest(spark, folder, _fresh(spark), p.as_of)
+    run.raise_if_failed()
     return _envelope(spark, run.warehouse)
 
 
@@ -251,6 +283,7 @@ def route_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each family's daily piece received in one ingest run."""
     p = start(spark)
     run = run_ingest(spark, folder, _fresh(spark), p.as_of)
+    run.raise_if_failed()
     return (_envelope(spark, run.warehouse).groupBy("family", "event_date")
             .agg(F.count(F.lit(1)).alias("rows")))
 

@@ -3,8 +3,8 @@
 The run instant never comes from the clock: a job is a function of its inputs and
 ``as_of``, so reruns give the same result.  The default instant is the close of the
 September 2026 feed span, the next ten-minute quality run after the last saved count.
-The default enrichment window is one week rather than the scheduler's five minutes, so a
-single run over a finished history still ranks a full set of games.
+The enrichment has an instant of its own, a week earlier: its window has no upper bound, so a run
+over a finished history ranks a full set of games.  Setting ``atalaya.as_of`` alone moves both.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ DEFAULT_AS_OF = "2026-10-01T00:00:00Z"
 @dataclass(frozen=True)
 class RunParams:
     as_of: datetime = to_utc_datetime(DEFAULT_AS_OF)
-    window_minutes: int = 7 * 24 * 60        # enrichment and genre roll-up window
+    activity_as_of: datetime = to_utc_datetime(DEFAULT_AS_OF) - timedelta(days=7)
+    window_minutes: int = 5                  # enrichment and genre roll-up window
     top_k: int = 100                         # busiest games kept per feed
     backfill_window_minutes: int = 5         # exact window slots of the backfill
     backfill_days: int = 7                   # backfill period ends at as_of
     stream_window_minutes: int = 5           # tumbling event-time windows
-    stream_lateness_minutes: int = 60        # watermark delay of the continuous enrichment
     sliding_length_minutes: int = 15
     sliding_slide_minutes: int = 5
     freshness_minutes: int = 30
@@ -51,7 +51,7 @@ class RunParams:
     def snapshot_instants(self) -> list[datetime]:
         """Run instants of the snapshot series: two earlier days, the run, and a rerun."""
         day = timedelta(days=1)
-        return [self.as_of - 2 * day, self.as_of - day, self.as_of, self.as_of - day]
+        return [self.activity_as_of - 2 * day, self.activity_as_of - day, self.activity_as_of, self.activity_as_of - day]
 
 
 def from_session(spark: SparkSession) -> RunParams:
@@ -69,4 +69,6 @@ def from_session(spark: SparkSession) -> RunParams:
             changes[f.name] = date.fromisoformat(raw)
         else:
             changes[f.name] = type(current)(raw)
+    if "as_of" in changes:
+        changes.setdefault("activity_as_of", changes["as_of"])
     return replace(params, **changes)

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from atalaya import paths, session
 from atalaya.operators import feeds as FD
 from atalaya.operators import quality as Q
-from atalaya.plans.common import start, table
+from atalaya.functions import times
+from atalaya.plans.common import start, table, warehouse_root
 from atalaya.sinks.datasets import write_partitions
+from atalaya.sinks.snapshots import read_snapshots
 from atalaya.sinks.state import CountHistory, run_key
+from atalaya.sinks.summary import SummaryTable
 from atalaya.sources import tables
 
 
@@ -31,7 +34,6 @@ class QualityGateFailed(RuntimeError):
 
 def _family_events(family: str, raw: DataFrame) -> DataFrame:
     """One row per event a family holds after ingest, with its parsed time (null on failure)."""
-    from atalaya.functions import times
     if family == "eventos_juegos":
         return raw.select(times.parse_local_time("fecha_evento").alias("event_ts"))
     if family == "eventos_foro":
@@ -155,15 +157,18 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated report, saved as the latest report, and returned."""
     p = start(spark)
     report = _report(spark, folder)
-    path = session.new_work_dir(spark, "quality-report")
+    root = warehouse_root(spark)
+    path = f"{root}/_state/latest_report" if root else session.new_work_dir(spark, "quality-report")
     saved = report.select(F.lit(p.as_of).cast("timestamp").alias("as_of"), "problems", "problem_count", "report")
     write_partitions(saved.withColumn("run", run_key("as_of")), path, ["run"])
-    return spark.read.parquet(path).select("problems", "problem_count", "report")
+    latest = spark.read.parquet(path).where(F.col("as_of") == times.instant_literal(p.as_of))
+    return latest.select("problems", "problem_count", "report")
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate's verdict on a report that is saved first; the command line ends with a failure when it failed."""
     p = start(spark)
-    return Q.quality_gate(_report(spark, folder), p.gate_threshold)
+    return Q.quality_gate(quality_report(spark, folder), p.gate_threshold)
 
 
 def count_history_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,14 +189,13 @@ def quality_run(spark: SparkSession, folder: str) -> QualityRun:
     warehouse's summary table and keeps its own count history and reports there.  Otherwise
     it measures the raw feeds in ``folder`` against a copy of the stored count history.
     """
-    from atalaya.plans.common import warehouse_root
     p = start(spark)
     wh = warehouse_root(spark)
     if wh:
         history = CountHistory(spark, f"{wh}/_state/conteos_indices")
         measures = Q.measure_datasets(spark, ingested_resolvers(spark, wh))
         summary_path = f"{wh}/kpi_resumen_juegos"
-        summary = (spark.read.parquet(summary_path) if paths.has_data_files(spark, summary_path)
+        summary = (SummaryTable(spark, summary_path).read() if paths.has_data_files(spark, summary_path)
                    else _summary_or_none(spark, folder))
         return run_quality(spark, measures, history, summary, p.as_of, f"{wh}/_state/reports",
                            p.freshness_minutes, p.gate_threshold)
@@ -338,7 +342,7 @@ def ingested_resolvers(spark: SparkSession, warehouse_root: str) -> dict[str, Ca
             days = _partitions_newest_first(spark, path, day_column)
             if days is None:
                 return None
-            data = spark.read.parquet(path)
+            data = read_snapshots(spark, path) if name == "actividad_enriquecida" else spark.read.parquet(path)
             total = data.count()
             parsed = ~F.col("ts_parse_failed") if "ts_parse_failed" in data.columns else F.lit(True)
             latest = None

@@ -44,11 +44,10 @@ def stream_forum_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def continuous_activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every closed five-minute window's busiest games per feed, merged and enriched, as the
-    stream writes them (windows close an hour after the newest event time seen)."""
+    """Every five-minute window's busiest games per feed, merged and enriched, late events included."""
     p = start(spark)
     return SE.run_continuous_enrichment(spark, folder, session.new_work_dir(spark, "continuous-enrichment"),
-                                        p.stream_window_minutes, p.top_k, p.stream_lateness_minutes)
+                                        p.stream_window_minutes, p.top_k)
 
 
 def approx_top_games_stream(spark: SparkSession, folder: str) -> DataFrame:

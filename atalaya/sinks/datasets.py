@@ -18,9 +18,11 @@ def append_daily(df: DataFrame, path: str, batch_id: str) -> None:
     """Append one ingest batch to a dataset partitioned by ``event_date``.
 
     The batch id is a second partition level, so rerunning the same batch replaces its
-    own files instead of adding copies.
+    own files instead of adding copies.  Rows are dealt out by date first, so the number of
+    files follows the dates and the data: large dates are split, small ones share a task.
     """
-    write_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["event_date", "batch_id"])
+    dealt = df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "event_date")
+    write_partitions(dealt, path, ["event_date", "batch_id"])
 
 
 def read_daily(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

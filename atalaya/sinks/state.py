@@ -83,7 +83,7 @@ class PositionLog:
         if entries is None:
             return Position(None, None, None, 1)
         per_seq = entries.groupBy("seq").agg(F.max(F.col("status") == "committed").alias("done"),
-                                             F.max("as_of").alias("as_of"))
+                                             F.max(F.unix_micros("as_of")).alias("as_of"))
         last = per_seq.orderBy(F.desc("seq")).first()
         if last is None:
             return Position(None, None, None, 1)
@@ -91,7 +91,7 @@ class PositionLog:
                      .agg(F.max_by("hi", "seq").alias("hi")).first()["hi"])
         if not last["done"]:
             pending = entries.where((F.col("seq") == last["seq"]) & (F.col("status") == "pending"))
-            return Position(committed, pending, last["as_of"], int(last["seq"]))
+            return Position(committed, pending, times.utc_instant(last["as_of"]), int(last["seq"]))
         return Position(committed, None, None, int(last["seq"]) + 1)
 
     def committed_parts(self) -> DataFrame:

@@ -1,9 +1,8 @@
 """The dated KPI summary table: created if absent, validated before writes, upserted by key.
 
-Parquet has no MERGE, so an upsert is staged: the touched date partitions are rebuilt as
-stored rows whose key is absent from the batch plus the batch rows, written to a staging
-folder, then swapped in by dynamic partition overwrite.  Untouched dates are never read
-or rewritten.  Readers see either the old or the new partition of a date.
+Parquet has no MERGE, so every change writes the whole table, a few dozen rows a day, as a new
+version.  Spark marks a version as complete with its last step, and readers take the newest complete
+one: they see the old table or the new one, never a part, also when a write breaks off.
 """
 
 from __future__ import annotations
@@ -11,11 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from atalaya import paths
 from atalaya.operators import warehouse
-from atalaya.sinks.datasets import write_partitions
 
 SUMMARY_SCHEMA = ("dimension string, categoria string, total_juegos int, precio_promedio decimal(10,2), "
                   "pct_pos_promedio decimal(5,2), avg_playtime_promedio int, fecha_calculo date")
@@ -29,33 +26,44 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
+    def _versions(self) -> list[int]:
+        """Numbers of the complete versions, oldest first."""
+        names = paths.folders(self.spark, self.path)
+        return sorted(int(n[1:]) for n in names if n[:1] == "v" and paths.exists(self.spark, f"{self.path}/{n}/_SUCCESS"))
+
+    def _write(self, rows: DataFrame) -> None:
+        number = max((int(n[1:]) for n in paths.folders(self.spark, self.path) if n[:1] == "v"), default=0) + 1
+        rows.select(*warehouse.SUMMARY_COLUMNS).coalesce(1).write.parquet(f"{self.path}/v{number:09d}")
+
     def ensure(self) -> None:
         """Create the table (empty, with its schema) if it does not exist."""
-        if not paths.exists(self.spark, self.path):
-            (self.spark.createDataFrame([], SUMMARY_SCHEMA).write.mode("overwrite")
-             .partitionBy("fecha_calculo").parquet(self.path))
+        if not self._versions():
+            self._write(self.spark.createDataFrame([], SUMMARY_SCHEMA))
 
     def read(self) -> DataFrame:
-        return (self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path)
-                .select(*warehouse.SUMMARY_COLUMNS))
+        newest = f"{self.path}/v{self._versions()[-1]:09d}"
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(newest).select(*warehouse.SUMMARY_COLUMNS)
 
     def load(self, rows: DataFrame) -> None:
         """Replace the dates present in ``rows`` with exactly those rows."""
-        write_partitions(rows.select(*warehouse.SUMMARY_COLUMNS), self.path, ["fecha_calculo"])
+        self.ensure()
+        dates = rows.select("fecha_calculo").distinct()
+        others = self.read().join(dates, "fecha_calculo", "left_anti").select(*warehouse.SUMMARY_COLUMNS)
+        self._write(others.unionByName(rows.select(*warehouse.SUMMARY_COLUMNS)))
 
     def upsert(self, batch: DataFrame) -> None:
         """Upsert a validated batch; raises ``SummaryRejected`` before writing anything
-        when a row breaks a rule (null or overlong text, decimal overflow, repeated key)."""
+        when a row breaks a rule (null or overlong text, decimal overflow, repeated key).
+        All violations are saved beside the table, in the folder that the error names."""
+        name = uuid.uuid4().hex[:12]
+        staged = f"{self.path}__batches/{name}"
+        batch.write.parquet(staged)
+        batch = self.spark.read.schema(batch.schema).parquet(staged)
         violations = warehouse.validate_summary_rows(batch)
-        broken = violations.limit(1).count()
-        if broken:
-            raise SummaryRejected(f"batch rejected: {violations.limit(20).collect()}")
+        if violations.limit(1).count():
+            rejects = f"{self.path}__rejected/{name}"
+            violations.write.parquet(rejects)
+            raise SummaryRejected(f"batch rejected; all violations are in {rejects}")
         batch = warehouse.narrow_summary(batch)
-        touched = batch.select("fecha_calculo").distinct()
-        stored = self.read().join(touched, "fecha_calculo", "left_semi")
-        merged = warehouse.upsert_summary(stored, batch)
-        staging = f"{self.path}.__staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy("fecha_calculo").parquet(staging)
-        staged = self.spark.read.schema(SUMMARY_SCHEMA).parquet(staging)
-        self.load(staged)
-        paths.delete_own(self.spark, staging)
+        stored = self.read().join(batch.select("fecha_calculo").distinct(), "fecha_calculo", "left_semi")
+        self.load(warehouse.upsert_summary(stored, batch))

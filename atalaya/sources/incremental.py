@@ -33,7 +33,8 @@ def documents_after(forum: DataFrame, position: str | None = None, upto: str | N
     """Distinct documents whose ``_id`` (as lower-case hex) is past ``position`` and at most ``upto``."""
     docs = forum
     if position is not None:
-        docs = docs.where(F.lower("_id") > F.lit(position.lower()))
+        # Capitals sort before small letters, so the first test holds for every later id and reaches the scan.
+        docs = docs.where((F.col("_id") > F.lit(position.upper())) & (F.lower("_id") > F.lit(position.lower())))
     if upto is not None:
         docs = docs.where(F.lower("_id") <= F.lit(upto.lower()))
     return feeds.distinct_documents(docs)
@@ -74,11 +75,10 @@ def tail_lines(lines: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     Next offsets come from a per-file partial aggregate joined back on the file name with a
     salted join, so a file holding most lines is neither reduced nor joined in one task.
     """
-    distinct = feeds.distinct_log_lines(lines)
     if offsets is not None:
-        distinct = (join_per_file(distinct, offsets.select("archivo", F.col("offset").alias("_from")), "left")
-                    .where(F.col("byte_offset") >= F.coalesce("_from", F.lit(0)))
-                    .drop("_from"))
+        lines = (join_per_file(lines, offsets.select("archivo", F.col("offset").alias("_from")), "left")
+                 .where(F.col("byte_offset") >= F.coalesce("_from", F.lit(0))))
+    distinct = feeds.distinct_log_lines(lines)
     ends = (distinct.groupBy("archivo")
             .agg(F.max(F.col("byte_offset") + F.octet_length("linea") + F.lit(1)).alias("next_offset")))
     return join_per_file(distinct, ends).select("archivo", "byte_offset", "linea", "next_offset")
@@ -88,6 +88,5 @@ def lines_in_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Distinct lines with ``lo <= byte_offset < hi`` for their file's range."""
     r = ranges.select(F.col("part").alias("archivo"), F.col("lo").cast("bigint").alias("_lo"),
                       F.col("hi").cast("bigint").alias("_hi"))
-    return (join_per_file(feeds.distinct_log_lines(lines), r)
-            .where((F.col("byte_offset") >= F.col("_lo")) & (F.col("byte_offset") < F.col("_hi")))
-            .drop("_lo", "_hi"))
+    return feeds.distinct_log_lines(join_per_file(lines, r).where(
+        (F.col("byte_offset") >= F.col("_lo")) & (F.col("byte_offset") < F.col("_hi"))))

@@ -1,12 +1,10 @@
-"""Continuous activity enrichment: every closed event-time window's busiest games per feed,
-merged and enriched with catalog attributes as the stream runs.
+"""Continuous activity enrichment: every event-time window's busiest games per feed, merged and
+enriched with catalog attributes as the stream runs.
 
-The stream counts events per window, feed and game in append mode under an event-time
-watermark, so each window arrives once, when it closes.  Inside ``foreachBatch`` the
-closed windows are ranked (top k per window and feed), the feeds are merged with zeros for
-a feed where a game was not kept, and the merged rows are joined to the catalog after the
-catalog is restricted to the games present.  Each micro-batch writes its own partition, so
-a retried batch replaces its rows.
+Events count however late they arrive.  Each micro-batch stores the new counts of the windows that it
+changed, ranks those windows again (top k per window and feed), merges the feeds with zeros for a feed
+where a game was not kept, and adds the catalog attributes.  Readers take a window's newest rows.  Each
+micro-batch writes its own partition, so a retried batch replaces its rows.
 """
 
 from __future__ import annotations
@@ -14,21 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atalaya import paths
+from atalaya import paths, session
 from atalaya.operators import activity as A
 from atalaya.operators import warehouse as W
 from atalaya.sinks.datasets import write_partitions
 from atalaya.sources import tables
-from atalaya.streaming.activity import activity_event_stream, windowed_counts
-from atalaya.streaming.runner import run_available
+from atalaya.streaming.activity import COUNT_SCHEMA, activity_event_stream, windowed_counts
+from atalaya.streaming.runner import batch_upserts, current_rows, run_available
 
 OUTPUT_COLUMNS = ("window_start", "window_end", "appid", "eventos_mysql_ultimos_min", "eventos_foro_ultimos_min",
                   "ventana_minutos", "nombre_juego", "genero", "price", "metacritic_score", "pct_pos_total")
+COUNT_KEYS = ["window_start", "window_end", "source", "appid"]
 
 
-def enrich_closed_windows(counts: DataFrame, dim_juego: DataFrame, fact: DataFrame, dim_genero: DataFrame,
-                          window_minutes: int, k: int | None) -> DataFrame:
-    """Top-k per window and feed, merged per window and game, with catalog attributes."""
+def enrich_windows(counts: DataFrame, catalog: DataFrame, window_minutes: int, k: int | None) -> DataFrame:
+    """Top-k per window and feed, merged per window and game, with the attributes of a one-row-per-game catalog."""
     w = Window.partitionBy("window_start", "source").orderBy(F.desc("events"), F.asc("appid"))
     ranked = counts.withColumn("rank", F.row_number().over(w))
     top = ranked.where(F.col("rank") <= k) if k is not None else ranked
@@ -37,28 +35,32 @@ def enrich_closed_windows(counts: DataFrame, dim_juego: DataFrame, fact: DataFra
         .alias("eventos_mysql_ultimos_min"),
         F.sum(F.when(F.col("source") == A.FORUM_SOURCE, F.col("events")).otherwise(0)).cast("bigint")
         .alias("eventos_foro_ultimos_min"))
-    catalog = W.catalog_one_row_per_game(
-        A.active_catalog_rows(dim_juego, fact, dim_genero, merged.select("appid").distinct(), bounded=False))
     return (merged.join(catalog, "appid", "left")
             .withColumn("ventana_minutos", F.lit(window_minutes).cast("int"))
             .select(*OUTPUT_COLUMNS))
 
 
 def run_continuous_enrichment(spark: SparkSession, folder: str, out: str, window_minutes: int = 5,
-                              k: int | None = 100, lateness_minutes: int = 60) -> DataFrame:
-    """Run the continuous enrichment over everything available; return the windows written."""
-    counts = windowed_counts(activity_event_stream(spark, folder, lateness_minutes), window_minutes)
-    dim_juego = tables.read_table(spark, folder, "dim_juego")
-    fact = tables.read_table(spark, folder, "fact_juego_metricas")
-    dim_genero = tables.read_table(spark, folder, "dim_genero")
-    path = f"{out}/windows"
+                              k: int | None = 100) -> DataFrame:
+    """Run the continuous enrichment over everything available; return all windows as they now stand."""
+    counts = windowed_counts(activity_event_stream(spark, folder), window_minutes)
+    catalog = W.catalog_one_row_per_game(W.catalog_star_view(*(
+        tables.read_table(spark, folder, name) for name in ("dim_juego", "fact_juego_metricas", "dim_genero"))))
+    catalog_path, counts_path, path = session.new_work_dir(spark, "catalog"), f"{out}/counts", f"{out}/windows"
+    catalog.write.parquet(catalog_path)
+    catalog = spark.read.parquet(catalog_path)
+    keep_counts = batch_upserts(counts_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = enrich_closed_windows(batch, dim_juego, fact, dim_genero, window_minutes, k)
-        rows = rows.withColumn("window_date", F.to_date("window_start")).withColumn("batch_id", F.lit(batch_id))
-        write_partitions(rows, path, ["window_date", "batch_id"])
+        keep_counts(batch, batch_id)
+        changed = (spark.read.parquet(counts_path).where(F.col("batch_id") == batch_id).select("window_start").distinct())
+        current = current_rows(spark, counts_path, COUNT_KEYS, ["events"], COUNT_SCHEMA)
+        rows = enrich_windows(current.join(changed, "window_start", "left_semi"), catalog, window_minutes, k)
+        write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
-    run_available(counts.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
     if not paths.has_data_files(spark, path):
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, appid bigint")
-    return spark.read.parquet(path).select(*OUTPUT_COLUMNS)
+        return enrich_windows(spark.createDataFrame([], COUNT_SCHEMA), catalog, window_minutes, k)
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, ["window_start", "batch_id"]).select(*OUTPUT_COLUMNS)

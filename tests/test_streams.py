@@ -118,7 +118,7 @@ def test_lateness_bound_emits_only_closed_windows(spark, tmp_path):
 
 
 def test_continuous_enrichment_matches_exact_window_counts(spark, tmp_path):
-    """Closed windows' merged counts equal exact per-window counts (k above the game count),
+    """Windows' merged counts equal exact per-window counts (k above the game count),
     and games are enriched from the catalog or left without attributes."""
     from datetime import datetime
     from decimal import Decimal
@@ -142,7 +142,7 @@ def test_continuous_enrichment_matches_exact_window_counts(spark, tmp_path):
         str(feeds_dir / "fact_juego_metricas"))
     spark.createDataFrame([(1, "Indie")], "genero_key int, nombre_genero string").write.parquet(
         str(feeds_dir / "dim_genero"))
-    got = SE.run_continuous_enrichment(spark, str(feeds_dir), session.new_work_dir(spark, "cont"), 5, 100, 10).collect()
+    got = SE.run_continuous_enrichment(spark, str(feeds_dir), session.new_work_dir(spark, "cont"), 5, 100).collect()
     assert got
     events = spark.read.parquet(str(feeds_dir / "eventos_juegos"))
     forum = spark.read.parquet(str(feeds_dir / "eventos_foro"))
@@ -154,10 +154,24 @@ def test_continuous_enrichment_matches_exact_window_counts(spark, tmp_path):
     for r in got:
         assert exact[(r.window_start, r.appid)] == (r.eventos_mysql_ultimos_min, r.eventos_foro_ultimos_min)
         assert (r.nombre_juego, r.genero) == (("Two", "Indie") if r.appid == 2 else (None, None))
-    # The watermark follows the slower feed: the newest forum time minus the lateness.
-    from datetime import timedelta
-    watermark = datetime(2026, 9, 30, 15, 49, 30) - timedelta(minutes=10)
-    assert {r.window_start for r in got} == {k[0] for k in exact if k[0] + timedelta(minutes=5) <= watermark}
+    assert {(r.window_start, r.appid) for r in got} == set(exact)
+
+
+def test_continuous_enrichment_counts_older_deliveries(spark, tmp_path):
+    """The newer half of the feeds arrives first; the older half still counts in its windows."""
+    from atalaya.streaming import enrichment as SE
+    src, feeds_dir, out = data_dir("sf0.001"), tmp_path / "feeds", session.new_work_dir(spark, "late")
+    for name in ("dim_juego", "fact_juego_metricas", "dim_genero"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(feeds_dir / name))
+    events, forum = (spark.read.parquet(f"{src}/{n}.parquet") for n in ("eventos_juegos", "eventos_foro"))
+    for newer in (True, False):
+        for name, rows in (("eventos_juegos", events), ("eventos_foro", forum)):
+            later = F.coalesce(F.col("fecha_evento") >= "2026-09-01", F.lit(True))
+            rows.where(later if newer else ~later).coalesce(1).write.mode("append").parquet(str(feeds_dir / name))
+        got = SE.run_continuous_enrichment(spark, str(feeds_dir), out, 5, None)
+    total = got.agg(F.sum("eventos_mysql_ultimos_min") + F.sum("eventos_foro_ultimos_min")).first()[0]
+    want = duck(src).execute(f"SELECT sum(events) FROM ({ST.WINDOWED_ACTIVITY_STREAM_SQL.replace('<= 100', '<= 1000000')})").fetchone()[0]
+    assert total == want
 
 
 def test_forum_dedupe_and_sensor_load_drop_copies_across_restarts(spark, tmp_path):
