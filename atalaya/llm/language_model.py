@@ -26,7 +26,7 @@ from atalaya.llm.tables import read_corpus, words_of
 # How strongly a pair's probability leans on its second word alone, in occurrences of the first word.
 PRIOR = 500.0
 # Text bytes that one task reads, counts and scores at a time.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
 # End and start of a text; no word holds a space.
 END, START = b" ", b"  "
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
