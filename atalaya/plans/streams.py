@@ -1,13 +1,12 @@
 """Streaming jobs of (spark, folder): each runs its query over everything available in the
-feed tables, with its checkpoint and outputs in a fresh folder under the shared folder,
-and returns the final result."""
+feed tables and returns the result so far.  With a warehouse, the next run goes on from there."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya import session
-from atalaya.plans.common import start
+from atalaya.plans.common import start, warehouse_root
 from atalaya.streaming import activity as SA
 from atalaya.streaming import dedupe as SD
 from atalaya.streaming import enrichment as SE
@@ -15,44 +14,51 @@ from atalaya.streaming import heavy_hitters as SH
 from atalaya.streaming import servers as SS
 
 
+def _progress(spark: SparkSession, name: str) -> str:
+    """Where a stream keeps its checkpoint and results: in the warehouse, so that the next run goes on
+    from there, or in a fresh folder without one."""
+    root = warehouse_root(spark)
+    return f"{root}/_streams/{name}" if root else session.new_work_dir(spark, name)
+
+
 def windowed_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
-    out = session.new_work_dir(spark, "windowed-activity")
+    out = _progress(spark, "windowed-activity")
     counts = SA.run_window_counts(spark, folder, out, p.stream_window_minutes)
     return SA.rank_windows(counts, p.top_k)
 
 
 def sliding_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
-    out = session.new_work_dir(spark, "sliding-activity")
+    out = _progress(spark, "sliding-activity")
     return SA.run_window_counts(spark, folder, out, p.sliding_length_minutes, p.sliding_slide_minutes)
 
 
 def sensor_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
-    return SS.run_sensor_health(spark, folder, session.new_work_dir(spark, "sensor-health"))
+    return SS.run_sensor_health(spark, folder, _progress(spark, "sensor-health"))
 
 
 def log_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
-    return SS.run_log_status(spark, folder, session.new_work_dir(spark, "log-status"))
+    return SS.run_log_status(spark, folder, _progress(spark, "log-status"))
 
 
 def stream_forum_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
-    return SD.run_forum_dedupe(spark, folder, session.new_work_dir(spark, "forum-dedupe"))
+    return SD.run_forum_dedupe(spark, folder, _progress(spark, "forum-dedupe"))
 
 
 def continuous_activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Every five-minute window's busiest games per feed, merged and enriched, late events included."""
     p = start(spark)
-    return SE.run_continuous_enrichment(spark, folder, session.new_work_dir(spark, "continuous-enrichment"),
+    return SE.run_continuous_enrichment(spark, folder, _progress(spark, "continuous-enrichment"),
                                         p.stream_window_minutes, p.top_k)
 
 
 def approx_top_games_stream(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
-    return SH.run_heavy_hitters(spark, folder, session.new_work_dir(spark, "heavy-games"),
+    return SH.run_heavy_hitters(spark, folder, _progress(spark, "heavy-games"),
                                 p.heavy_support, p.heavy_error)
 
 

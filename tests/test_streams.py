@@ -201,3 +201,18 @@ def test_forum_dedupe_and_sensor_load_drop_copies_across_restarts(spark, tmp_pat
     want = duck(src).execute(ST.SENSOR_HEALTH_STREAM_SQL.split(" SELECT make_timestamp")[0]
                              + " SELECT count(*) FROM sens").fetchone()[0]
     assert loaded.count() == want
+
+
+def test_stream_jobs_go_on_in_a_warehouse(spark, tmp_path):
+    """A second run over a grown feed counts the new lines once and the old ones no second time."""
+    src, feeds_dir = data_dir("sf0.001"), tmp_path / "feeds"
+    lines = spark.read.parquet(f"{src}/logs_servidor.parquet").distinct()
+    early = F.pmod(F.xxhash64("archivo", "byte_offset"), F.lit(2)) == 0
+    spark.conf.set("atalaya.warehouse", session.new_work_dir(spark, "stream-warehouse"))
+    try:
+        for part in (early, ~early):
+            lines.where(part).coalesce(1).write.mode("append").parquet(str(feeds_dir / "logs_servidor"))
+            got = ST.log_status_stream(spark, str(feeds_dir))
+        assert_same(got, duck(src), ST.LOG_STATUS_STREAM_SQL)
+    finally:
+        spark.conf.unset("atalaya.warehouse")
