@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.functions import times
@@ -185,3 +185,42 @@ def genre_activity_with_kpis(counts: DataFrame, star: DataFrame, summary: DataFr
     return rolled.join(kpis, "genero", "left").select(
         "genero", "eventos_mysql", "eventos_foro", "games_active", "fecha_calculo", "total_juegos",
         "precio_promedio")
+
+
+def activity_snapshot_history(snapshots: DataFrame) -> DataFrame:
+    """Each game's counts per snapshot and their change since the snapshot before.
+
+    A game that drops out of the snapshots gets one closing row with zero counts; copies count once.
+    Each stored row stands for its own snapshot and for the next one, so one aggregate sets
+    the two side by side.  Only the first instant of each day is ordered across days.
+    """
+    instants = snapshots.select("snapshot_ts").distinct().withColumn("day", times.utc_date("snapshot_ts"))
+    by_day = Window.orderBy("day")
+    days = (instants.groupBy("day").agg(F.min("snapshot_ts").alias("day_start"))
+            .select("day", F.lead("day_start").over(by_day).alias("next_day_start"),
+                    F.when(F.lag("day").over(by_day).isNull(), F.col("day_start")).alias("first_ts")))
+    following = F.lead("snapshot_ts").over(Window.partitionBy("day").orderBy("snapshot_ts"))
+    order = instants.join(days, "day").select(
+        "snapshot_ts", F.coalesce(following, "next_day_start").alias("next_ts"),
+        F.coalesce(F.col("snapshot_ts") == F.col("first_ts"), F.lit(False)).alias("first"))
+
+    counts = (F.col("eventos_mysql_ultimos_min").alias("mysql"), F.col("eventos_foro_ultimos_min").alias("foro"),
+              F.col("nombre_juego").alias("name"))
+    own = F.struct(F.col("snapshot_ts").alias("ts"), F.lit(True).alias("own"), "first", *counts)
+    later = F.struct(F.col("next_ts").alias("ts"), F.lit(False).alias("own"), F.lit(False).alias("first"), *counts)
+    both = snapshots.join(order, "snapshot_ts").select("appid", F.inline(F.array(own, later))).where("ts is not null")
+
+    def current(column: str) -> Column:
+        return F.max(F.when(F.col("own"), F.col(column)))
+
+    total = F.col("eventos_mysql") + F.col("eventos_foro")
+    return (both.groupBy(F.col("ts").alias("snapshot_ts"), "appid")
+            .agg(F.max("own").alias("present"), F.max("first").alias("first"), current("name").alias("name"),
+                 F.max(F.when(~F.col("own"), F.col("name"))).alias("earlier_name"),
+                 F.coalesce(current("mysql"), F.lit(0)).cast("bigint").alias("eventos_mysql"),
+                 F.coalesce(current("foro"), F.lit(0)).cast("bigint").alias("eventos_foro"),
+                 F.coalesce(F.max(F.when(~F.col("own"), F.col("mysql") + F.col("foro"))), F.lit(0)).alias("earlier"))
+            .select("snapshot_ts", "appid",
+                    F.when(F.col("present"), F.col("name")).otherwise(F.col("earlier_name")).alias("nombre_juego"),
+                    "eventos_mysql", "eventos_foro", total.alias("total"),
+                    F.when(~F.col("first"), total - F.col("earlier")).alias("change")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from atalaya.functions.times import to_utc_datetime
 from atalaya.operators import approx as X
 from atalaya.operators import metrics as M
+from atalaya.operators import outages
 from atalaya.plans.common import start, table
 
 
@@ -47,6 +48,11 @@ def latest_server_state(spark: SparkSession, folder: str) -> DataFrame:
     return M.latest_server_state(table(spark, folder, "sensores_servidores"))
 
 
+def server_outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    start(spark)
+    return outages.server_outage_episodes(table(spark, folder, "sensores_servidores"))
+
+
 def events_by_country(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
     return M.events_by_country(table(spark, folder, "eventos_juegos"))
@@ -134,6 +140,15 @@ def _dashboard_sqls() -> dict[str, str]:
         "latest": (f"WITH {sens} SELECT servidor_id, appid, estado_servidor, jugadores_activos, uso_cpu_pct, "
                    f"latencia_ms, event_ts FROM sens QUALIFY row_number() OVER (PARTITION BY servidor_id "
                    f"ORDER BY event_ts DESC, host DESC NULLS LAST, ip_origen DESC NULLS LAST) = 1"),
+        "outages": (f"WITH {sens}, m AS (SELECT servidor_id, event_ts, bool_and(coalesce({online}, false)) AS ok, "
+                    f"count(*) AS n FROM sens GROUP BY ALL), "
+                    f"b AS (SELECT *, count(*) FILTER (WHERE ok) OVER w AS block, lead(event_ts) OVER w AS next_ts FROM m "
+                    f"WINDOW w AS (PARTITION BY servidor_id ORDER BY event_ts)) "
+                    f"SELECT servidor_id, min(event_ts) AS start_ts, max(event_ts) AS last_ts, "
+                    f"CASE WHEN bool_and(next_ts IS NOT NULL) THEN max(next_ts) END AS recovered_ts, "
+                    f"CAST(sum(n) AS BIGINT) AS readings, CASE WHEN bool_and(next_ts IS NOT NULL) "
+                    f"THEN (epoch_us(max(next_ts)) - epoch_us(min(event_ts))) / 60000000 END AS minutes "
+                    f"FROM b WHERE NOT ok GROUP BY servidor_id, block"),
         "country": ("SELECT pais, evento, count(*) AS events, CAST(coalesce(sum(cantidad), 0) AS BIGINT) AS units "
                     "FROM eventos_juegos GROUP BY ALL"),
         "forum": (f"WITH {docs} SELECT appid, tipo_interaccion, count(*) AS interactions, "
@@ -196,3 +211,4 @@ GAME_SERVER_LOAD_SQL = _SQL["load"]
 LATE_ARRIVAL_REPORT_SQL = _SQL["late"]
 LOG_CLOCK_SKEW_CHECK_SQL = _SQL["skew"]
 GAME_DAILY_OVERVIEW_SQL = _SQL["overview"]
+SERVER_OUTAGE_EPISODES_SQL = _SQL["outages"]

@@ -185,6 +185,11 @@ def genre_activity_with_kpis(spark: SparkSession, folder: str) -> DataFrame:
                                       table(spark, folder, "kpi_resumen_juegos"), p.activity_as_of)
 
 
+def activity_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    start(spark)
+    return A.activity_snapshot_history(table(spark, folder, "instantaneas_actividad"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _enrichment_sqls(as_of: datetime, window_minutes: int, k: int):
@@ -283,3 +288,18 @@ ACTIVITY_SNAPSHOT_APPEND_SQL = _snapshot_sql(_P.snapshot_instants, _P.window_min
 ACTIVITY_BACKFILL_WINDOWS_SQL = _backfill_sql(_BACKFILL_LO, _BACKFILL_HI, _P.backfill_window_minutes)
 DAILY_GAME_ACTIVITY_SQL = _daily_activity_sql()
 GENRE_ACTIVITY_WITH_KPIS_SQL = _genre_activity_sql(_P.activity_as_of, _P.window_minutes)
+
+ACTIVITY_SNAPSHOT_HISTORY_SQL = """
+WITH r AS (
+    SELECT DISTINCT snapshot_ts, appid, nombre_juego, eventos_mysql_ultimos_min AS m, eventos_foro_ultimos_min AS f
+    FROM instantaneas_actividad),
+s AS (SELECT snapshot_ts, lag(snapshot_ts) OVER (ORDER BY snapshot_ts) AS earlier
+      FROM (SELECT DISTINCT snapshot_ts FROM r)),
+k AS (SELECT snapshot_ts, appid FROM r UNION SELECT s.snapshot_ts, r.appid FROM s JOIN r ON r.snapshot_ts = s.earlier)
+SELECT k.snapshot_ts, k.appid, CASE WHEN c.appid IS NULL THEN p.nombre_juego ELSE c.nombre_juego END AS nombre_juego,
+       coalesce(c.m, 0) AS eventos_mysql, coalesce(c.f, 0) AS eventos_foro, coalesce(c.m + c.f, 0) AS total,
+       CASE WHEN s.earlier IS NOT NULL THEN coalesce(c.m + c.f, 0) - coalesce(p.m + p.f, 0) END AS change
+FROM k JOIN s ON s.snapshot_ts = k.snapshot_ts
+LEFT JOIN r c ON c.snapshot_ts = k.snapshot_ts AND c.appid = k.appid
+LEFT JOIN r p ON p.snapshot_ts = s.earlier AND p.appid = k.appid
+"""

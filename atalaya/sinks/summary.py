@@ -1,8 +1,7 @@
 """The dated KPI summary table: created if absent, validated before writes, upserted by key.
 
 Parquet has no MERGE, so every change writes the whole table, a few dozen rows a day, as a new
-version.  Spark marks a version as complete with its last step, and readers take the newest complete
-one: they see the old table or the new one, never a part, also when a write breaks off.
+version (see ``versions``).
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atalaya import paths
 from atalaya.operators import warehouse
+from atalaya.sinks.versions import complete_versions, version_path, write_version
 
 SUMMARY_SCHEMA = ("dimension string, categoria string, total_juegos int, precio_promedio decimal(10,2), "
                   "pct_pos_promedio decimal(5,2), avg_playtime_promedio int, fecha_calculo date")
@@ -26,22 +25,16 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        """Numbers of the complete versions, oldest first."""
-        names = paths.folders(self.spark, self.path)
-        return sorted(int(n[1:]) for n in names if n[:1] == "v" and paths.exists(self.spark, f"{self.path}/{n}/_SUCCESS"))
-
     def _write(self, rows: DataFrame) -> None:
-        number = max((int(n[1:]) for n in paths.folders(self.spark, self.path) if n[:1] == "v"), default=0) + 1
-        rows.select(*warehouse.SUMMARY_COLUMNS).coalesce(1).write.parquet(f"{self.path}/v{number:09d}")
+        write_version(rows.select(*warehouse.SUMMARY_COLUMNS).coalesce(1), self.path)
 
     def ensure(self) -> None:
         """Create the table (empty, with its schema) if it does not exist."""
-        if not self._versions():
+        if not complete_versions(self.spark, self.path):
             self._write(self.spark.createDataFrame([], SUMMARY_SCHEMA))
 
     def read(self) -> DataFrame:
-        newest = f"{self.path}/v{self._versions()[-1]:09d}"
+        newest = version_path(self.path, complete_versions(self.spark, self.path)[-1])
         return self.spark.read.schema(SUMMARY_SCHEMA).parquet(newest).select(*warehouse.SUMMARY_COLUMNS)
 
     def load(self, rows: DataFrame) -> None:

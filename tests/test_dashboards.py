@@ -22,6 +22,7 @@ CASES = [
     (D.late_arrival_report, D.LATE_ARRIVAL_REPORT_SQL),
     (D.log_clock_skew_check, D.LOG_CLOCK_SKEW_CHECK_SQL),
     (D.game_daily_overview, D.GAME_DAILY_OVERVIEW_SQL),
+    (D.server_outage_episodes, D.SERVER_OUTAGE_EPISODES_SQL),
 ]
 
 
