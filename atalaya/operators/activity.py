@@ -71,20 +71,20 @@ def activity_counts(window_events: DataFrame) -> DataFrame:
             .groupBy("source", "appid").agg(F.count(F.lit(1)).alias("events")))
 
 
-def top_k_per_source(counts: DataFrame, k: int | None = 100) -> DataFrame:
-    """The k busiest games of each source, by events descending then appid ascending.
+def top_k_per_source(counts: DataFrame, k: int | None = 100, *within: str) -> DataFrame:
+    """The k busiest games of each source (and each value of ``within``), by events descending then appid ascending.
 
     The rank filter is planned as a per-partition group limit before the exchange, so
     each source's ranking never sorts more than k rows per input partition.
     """
-    w = Window.partitionBy("source").orderBy(F.desc("events"), F.asc("appid"))
+    w = Window.partitionBy(*within, "source").orderBy(F.desc("events"), F.asc("appid"))
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
 
 
-def merge_source_counts(top: DataFrame) -> DataFrame:
+def merge_source_counts(top: DataFrame, *within: str) -> DataFrame:
     """One row per game kept by either source; a source where it was not kept shows 0."""
-    return top.groupBy("appid").agg(
+    return top.groupBy(*within, "appid").agg(
         F.sum(F.when(F.col("source") == GAME_SOURCE, F.col("events")).otherwise(0)).cast("bigint")
         .alias("eventos_mysql_ultimos_min"),
         F.sum(F.when(F.col("source") == FORUM_SOURCE, F.col("events")).otherwise(0)).cast("bigint")

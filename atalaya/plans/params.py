@@ -36,6 +36,9 @@ class RunParams:
     late_seconds: int = 300                  # lateness threshold of the arrival report
     gap_minutes: int = 30                    # feed silence threshold
     upsert_date: date = date(2026, 9, 30)    # date the standalone upsert rewrites
+    replay_start: datetime = to_utc_datetime("2026-08-01T00:00:00Z")
+    replay_end: datetime = to_utc_datetime(DEFAULT_AS_OF)
+    replay_every_minutes: int = 5            # time between the replayed runs
     heavy_support: float = 0.01
     heavy_error: float = 0.001
 

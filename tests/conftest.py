@@ -15,7 +15,7 @@ from atalaya.session import build_session
 
 TABLES = ("fact_juego_metricas", "dim_juego", "dim_genero", "dim_fecha", "eventos_juegos", "eventos_foro",
           "logs_servidor", "sensores_servidores", "kpi_resumen_juegos", "conteos_indices",
-          "catalogo_plano", "instantaneas_actividad")
+          "catalogo_plano", "instantaneas_actividad", "lecturas_ingesta")
 
 
 def data_dir(name: str) -> str:
