@@ -10,6 +10,7 @@ loaded by a checkpointed Structured Streaming query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -188,13 +189,18 @@ class IngestRun:
 
 def run_ingest(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime) -> IngestRun:
     """Run all four feeds; a failing feed is recorded and does not stop the others."""
-    failures = {}
-    steps = {
+    return run_feeds(spark, wh, as_of, {
         "eventos_juegos": lambda: ingest_game_events_batch(spark, table(spark, folder, "eventos_juegos"), wh, as_of),
         "eventos_foro": lambda: ingest_forum_batch(spark, table(spark, folder, "eventos_foro"), wh, as_of),
         "logs_servidor": lambda: ingest_log_batch(spark, table(spark, folder, "logs_servidor"), wh, as_of),
         "sensores_servidores": lambda: ingest_sensor_stream(spark, folder, wh),
-    }
+    })
+
+
+def run_feeds(spark: SparkSession, wh: Warehouse, as_of: datetime, steps: dict[str, Callable[[], object]]) -> IngestRun:
+    """Run one ingest step per feed, each on its own, and save the errors of those that fail."""
+    failures = {}
+
     def guarded(family: str) -> None:
         try:
             steps[family]()
@@ -253,7 +259,7 @@ def ingest_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, wh, "sensores_servidores")
 
 
-def _envelope(spark: SparkSession, wh: Warehouse) -> DataFrame:
+def ingested_envelope(spark: SparkSession, wh: Warehouse) -> DataFrame:
     parts = []
     for family in FD.FAMILIES:
         df = read_ingested(spark, wh, family)
@@ -276,7 +282,7 @@ def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     run = run_ingest(spark, folder, _fresh(spark), p.as_of)
     run.raise_if_failed()
-    return _envelope(spark, run.warehouse)
+    return ingested_envelope(spark, run.warehouse)
 
 
 def route_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +290,7 @@ def route_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     run = run_ingest(spark, folder, _fresh(spark), p.as_of)
     run.raise_if_failed()
-    return (_envelope(spark, run.warehouse).groupBy("family", "event_date")
+    return (ingested_envelope(spark, run.warehouse).groupBy("family", "event_date")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 

@@ -3,8 +3,8 @@
 Spark's file source never re-reads a file it has seen, so bytes appended to a log file
 would be missed.  This source keeps one byte offset per file as its stream offset: each
 micro-batch covers, per file, the bytes from the committed offset up to the last newline
-now present, so a half-written line is emitted only once its newline arrives.  Each
-file's byte range is read by an executor task; the driver only lists files and finds
+now present, so a half-written line is emitted only once its newline arrives.  Executor
+tasks read each file's new bytes in pieces; the driver only lists files and finds
 each file's last newline.  Offsets live in the query checkpoint, so a restart resumes
 where the last committed batch ended.  A file that became shorter than its offset was
 truncated or replaced and is read again from the start.
@@ -23,6 +23,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 
 LINES_SCHEMA = "archivo string, byte_offset bigint, linea string"
 _TAIL_CHUNK = 1 << 16
+# Bytes of a file that one task reads.
+SPLIT_BYTES = 128 << 20
 
 
 def _last_newline_end(path: str, size: int, floor: int) -> int:
@@ -45,14 +47,22 @@ class FileRange(InputPartition):
         self.path, self.start, self.end = path, start, end
 
 
+def _ranges(path: str, start: int, end: int, split_bytes: int = SPLIT_BYTES) -> list[FileRange]:
+    """The bytes from ``start`` (where a line begins) to ``end`` in pieces for as many tasks."""
+    return [FileRange(path, at, min(at + split_bytes, end)) for at in range(start, end, split_bytes)]
+
+
 def _read_range(part: FileRange):
+    """The lines that begin in a piece; the last one may end in the next."""
     with open(part.path, "rb") as fh:
-        fh.seek(part.start)
-        data = fh.read(part.end - part.start)
-    offset = part.start
-    for raw in data.split(b"\n")[:-1]:
-        yield (part.path, offset, raw.decode("utf-8", errors="replace"))
-        offset += len(raw) + 1
+        if part.start:
+            fh.seek(part.start - 1)
+            fh.readline()          # the rest of a line that began earlier, or just its newline
+        offset = fh.tell()
+        while offset < part.end:
+            raw = fh.readline()
+            yield (part.path, offset, raw[:-1].decode("utf-8", errors="replace"))
+            offset += len(raw)
 
 
 def _files(pattern: str) -> list[str]:
@@ -70,7 +80,7 @@ class _Batch(DataSourceReader):
         for path in _files(self.pattern):
             end = _last_newline_end(path, os.path.getsize(path), 0)
             if end > 0:
-                out.append(FileRange(path, 0, end))
+                out.extend(_ranges(path, 0, end))
         return out
 
     def read(self, partition):
@@ -94,7 +104,7 @@ class _Stream(DataSourceStreamReader):
             if stop < begin:          # truncated or replaced: read it again from the start
                 begin = 0
             if stop > begin:
-                parts.append(FileRange(path, begin, stop))
+                parts.extend(_ranges(path, begin, stop))
         return parts
 
     def read(self, partition):

@@ -39,3 +39,14 @@ def test_batch_read_matches_byte_offsets(spark, tmp_path):
     log.write_bytes(text.encode())
     rows = sorted((r.byte_offset, r.linea) for r in file_tail.read_lines(spark, str(tmp_path)).collect())
     assert rows == [(0, "x,é"), (5, "yy")]
+
+
+def test_pieces_of_a_file_hold_every_line_once(tmp_path):
+    log = tmp_path / "c.csv"
+    log.write_bytes("a\n\nlonger line\né\r\nz\n".encode())
+    whole = list(file_tail._read_range(file_tail.FileRange(str(log), 0, log.stat().st_size)))
+    assert [line for _, _, line in whole] == ["a", "", "longer line", "é\r", "z"]
+    for size in range(1, 22):
+        for start in (0, 3):
+            pieces = file_tail._ranges(str(log), start, log.stat().st_size, size)
+            assert [row for piece in pieces for row in file_tail._read_range(piece)] == whole[2 if start else 0:]
