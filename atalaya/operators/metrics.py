@@ -84,14 +84,17 @@ def server_status_timeline(sensors: DataFrame) -> DataFrame:
 def latest_server_state(sensors: DataFrame) -> DataFrame:
     """Each server's most recent reading; ties on time go to the greatest (host, ip_origen).
 
-    A ``max`` over a struct led by the event time is a partial aggregate, so the server
-    that sends most readings is reduced on every map task before the shuffle.
+    The newest time per server is found first, so only the readings at that time are compared as
+    whole rows.  Copies of a reading don't change the result and are not removed.
     """
-    latest = F.max(F.struct("event_ts", "host", "ip_origen", "appid", "estado_servidor",
-                            "jugadores_activos", "uso_cpu_pct", "latencia_ms"))
-    return (feeds.sensor_event_rows(sensors).groupBy("servidor_id").agg(latest.alias("r"))
+    timed = (sensors.withColumn("event_ts", times.parse_iso_instant("marca_tiempo"))
+             .where(F.col("event_ts").isNotNull()))
+    newest = timed.groupBy("servidor_id").agg(F.max("event_ts").alias("event_ts"))
+    greatest = F.max(F.struct("host", "ip_origen", "appid", "estado_servidor", "jugadores_activos", "uso_cpu_pct",
+                              "latencia_ms"))
+    return (timed.join(newest, ["servidor_id", "event_ts"]).groupBy("servidor_id", "event_ts").agg(greatest.alias("r"))
             .select("servidor_id", "r.appid", "r.estado_servidor", "r.jugadores_activos", "r.uso_cpu_pct",
-                    "r.latencia_ms", "r.event_ts"))
+                    "r.latencia_ms", "event_ts"))
 
 
 def events_by_country(events: DataFrame) -> DataFrame:

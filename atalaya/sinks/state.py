@@ -32,24 +32,30 @@ class CountHistory:
         self.spark, self.path = spark, path
 
     def read(self) -> DataFrame:
-        """One count per (dataset, run instant); a run's own entry wins over seeded rows."""
+        """One count per (dataset, run instant); a run's newest entry wins over older ones and seeded rows."""
         if not paths.has_data_files(self.spark, self.path):
             return self.spark.createDataFrame([], COUNT_STATE_SCHEMA)
-        entries = self.spark.read.parquet(self.path)
-        return (entries.groupBy("dataset", "as_of")
-                .agg(F.max_by("row_count", F.col("run").cast("string")).alias("row_count")))
+        entries = self.spark.read.parquet(self.path).withColumn("run", F.col("run").cast("string"))
+        newest = entries.groupBy("run").agg(F.max("attempt").alias("attempt"))
+        return (entries.join(newest, ["run", "attempt"]).groupBy("dataset", "as_of")
+                .agg(F.max_by("row_count", "run").alias("row_count")))
+
+    def _save(self, rows: DataFrame, run: str) -> None:
+        """Add an entry for ``run`` that stands for its earlier ones; it appears in one step."""
+        attempts = [int(name.split("=")[1]) for name in paths.folders(self.spark, f"{self.path}/run={run}")]
+        entry = rows.withColumn("run", F.lit(run)).withColumn("attempt", F.lit(max(attempts, default=0) + 1))
+        write_partitions(entry, self.path, ["run", "attempt"])
 
     def seed(self, rows: DataFrame) -> None:
         """Load existing history rows (for example a table kept by an earlier system) as one
         partition that sorts before every run key."""
-        write_partitions(rows.select("dataset", "as_of", "row_count").withColumn("run", F.lit(SEED_RUN)),
-                         self.path, ["run"])
+        self._save(rows.select("dataset", "as_of", "row_count"), SEED_RUN)
 
     def save_run(self, counts: DataFrame, as_of: datetime) -> None:
         """Replace the entry of run ``as_of`` with ``counts`` (dataset, row_count)."""
         rows = counts.select("dataset", times.instant_literal(as_of).alias("as_of"),
                              F.col("row_count").cast("bigint").alias("row_count"))
-        write_partitions(rows.withColumn("run", run_key("as_of")), self.path, ["run"])
+        self._save(rows, f"{times.to_utc_datetime(as_of):%Y%m%dT%H%M%S%f}")
 
 
 @dataclass(frozen=True)
