@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from atalaya.llm.tables import read_corpus, text_slices
 
 # Elements whose text is never shown as reading matter.
-HIDDEN = frozenset("head script style noscript template form button select option textarea svg iframe object canvas "
+HIDDEN = frozenset("head title script style noscript template form button select option textarea svg iframe object canvas "
                    "dialog audio video map datalist".split())
+# What can stand in a head; anything else ends it, since its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
@@ -71,6 +73,7 @@ class _Blocks(HTMLParser):
         self._linked = 0
 
     def handle_starttag(self, tag, attrs):
+        self._end_head(tag)
         if tag not in INLINE:
             self._end_block()
             if tag != "br" and any(e.tag == "p" for e in self._open[-3:]):
@@ -89,6 +92,7 @@ class _Blocks(HTMLParser):
         self._open.append(element)
 
     def handle_startendtag(self, tag, attrs):
+        self._end_head(tag)
         if tag not in INLINE:
             self._end_block()
 
@@ -97,6 +101,10 @@ class _Blocks(HTMLParser):
             self._end_block()
         self._close(tag)
 
+    def _end_head(self, tag: str) -> None:
+        if tag == "body" or (self._open[-1].tag == "head" and tag not in IN_HEAD):
+            self._close("head")
+
     def _close(self, tag: str) -> None:
         for k in range(len(self._open) - 1, 0, -1):
             if self._open[k].tag == tag:
@@ -104,6 +112,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self._open[-1].tag == "head" and not data.isspace():
+            self._close("head")
         element = self._open[-1]
         if element.hidden:
             return

@@ -260,6 +260,13 @@ def test_main_text_of_pages(spark):
     assert got == {1: "The title First paragraph with a link & more words. Short.", 2: "", 3: "", 4: "Only some text here.", None: ""}
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><img src=x>"])
+def test_head_without_end_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}<article><p>The text of the page.</p></article>"
+    assert html_extraction.main_text(page) == "The text of the page."
+    assert html_extraction.main_text("<head><title>T</title>\nOnly some text here.") == "Only some text here."
+
+
 def test_labelling_is_the_best_of_all():
     rng = random.Random(4)
     for _ in range(60):
