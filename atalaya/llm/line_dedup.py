@@ -90,20 +90,25 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
-    """(place, kept): confirmed pairs of a line and the earliest line within one edit that shares a key."""
+    """(place, kept): pairs of a line and the earliest line within one edit.
+
+    Lines with the same words in another order share a key of the neighbourhood.  Those few that share
+    one are therefore grouped by the words that are left, in their order: all lines of such a group
+    agree, and the earliest can stand for them.
+    """
     keys = _neighbourhood(lines)
     shared = keys.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b").select("key")
-    keys = store(keys.join(shared, "key", "left_semi"), "shared-line-keys")
-    first = keys.groupBy("key", "gap").agg(F.min("place").alias("kept")).withColumnRenamed("gap", "kept_gap")
-    replaced = keys.where("gap > 0").join(first.withColumn("gap", F.col("kept_gap")), ["key", "gap"])
-    longer = keys.where("gap > 0").join(first.where("kept_gap = 0"), "key")
-    shorter = keys.where("gap = 0").join(first.where("kept_gap > 0"), "key")
-    columns = ["place", "gap", "kept", "kept_gap"]
-    pairs = replaced.select(columns).unionByName(longer.select(columns)).unionByName(shorter.select(columns)).where("kept < place").distinct()
-    words = _with_words(lines).select("place", "words")
-    both = pairs.join(words, "place").join(words.select(F.col("place").alias("kept"), F.col("words").alias("kept_words")), "kept")
-    long_enough = F.greatest(F.size("words"), F.size("kept_words")) >= LEAST_WORDS
-    return both.where(long_enough & (_without("words", "gap") == _without("kept_words", "kept_gap"))).select("place", "kept")
+    keys = keys.join(shared, "key", "left_semi").select("place", "gap").join(_with_words(lines).select("place", "words", "n"), "place")
+    left = _without("words", "gap")
+    keys = store(keys.select("place", "gap", "n", F.xxhash64(left).alias("id"), F.hash(left).alias("check")), "shared-line-keys")
+    same = ["id", "check"]
+    first = keys.groupBy(*same, "gap").agg(F.min("place").alias("kept"))
+    whole, part = first.where("gap = 0").drop("gap"), first.where("gap > 0").groupBy(*same).agg(F.min("kept").alias("kept"))
+    replaced = keys.where(f"gap > 0 and n >= {LEAST_WORDS}").join(first, [*same, "gap"])
+    longer = keys.where(f"gap > 0 and n >= {LEAST_WORDS}").join(whole, same)
+    shorter = keys.where(f"gap = 0 and n >= {LEAST_WORDS - 1}").join(part, same)
+    pairs = [p.where("kept < place").select("place", "kept") for p in (replaced, longer, shorter)]
+    return pairs[0].unionByName(pairs[1]).unionByName(pairs[2])
 
 
 def _without(words: str, gap: str) -> Column:

@@ -79,6 +79,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert got == repeats_by_brute_force(texts)
 
 
+def test_reordered_lines_hide_no_repeat(spark):
+    texts = ["b a c d e x", "a b c d e y", "a b c d e z", "b a c d e", "a b c d e"]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert got == repeats_by_brute_force(texts) == {(2, 0): (1, 0, 1), (3, 0): (0, 0, 1), (4, 0): (1, 0, 1)}
+
+
 def test_removing_lines_keeps_rows_and_columns(spark):
     docs = frame(spark, ["one\n\ntwo", "two\nthree", None, "", "one", "one"], [1, 2, 3, 4, None, 2])
     got = line_dedup.without_repeated_lines(docs)
