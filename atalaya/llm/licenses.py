@@ -3,12 +3,17 @@
 A logistic regression over single words and word pairs names the licence family of a paragraph.
 The prediction is confirmed by comparing the paragraph with the family's notices; a paragraph that
 reads like a licence but confirms no family is reported as unknown.
+
+Blank lines end a paragraph.  Some texts put each paragraph on a line of its own without blank lines,
+so a line that is a whole notice counts by itself; all other lines of a paragraph are joined first.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -150,30 +155,116 @@ class LicenseClassifier:
         return _softmax(np.add.reduceat(score, starts).astype(np.float64) + self._bias)
 
     def scan(self, texts: list[str | None]) -> list[list[dict]]:
-        """The licence paragraphs of each text: number, family, probability, and similarity to the nearest notice."""
+        """The licence paragraphs of each text: number of the first line, family, probability, and similarity to the
+        nearest notice."""
+        lines = [(text or "").split("\n") for text in texts]
+        at = [(i, k) for i, part in enumerate(lines) for k in range(len(part))]
+        alone = dict(zip(at, self._judge([lines[i][k] for i, k in at])))
+        spans = [(i, *span) for i, part in enumerate(lines) for span in self._spans(part, [alone[i, k] for k in range(len(part))])]
+        joined = self._judge_spans(lines, spans)
+        # Lines above a notice don't belong to it.  A notice can also be lost among the other lines of a long paragraph.
+        spans = [(i, *part) for (i, a, b), whole in zip(spans, joined) for part in (
+            [(a, b)] if b - a == 1 else self._around_notices(lines[i], a, b, bool(whole and whole["family"] != "unknown")))]
+        joined = self._judge_spans(lines, spans)
         found: list[list[dict]] = [[] for _ in texts]
-        at, lines, codes = [], [], []
-        for i, text in enumerate(texts):
-            for k, line in enumerate((text or "").split("\n")):
-                coded = self._encode(plain_words(line))
-                if coded.any():
-                    at.append((i, k))
-                    lines.append(line)
-                    codes.append(coded)
-        if not codes:
+        for (i, a, b), whole in zip(spans, joined):
+            single = [(k, alone[i, k]) for k in range(a, b) if alone[i, k]]
+            # Lines that are licence terms of no known family keep their own places.
+            if whole and (whole["family"] != "unknown" or not single):
+                single = [(a, whole)]
+            found[i] += [{"paragraph": k, **notice} for k, notice in single]
+        return found
+
+    def _judge_spans(self, lines: list[list[str]], spans: list[tuple[int, int, int]]) -> list[dict | None]:
+        """The judgement of each run of several lines, joined; None for single lines."""
+        judged = iter(self._judge(["\n".join(lines[i][a:b]) for i, a, b in spans if b - a > 1]))
+        return [next(judged) if b - a > 1 else None for _, a, b in spans]
+
+    def _around_notices(self, lines: list[str], a: int, b: int, to_end: bool = False) -> list[tuple[int, int]]:
+        """The run of lines from a to b, cut before and after each notice that it holds; a notice ``to_end`` keeps all lines below."""
+        if to_end:
+            start = self._notice_lines(lines, a, b)[0]
+            return [(a, start), (start, b)] if a < start else [(a, b)]
+        parts, rest = [], [(a, b)]
+        while rest:
+            a, b = rest.pop()
+            start, end = self._notice_lines(lines, a, b)
+            parts.append((start, end))
+            rest += [x for x in ((a, start), (end, b)) if x[0] < x[1]]
+        return sorted(parts)
+
+    def _notice_lines(self, lines: list[str], a: int, b: int) -> tuple[int, int]:
+        """The lines from a to b that hold the notice of which most is there; all of them if there is none."""
+        words = [(w, k) for k in range(a, b) for w in plain_words(lines[k])]
+        pairs = {(v, w) for (v, _), (w, _) in zip(words, words[1:])}
+        held, notice = max(((len(pairs & n), n) for family in self._notices for n in family if len(pairs & n) >= MIN_SIMILARITY * len(n)),
+                           key=lambda x: x[0], default=(0, None))
+        if not held:
+            return a, b
+        # The fewest lines that hold the notice, but for a tenth that other lines may share with it.
+        hits = [(k, end, (v, w)) for (v, k), (w, end) in zip(words, words[1:]) if (v, w) in notice]
+        best, counts, left = (a, b), Counter(), 0
+        for _, end, pair in hits:
+            counts[pair] += 1
+            while len(counts) >= 0.9 * held:
+                start, _, first = hits[left]
+                if end + 1 - start < best[1] - best[0]:
+                    best = (start, end + 1)
+                counts[first] -= 1
+                if not counts[first]:
+                    del counts[first]
+                left += 1
+        return best
+
+    def _spans(self, lines: list[str], alone: list[dict | None]) -> list[tuple[int, int]]:
+        """(first line, line after the last) of each paragraph.
+
+        A line that is a notice by itself is cut out, unless it and its neighbours hold a longer notice together.
+        """
+        spans: list[tuple[int, int]] = []
+        for blank, block in groupby(range(len(lines)), lambda k: not lines[k].strip()):
+            if blank:
+                continue
+            parts: list[tuple[int, int]] = []
+            whole = False
+            for k in block:
+                notice = alone[k] is not None and alone[k]["family"] != "unknown"
+                if parts and not notice and not whole:
+                    parts[-1] = (parts[-1][0], k + 1)
+                else:
+                    parts.append((k, k + 1))
+                whole = notice
+            first = len(spans)
+            for a, b in parts:
+                if len(spans) > first and self._belong(lines[spans[-1][0]:a], lines[a:b]):
+                    a = spans.pop()[0]
+                spans.append((a, b))
+        return spans
+
+    def _belong(self, before: list[str], after: list[str]) -> bool:
+        """Whether two runs of lines hold a notice together, of which each brings a quarter or more."""
+        a, b, both = (_pairs(plain_words("\n".join(x))) for x in (before, after, before + after))
+        return any(len(both & n) >= max(MIN_SIMILARITY * len(n), max(len(a & n), len(b & n)) + len(n) / 4)
+                   for family in self._notices for n in family)
+
+    def _judge(self, paragraphs: list[str]) -> list[dict | None]:
+        """Family, probability and similarity of each paragraph that is a licence notice, None for the others."""
+        found: list[dict | None] = [None] * len(paragraphs)
+        coded = [(j, codes) for j, p in enumerate(paragraphs) if (codes := self._encode(plain_words(p))).any()]
+        if not coded:
             return found
-        chances = self.probabilities(codes)
-        for j in np.flatnonzero(chances[:, :-1].sum(1) >= MIN_PROBABILITY):
-            pairs = _pairs(plain_words(lines[j]))
+        chances = self.probabilities([codes for _, codes in coded])
+        for row in np.flatnonzero(chances[:, :-1].sum(1) >= MIN_PROBABILITY):
+            j = coded[row][0]
+            pairs = _pairs(plain_words(paragraphs[j]))
             alike = [max(len(pairs & notice) / len(notice) for notice in family) for family in self._notices]
-            family = int(chances[j, :-2].argmax())
+            family = int(chances[row, :-2].argmax())
             if alike[family] < MIN_SIMILARITY:
-                if not _LICENSE_WORD.search(lines[j]):
+                if not _LICENSE_WORD.search(paragraphs[j]):
                     continue
                 family = len(FAMILIES) - 2
-            i, k = at[j]
-            found[i].append({"paragraph": k, "family": FAMILIES[family], "probability": float(chances[j, :-1].sum()),
-                             "similarity": float(max(alike) if family == len(FAMILIES) - 2 else alike[family])})
+            found[j] = {"family": FAMILIES[family], "probability": float(chances[row, :-1].sum()),
+                        "similarity": float(max(alike) if family == len(FAMILIES) - 2 else alike[family])}
         return found
 
 
