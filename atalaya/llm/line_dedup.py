@@ -2,8 +2,8 @@
 
 Two lines are near when one word was put in, left out or replaced, and that is at most a fifth of
 the longer line.  Every line writes its deletion neighbourhood: a hashed key for itself and one for
-each way to leave out a word.  Lines that share a key are compared word by word, and the later line
-of a confirmed pair is a repeat.
+each way to leave out a word.  Lines that share a key are grouped by the words that are left, in their
+order, and all but the earliest line of a group are repeats.
 
 Most lines are near no other.  One edit leaves the first or the last words of a line as they were, so
 only lines that share such an end with another line write their neighbourhood; no pair is lost.
