@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,20 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def fit_in_task(sample: DataFrame, order: list[str], learn: Callable[[pa.Table], bytes]) -> bytes | None:
+    """Run ``learn`` in one task over a sample of bounded size, and bring back the bytes it makes; None without rows.
+
+    The rows come sorted by the ``order`` columns, so that a model doesn't depend on how the sample was dealt.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array([learn(pa.Table.from_batches(rows))], pa.binary())], ["model"])
+
+    made = sample.repartition(1).sortWithinPartitions(*order).mapInArrow(run, "model binary").first()
+    return made and made[0]
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8: A-Z in lower case, split at ASCII white space."""
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []

@@ -8,6 +8,7 @@ threshold is set per language, as guessed from the text's own function words.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -18,15 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.llm.tables import read_corpus, text_slices, words_of
+from atalaya.llm.tables import fit_in_task, read_corpus, text_slices, words_of
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 REJECT_AT = 0.7
-# The classifier learns from at most this many labelled documents, picked by a hash of their id.
+# The classifier learns from at most this many labelled documents, picked by a hash of their id, and from
+# none with more characters than this; the two bound the memory of the task that trains it.
 TRAINING_ROWS = 8_000
+TRAINING_CHARS = 40_000
 # A piece of a word must occur in this many training documents to get an embedding.
 LEAST_DOCUMENTS = 4
 EPOCHS = 2
@@ -238,16 +241,21 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> flo
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """(text, toxic) of the documents of at most ``rows`` labels, in the order of a hash of doc_id."""
+    """(place, text, toxic) of at most ``rows`` labelled documents; ``place`` is a hash of doc_id."""
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("_id"), "_id", "toxic").limit(rows)
-    return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select(docs["text"], chosen["toxic"]).limit(rows)
+    chosen = known.withColumn("place", F.xxhash64("_id")).orderBy("place", "_id", "toxic").limit(rows)
+    return (docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"])
+            .where(F.coalesce(F.char_length(docs["text"]), F.lit(0)) <= TRAINING_CHARS)
+            .select(chosen["place"], docs["text"], chosen["toxic"]).orderBy("place", "text", "toxic").limit(rows))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on a bounded sample of the labelled documents."""
-    sample = training_sample(docs, labels).toArrow()
-    return train(sample.column("text").to_pylist(), sample.column("toxic").to_numpy())
+    """Train in one task on a bounded sample of the labelled documents; the model doesn't depend on their order."""
+    def learn(rows: pa.Table) -> bytes:
+        return pickle.dumps(train(rows.column("text").to_pylist(), rows.column("toxic").to_numpy()))
+
+    made = fit_in_task(training_sample(docs, labels), ["place", "text", "toxic"], learn)
+    return pickle.loads(made) if made else train([], np.zeros(0))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel) -> Callable[[str | Column], Column]:
