@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from atalaya.llm.tables import read_corpus, text_slices
 
 # Elements whose text is never shown as reading matter.
-HIDDEN = frozenset("head title script style noscript template form button select option textarea svg iframe object canvas "
+HIDDEN = frozenset("head title script style noscript template button select option textarea svg iframe object canvas "
                    "dialog audio video map datalist".split())
 # What can stand in a head; anything else ends it, since its end tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -42,24 +42,46 @@ BOILER_NAMES = frozenset(
 COMMENT_NAMES = frozenset("comment comments reply replies discussion disqus respond feedback".split())
 MAIN_NAMES = frozenset("article content post entry story main body text page prose".split())
 NEXT_BLOCK, SAME_PARENT = 0.4, 0.6
+# A form with this many characters of text beside its fields, and most of the page's, surrounds an article.
+FORM_PROSE = 100
 _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "boiler_tag", "boiler_name", "comment", "main_tag", "main_name", "link")
+    """An open element.  Whether its name speaks for boilerplate is settled when the whole page is known."""
+
+    __slots__ = ("tag", "above", "hidden", "boiler_tag", "boiler_name", "comment", "main_tag", "main_name", "link", "prose", "marks")
 
     def __init__(self, tag: str, names: set[str], above: _Element | None):
-        self.tag = tag
+        page = tag in ("body", "html")
+        comment = bool(names & COMMENT_NAMES) and not page
+        inside = above is not None and (above.main_tag or above.main_name)
+        self.tag, self.above = tag, above
         self.hidden = tag in HIDDEN or (above is not None and above.hidden)
-        inner = tag in MAIN_TAGS
-        self.main_tag = inner or (above is not None and above.main_tag)
-        self.boiler_tag = (tag in BOILER_TAGS) or (above is not None and above.boiler_tag)
-        comment = bool(names & COMMENT_NAMES)
-        self.boiler_name = (bool(names & BOILER_NAMES) and tag not in ("body", "html")) or (above is not None and above.boiler_name)
         self.comment = comment or (above is not None and above.comment)
+        self.main_tag = tag in MAIN_TAGS or (above is not None and above.main_tag)
         self.main_name = (bool(names & MAIN_NAMES) and not comment) or (above is not None and above.main_name)
         self.link = tag == "a" or (above is not None and above.link)
+        # The header of an article belongs to it.
+        own = {"header"} if inside else set()
+        self.boiler_tag = tag in BOILER_TAGS - own
+        self.boiler_name = (bool(names & (BOILER_NAMES - own)) and not page) or tag == "form"
+        # Characters of unlinked text, and marks of an article, in this element and below it.
+        self.prose, self.marks = 0, int((tag in MAIN_TAGS or bool(names & MAIN_NAMES)) and not self.comment and not page)
+
+
+def _settle(elements: list[_Element]) -> None:
+    """Pass the signs of boilerplate down, except from names of elements that surround the page's article."""
+    for e in reversed(elements[1:]):
+        e.above.prose += e.prose
+        e.above.marks += e.marks
+    page = elements[0]
+    for e in elements[1:]:
+        most = 2 * e.prose >= page.prose
+        around = most and (e.marks == page.marks > 0 or (e.tag == "form" and e.prose >= FORM_PROSE))
+        e.boiler_tag = e.boiler_tag or e.above.boiler_tag
+        e.boiler_name = (e.boiler_name and not around) or e.above.boiler_name
 
 
 class _Blocks(HTMLParser):
@@ -67,8 +89,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, _Element, list[float]]] = []
+        self._found: list[tuple[str, _Element, _Element, float]] = []
         self._open = [_Element("", set(), None)]
+        self._elements = list(self._open)
         self._text: list[str] = []
         self._linked = 0
 
@@ -78,6 +101,8 @@ class _Blocks(HTMLParser):
             self._end_block()
             if tag != "br" and any(e.tag == "p" for e in self._open[-3:]):
                 self._close("p")
+            if self._open[-1].tag == "button":
+                self._close("button")
         if tag in VOID:
             return
         names: set[str] = set()
@@ -90,6 +115,7 @@ class _Blocks(HTMLParser):
         element = _Element(tag, names, self._open[-1])
         element.hidden |= "hidden" in names
         self._open.append(element)
+        self._elements.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self._end_head(tag)
@@ -127,19 +153,22 @@ class _Blocks(HTMLParser):
             if text:
                 holder = next((e for e in reversed(self._open) if e.tag not in INLINE), self._open[0])
                 k = self._open.index(holder)
-                self.found.append((text, self._open[max(k - 1, 0)], self._features(text, holder)))
+                holder.prose += max(len(text) - self._linked, 0)
+                self._found.append((text, self._open[max(k - 1, 0)], holder, min(self._linked / len(text), 1.0)))
             self._text, self._linked = [], 0
 
-    def _features(self, text: str, element: _Element) -> list[float]:
+    @staticmethod
+    def _features(text: str, element: _Element, linked: float) -> list[float]:
         words = text.count(" ") + 1
         return [1.0, element.main_tag, element.boiler_tag, element.boiler_name, element.comment, element.main_name,
-                min(self._linked / len(text), 1.0), min(log(words), 5.0), text[-1] in ".!?…\"»”", element.tag[:1] == "h" and
+                linked, min(log(words), 5.0), text[-1] in ".!?…\"»”", element.tag[:1] == "h" and
                 element.tag[1:].isdigit(), element.tag == "p", element.tag == "li"]
 
     def finish(self) -> list[tuple[str, _Element, list[float]]]:
         self.close()
         self._end_block()
-        return self.found
+        _settle(self._elements)
+        return [(text, parent, self._features(text, holder, linked)) for text, parent, holder, linked in self._found]
 
 
 def page_blocks(html: str | None) -> list[tuple[str, _Element, list[float]]]:
@@ -188,7 +217,9 @@ def _practice_page(rng: random.Random) -> tuple[str, set[str]]:
     top = rng.choice((f"<header><p>{words(1, 5)}</p></header>", "", extra())) + rng.choice((f"<nav>{links(5)}</nav>", links(6)))
     said = "".join(f"<p>{words(3, 50, '.')}</p>" for _ in range(rng.randint(0, 5)))
     comments = rng.choice((f'<section id="comments">{said}</section>', f'<div class="comment"><article>{said}</article></div>', ""))
-    return f"<body>{top}{extra()}{main}{comments}{extra()}<footer>{words(2, 20, '.')}</footer></body>", content
+    name = rng.choice(sorted(BOILER_NAMES))
+    layout, around = rng.choice((("", ""), ("<form>", "</form>"), (f'<div class="with-{name}">', "</div>"))) if opening != "<div>" else ("", "")
+    return f"<body>{layout}{top}{extra()}{main}{comments}{extra()}<footer>{words(2, 20, '.')}</footer>{around}</body>", content
 
 
 @lru_cache(maxsize=1)

@@ -378,3 +378,23 @@ def test_jobs_cover_every_row(spark, name):
         assert job(spark, folder).count() == docs.count()
     held = {r[0] for r in docs.select("doc_id").collect() if zlib.crc32(str(r[0]).encode()) % 3 == 1}
     assert {r["doc_id"] for r in toxicity.toxicity_scores(spark, folder).where("held_out").collect()} == held
+
+
+ARTICLE = "<h1>A walk</h1><p>The path by the river is open again after the long winter.</p><p>Take the bridge, then turn left at the old mill.</p>"
+WHOLE = "A walk The path by the river is open again after the long winter. Take the bridge, then turn left at the old mill."
+
+
+@pytest.mark.parametrize("page", [
+    "{}", "<article>{}</article>", "<form action=/x><input name=q>{}<button>Send</button></form>",
+    "<form><nav><a href=/>Home</a></nav><article>{}</article></form>",
+    '<div class="with-sidebar"><div class="post">{}</div><div class="sidebar"><a href=/a>Old posts</a></div></div>',
+    '<div class="search-enabled layout"><main>{}</main></div>', "<button>{}", "<article><button>Listen{}</article>",
+    '<body class="comments-open footer-dark"><main>{}</main></body>'])
+def test_wrappers_do_not_hide_the_article(page):
+    assert html_extraction.main_text(page.format(ARTICLE)) == WHOLE
+
+
+def test_the_title_in_an_article_header_is_kept():
+    page = ARTICLE.replace("<h1>", '<header class="entry-header"><h1>').replace("</h1>", "</h1></header>")
+    assert html_extraction.main_text(f"<header><p>Site</p></header><article>{page}</article>") == WHOLE
+    assert html_extraction.main_text(f"<article>{ARTICLE}</article><form><p>Your mail</p><input></form>") == WHOLE
