@@ -16,9 +16,10 @@ from atalaya.operators import feeds as FD
 from atalaya.operators import read_log as R
 from atalaya.operators import warehouse as W
 from atalaya.plans import sqltext as S
-from atalaya.plans.common import start, table
+from atalaya.plans.common import start, table, warehouse_root
 from atalaya.plans.params import RunParams
 from atalaya.sinks.datasets import append_daily, write_partitions
+from atalaya.streaming import rankings as L
 
 ACTIVITY_FEEDS = {"eventos_juegos": A.GAME_SOURCE, "eventos_foro": A.FORUM_SOURCE}
 
@@ -62,6 +63,19 @@ def ingested_activity_replay(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(dated.schema).parquet(f"{root}/actividad_enriquecida").select(*snapshots.columns)
 
 
+def live_ranking_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change that the live rankings published, up to the last read of the feeds."""
+    p = start(spark)
+    root = warehouse_root(spark)
+    out = f"{root}/_streams/live-rankings" if root else session.new_work_dir(spark, "live-rankings")
+    reads = table(spark, folder, "lecturas_ingesta")
+    clock = L.clock_after(reads, p.stream_window_minutes)
+    if clock is None:
+        return spark.createDataFrame([], L.CHANGE_SCHEMA)
+    L.take_in(spark, folder, reads, out, clock)
+    return L.publish_rankings(spark, out, p.stream_window_minutes, p.top_k)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _P = RunParams()
@@ -107,3 +121,19 @@ SELECT run AS snapshot_ts, merged.appid, m AS eventos_mysql_ultimos_min, f AS ev
        {_P.window_minutes} AS ventana_minutos, nombre_juego, genero, price, metacritic_score, pct_pos_total
 FROM merged LEFT JOIN one ON one.appid = merged.appid
 """
+
+_STEP = _P.stream_window_minutes * 60_000_000
+
+LIVE_RANKING_CORRECTIONS_SQL = f"""
+WITH {_INGESTED},
+e5 AS (SELECT CASE familia WHEN 'eventos_juegos' THEN 'mysql' ELSE 'mongodb' END AS source, appid, epoch_us(t) // {_STEP} AS w,
+              greatest(epoch_us(t) // {_STEP} + 1, (epoch_us(read_ts) + {_STEP} - 1) // {_STEP}) AS s
+       FROM i WHERE t IS NOT NULL AND read_ts IS NOT NULL AND appid IS NOT NULL AND familia IN ('eventos_juegos', 'eventos_foro')),
+instants AS (SELECT w, source, s, lag(s) OVER (PARTITION BY w, source ORDER BY s) AS earlier FROM (SELECT DISTINCT w, source, s FROM e5)),
+counts AS (SELECT w, source, p.s, appid, count(*) AS n FROM instants p JOIN e5 USING (w, source) WHERE e5.s <= p.s GROUP BY ALL),
+top AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY w, source, s ORDER BY n DESC, appid) <= {_P.top_k}),
+now AS (SELECT w, source, s, appid, n FROM instants JOIN top USING (w, source, s)),
+before AS (SELECT w, source, p.s, appid, n FROM instants p JOIN top t USING (w, source) WHERE t.s = p.earlier)
+SELECT make_timestamp(w * {_STEP}) AS window_start, source, appid, make_timestamp(s * {_STEP}) AS published_at, coalesce(now.n, 0) AS events
+FROM now FULL JOIN before USING (w, source, s, appid) WHERE now.n IS DISTINCT FROM before.n
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya import paths
@@ -25,6 +27,23 @@ def append_daily(df: DataFrame, path: str, batch_id: str) -> None:
     write_partitions(dealt, path, ["event_date", "batch_id"])
 
 
+def append_unseen(df: DataFrame, path: str, batch_id: str, keys: list[str], schema: str) -> None:
+    """Append the rows of a batch that no earlier batch has written, judged by ``keys`` within an ``event_date``.
+
+    Only the pieces of the batch's own dates are read, so a copy is found however late it comes and nothing
+    needs to be remembered between batches.  ``schema`` is that of the stored rows, ``batch_id`` included.
+    """
+    spark = df.sparkSession
+    df = df.dropDuplicates(["event_date", *keys])
+    if paths.has_data_files(spark, path):
+        dates = [row[0] for row in df.select("event_date").distinct().collect()]
+        stored = spark.read.schema(schema).parquet(path).where(F.col("event_date").isin(dates) & (F.col("batch_id") != batch_id))
+        seen = stored.select(*(F.col(c).alias(f"seen_{c}") for c in ["event_date", *keys]))
+        same = [df[c].eqNullSafe(seen[f"seen_{c}"]) for c in ["event_date", *keys]]
+        df = df.join(seen, reduce(Column.__and__, same), "left_anti")
+    append_daily(df, path, batch_id)
+
+
 def read_daily(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a daily dataset, or None when nothing was written yet."""
     if not paths.has_data_files(spark, path):
