@@ -71,6 +71,31 @@ def activity_counts(window_events: DataFrame) -> DataFrame:
             .groupBy("source", "appid").agg(F.count(F.lit(1)).alias("events")))
 
 
+def activity_slices(events: DataFrame, minutes: int) -> DataFrame:
+    """Events per game in slices of event time, from ingested events; slices of several batches add up."""
+    step = minutes * 60_000_000
+    start = F.unix_micros("event_ts") - F.pmod(F.unix_micros("event_ts"), F.lit(step))
+    return (events.where("appid is not null and not ts_parse_failed")
+            .groupBy("event_date", F.timestamp_micros(start).alias("slice_start"), "appid").agg(F.count(F.lit(1)).alias("events")))
+
+
+def trailing_counts(slices: DataFrame, events: DataFrame, source: str, as_of: datetime, window_minutes: int,
+                    slice_minutes: int) -> DataFrame:
+    """``activity_counts`` of ingested events from ``as_of - W`` on: whole slices, and the events before the first one.
+
+    Both tables are partitioned by ``event_date``, and only the window's own days are read.
+    """
+    lower = times.to_utc_datetime(as_of) - timedelta(minutes=window_minutes)
+    step = timedelta(minutes=slice_minutes)
+    first = lower + (times.to_utc_datetime("1970-01-01T00:00:00Z") - lower) % step
+    edge = events.where((F.col("event_date") >= F.lit(lower.date())) & (F.col("event_date") <= F.lit(first.date()))
+                        & (F.col("event_ts") >= times.instant_literal(lower)) & (F.col("event_ts") < times.instant_literal(first))
+                        & F.col("appid").isNotNull() & ~F.col("ts_parse_failed"))
+    whole = slices.where((F.col("event_date") >= F.lit(first.date())) & (F.col("slice_start") >= times.instant_literal(first)))
+    return (whole.select("appid", "events").unionByName(edge.select("appid", F.lit(1).cast("bigint").alias("events")))
+            .groupBy(F.lit(source).alias("source"), "appid").agg(F.sum("events").alias("events")))
+
+
 def top_k_per_source(counts: DataFrame, k: int | None = 100, *within: str) -> DataFrame:
     """The k busiest games of each source (and each value of ``within``), by events descending then appid ascending.
 

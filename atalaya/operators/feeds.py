@@ -138,11 +138,11 @@ def log_event_rows(lines: DataFrame, as_of: datetime) -> DataFrame:
     return with_event_time(parsed, times.parse_local_time("fecha_log"), as_of)
 
 
-def sensor_event_rows(sensors: DataFrame) -> DataFrame:
+def sensor_event_rows(sensors: DataFrame, *others: str) -> DataFrame:
     """Sensor readings as loaded: copies once, ``marca_tiempo`` becomes the UTC ``event_ts``;
-    readings whose time does not parse are left out."""
+    readings whose time does not parse are left out.  ``others`` are columns to keep beside a reading's own."""
     readings = distinct_readings(sensors)
-    return (readings.select(*SENSOR_COLUMNS, times.parse_iso_instant("marca_tiempo").alias("event_ts"))
+    return (readings.select(*SENSOR_COLUMNS, *others, times.parse_iso_instant("marca_tiempo").alias("event_ts"))
             .where(F.col("event_ts").isNotNull())
             .withColumn("event_date", times.utc_date("event_ts")))
 

@@ -8,17 +8,19 @@ feed that cannot be read counts as having no events.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya import session
+from atalaya import paths, session
 from atalaya.functions import times
 from atalaya.operators import activity as A
 from atalaya.operators import warehouse as W
 from atalaya.plans.common import start, table
+from atalaya.plans.ingest import SLICE_MINUTES, Warehouse
 from atalaya.sinks.datasets import write_partitions
 from atalaya.sinks.snapshots import SNAPSHOT_SCHEMA, SnapshotWrite, read_snapshots, write_snapshot
 from atalaya.sinks.state import run_key
@@ -60,31 +62,48 @@ class EnrichmentRun:
 COUNTS_SCHEMA = "source string, appid bigint, events bigint"
 
 
-def _feed_counts(spark: SparkSession, feed: FeedRead, window_events) -> tuple[DataFrame, str | None]:
+def _materialised(spark: SparkSession, counts: Callable[[], DataFrame]) -> tuple[DataFrame, str | None]:
     """A feed's per-game counts in the window, materialised inside this handler, and its error if it has one.
 
     The counts are checkpointed to the shared folder, so a file that opens but fails while
     being read makes this feed count as empty instead of failing the run later.  The
     counts hold at most one row per game, so materialising them is cheap.
     """
-    if not feed.readable:
-        return spark.createDataFrame([], COUNTS_SCHEMA), feed.error
     session.shared_dir(spark)
     try:
-        return A.activity_counts(window_events(feed.frame)).checkpoint(eager=True), None
+        return counts().checkpoint(eager=True), None
     except Exception as exc:
         return spark.createDataFrame([], COUNTS_SCHEMA), str(exc).splitlines()[0]
 
 
+def ingested_counts(spark: SparkSession, wh: Warehouse, family: str, as_of: datetime, window_minutes: int) -> DataFrame:
+    """A feed's per-game counts in the window, from its ingested dataset and the stored time slices."""
+    source = A.GAME_SOURCE if family == "eventos_juegos" else A.FORUM_SOURCE
+    slices = spark.read.schema("slice_start timestamp, appid bigint, events bigint, event_date date").parquet(wh.slices(family))
+    events = spark.read.schema("appid bigint, event_ts timestamp, ts_parse_failed boolean, event_date date").parquet(wh.dataset(family))
+    return A.trailing_counts(slices, events, source, as_of, window_minutes, SLICE_MINUTES)
+
+
 def run_enrichment(spark: SparkSession, folder: str, as_of: datetime, window_minutes: int, k: int | None,
-                   snapshot_path: str | None) -> EnrichmentRun:
-    """Compute one enrichment run and append it as the snapshot of ``as_of``."""
+                   snapshot_path: str | None, ingested: Warehouse | None = None) -> EnrichmentRun:
+    """Compute one enrichment run and append it as the snapshot of ``as_of``.
+
+    With ``ingested``, activity is counted in that warehouse's datasets, and what a run reads doesn't grow
+    with their history; without it, in the raw feeds of the folder.
+    """
     from datetime import timedelta
     lower = as_of - timedelta(minutes=window_minutes)
-    game, game_error = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_juegos"),
-                                 lambda df: A.game_events_between(df, lower))
-    forum, forum_error = _feed_counts(spark, read_feed_tolerant(spark, folder, "eventos_foro"),
-                                   lambda df: A.forum_events_between(df, lower))
+
+    def counts(family: str, between) -> tuple[DataFrame, str | None]:
+        if ingested:
+            return _materialised(spark, lambda: ingested_counts(spark, ingested, family, as_of, window_minutes))
+        feed = read_feed_tolerant(spark, folder, family)
+        if not feed.readable:
+            return spark.createDataFrame([], COUNTS_SCHEMA), feed.error
+        return _materialised(spark, lambda: A.activity_counts(between(feed.frame, lower)))
+
+    game, game_error = counts("eventos_juegos", A.game_events_between)
+    forum, forum_error = counts("eventos_foro", A.forum_events_between)
     rows = A.enrich_counts(game.unionByName(forum), table(spark, folder, "dim_juego"),
                            table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
                            as_of, window_minutes, k)
@@ -145,7 +164,8 @@ def activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     root = warehouse_root(spark)
     path = f"{root}/actividad_enriquecida" if root else session.new_work_dir(spark, "actividad_enriquecida")
-    run = run_enrichment(spark, folder, p.activity_as_of, p.window_minutes, p.top_k, path)
+    wh = Warehouse(root) if root and paths.has_data_files(spark, Warehouse(root).slices("eventos_juegos")) else None
+    run = run_enrichment(spark, folder, p.activity_as_of, p.window_minutes, p.top_k, path, wh)
     written = read_snapshots(spark, path)
     if written is None:
         return run.rows.limit(0)

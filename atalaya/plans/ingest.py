@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from atalaya import session
 from atalaya.functions import times
 from atalaya.operators import feeds as FD
+from atalaya.operators.activity import activity_slices
 from atalaya.plans.common import start, table
-from atalaya.sinks.datasets import append_daily, read_daily, write_partitions
+from atalaya.sinks.datasets import append_daily, append_unseen, read_daily, write_partitions
 from atalaya.sinks.state import PositionLog, run_key
 from atalaya.sources import incremental as INC
 from atalaya.sources import tables
+from atalaya.streaming.runner import run_available
 
 GAME_ROW_COLUMNS = FD.GAME_COLUMNS + ("type", "fuente", "event_ts", "ts_parse_failed", "event_date")
 FORUM_ROW_COLUMNS = FD.FORUM_COLUMNS[1:] + ("type", "fuente", "event_ts", "ts_parse_failed", "event_date")
@@ -41,6 +43,9 @@ class Warehouse:
     def dataset(self, family: str) -> str:
         return f"{self.root}/{family}"
 
+    def slices(self, family: str) -> str:
+        return f"{self.root}/_slices/{family}"
+
     def positions(self, family: str) -> str:
         return f"{self.root}/_positions/{family}"
 
@@ -56,6 +61,19 @@ def _single_range(spark: SparkSession, lo, hi) -> DataFrame:
     return spark.createDataFrame([("", None if lo is None else str(lo), str(hi))], "part string, lo string, hi string")
 
 
+ACTIVITY_FAMILIES = ("eventos_juegos", "eventos_foro")
+# Event time that one stored activity count covers.
+SLICE_MINUTES = 5
+
+
+def append_activity(rows: DataFrame, wh: Warehouse, family: str, batch_id: str) -> None:
+    """Append a batch of game or forum events, and its events per game and time slice."""
+    append_daily(rows, wh.dataset(family), batch_id)
+    written = rows.sparkSession.read.schema("appid bigint, event_ts timestamp, ts_parse_failed boolean, event_date date, batch_id string")
+    batch = written.parquet(wh.dataset(family)).where(F.col("batch_id") == batch_id)
+    append_daily(activity_slices(batch, SLICE_MINUTES), wh.slices(family), batch_id)
+
+
 @dataclass
 class BatchResult:
     seq: int | None
@@ -78,13 +96,13 @@ def ingest_game_events_batch(spark: SparkSession, events: DataFrame, wh: Warehou
         hi, seq, run_as_of, replayed = int(mark["cursor"]), state.next_seq, as_of, False
         log.record(seq, "pending", run_as_of, _single_range(spark, lo, hi))
     rows = FD.game_event_rows(INC.scan_id_range(events, lo, hi), run_as_of)
-    append_daily(rows, wh.dataset("eventos_juegos"), f"{seq:012d}")
+    append_activity(rows, wh, "eventos_juegos", f"{seq:012d}")
     log.record(seq, "committed", run_as_of, _single_range(spark, lo, hi))
     return BatchResult(seq, replayed)
 
 
-def ingest_forum_batch(spark: SparkSession, forum: DataFrame, wh: Warehouse, as_of: datetime) -> BatchResult:
-    """Ingest the forum documents past the saved position, each ``_id`` once."""
+def ingest_forum_batch(spark: SparkSession, forum: DataFrame, wh: Warehouse, as_of: datetime, upto: str | None = None) -> BatchResult:
+    """Ingest the forum documents past the saved position, each ``_id`` once; ``upto`` ends the batch at a document."""
     log = PositionLog(spark, wh.positions("eventos_foro"), "eventos_foro")
     state = log.state()
     if state.pending is not None:
@@ -92,17 +110,42 @@ def ingest_forum_batch(spark: SparkSession, forum: DataFrame, wh: Warehouse, as_
         lo, hi, seq, run_as_of, replayed = row["lo"], row["hi"], state.next_seq, state.pending_as_of, True
     else:
         lo = state.committed
-        hi = INC.next_document_position(INC.documents_after(forum.select("_id"), lo), None)
+        hi = upto or INC.next_document_position(INC.documents_after(forum.select("_id"), lo), None)
         if hi is None:
             return BatchResult(None, False)
         seq, run_as_of, replayed = state.next_seq, as_of, False
         log.record(seq, "pending", run_as_of, _single_range(spark, lo, hi))
     rows = FD.forum_event_rows(INC.documents_after(forum, lo, hi), run_as_of)
-    append_daily(rows, wh.dataset("eventos_foro"), f"{seq:012d}")
+    append_activity(rows, wh, "eventos_foro", f"{seq:012d}")
     log.record(seq, "committed", run_as_of, _single_range(spark, lo, hi))
     return BatchResult(seq, replayed)
 
 
+def ingest_documents_in_batches(spark: SparkSession, forum: DataFrame, wh: Warehouse, as_of: datetime, size: int,
+                                position: str | None = None) -> DataFrame:
+    """Ingest a backlog of forum documents, ``size`` at a time, each batch committed by itself.
+
+    Goes on after the last committed batch, or after ``position`` where nothing was committed yet.  A batch that
+    was interrupted is finished first.  Returns one row per batch of this run.
+    """
+    log = PositionLog(spark, wh.positions("eventos_foro"), "eventos_foro")
+    state = log.state()
+    if state.pending is not None:
+        ingest_forum_batch(spark, forum, wh, as_of)
+    elif state.committed is None and position is not None:
+        log.record(state.next_seq, "committed", as_of, _single_range(spark, None, position))
+    cuts = INC.document_batches(forum, log.state().committed, size).checkpoint()
+    done = []
+    for cut in cuts.orderBy("batch").toLocalIterator():
+        done.append((cut["batch"], f"{ingest_forum_batch(spark, forum, wh, as_of, cut['last_id']).seq:012d}"))
+    if not done:
+        return cuts.select("*", F.lit(0).cast("bigint").alias("failed_times"))
+    written = spark.read.schema("ts_parse_failed boolean, event_date date, batch_id string").parquet(wh.dataset("eventos_foro"))
+    failed = written.groupBy("batch_id").agg(F.count_if("ts_parse_failed").alias("failed_times"))
+    return (cuts.join(spark.createDataFrame(done, "batch int, batch_id string"), "batch").join(failed, "batch_id")
+            .select("batch", "documents", "first_id", "last_id", "failed_times"))
+
+
 def ingest_log_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_of: datetime) -> BatchResult:
     """Ingest the log lines appended past each file's saved offset; quarantine bad lines."""
     log = PositionLog(spark, wh.positions("logs_servidor"), "logs_servidor")
@@ -130,19 +173,25 @@ def ingest_log_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_of
     return BatchResult(seq, replayed)
 
 
+def append_sensor_readings(readings: DataFrame, wh: Warehouse, batch_id: str) -> None:
+    """Append readings, each once: one delivered again is found in its own day's pieces, however late it comes.
+
+    ``reading`` is a digest of the delivered row, so that only it has to be compared.
+    """
+    delivered = F.sha2(F.to_json(F.struct(*FD.SENSOR_COLUMNS, "marca_tiempo")), 256)
+    rows = FD.sensor_event_rows(readings.withColumn("reading", delivered), "reading")
+    append_unseen(rows, wh.dataset("sensores_servidores"), batch_id, ["reading"],
+                  "reading string, event_date date, batch_id string")
+
+
 def ingest_sensor_stream(spark: SparkSession, folder: str, wh: Warehouse) -> None:
     """Load sensor readings with a checkpointed stream: copies once, UTC event time, daily
-    partitions.  The file sink's commit log makes retried micro-batches write once."""
+    partitions.  A retried micro-batch replaces its own rows."""
+    def write(batch: DataFrame, number: int) -> None:
+        append_sensor_readings(batch, wh, f"{number:012d}")
+
     readings = tables.stream_table(spark, folder, "sensores_servidores")
-    loaded = (readings.dropDuplicates()
-              .select(*FD.SENSOR_COLUMNS, times.parse_iso_instant("marca_tiempo").alias("event_ts"))
-              .where(F.col("event_ts").isNotNull())
-              .withColumn("event_date", F.to_date("event_ts")))
-    query = (loaded.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", wh.checkpoint("sensores_servidores"))
-             .option("path", wh.dataset("sensores_servidores"))
-             .partitionBy("event_date").trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(readings.writeStream.foreachBatch(write), wh.checkpoint("sensores_servidores"))
 
 
 def _no_rows(spark: SparkSession, family: str) -> DataFrame:
@@ -245,6 +294,14 @@ def ingest_forum_events(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, wh, "eventos_foro")
 
 
+def ingest_forum_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up on all forum documents in batches of bounded size."""
+    p = start(spark)
+    session.shared_dir(spark)
+    return ingest_documents_in_batches(spark, table(spark, folder, "eventos_foro"), _fresh(spark), p.as_of, p.document_batch,
+                                       spark.conf.get("atalaya.position", None))
+
+
 def ingest_server_logs(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     wh = _fresh(spark)
@@ -414,6 +471,7 @@ def _ingest_sqls() -> dict[str, str]:
                   f"OR (f[2] <> '' AND (NOT regexp_full_match(f[2], '{S.INTEGER}') OR try_cast(f[2] AS BIGINT) IS NULL)) "
                   f"OR (f[6] <> '' AND (NOT regexp_full_match(f[6], '{S.NUMBER}') OR try_cast(f[6] AS DOUBLE) IS NULL)) "
                   f"THEN 'bad_number' END AS reason FROM body) SELECT * FROM q WHERE reason IS NOT NULL")
+    size = p.document_batch
     return {
         "game": game, "forum": forum, "logs": logs, "sensors": sensors, "envelope": envelope,
         "route": f"SELECT family, event_date, count(*) AS rows FROM ({envelope}) GROUP BY ALL",
@@ -421,6 +479,10 @@ def _ingest_sqls() -> dict[str, str]:
         "scan": "SELECT id, appid, evento, cantidad, fecha_evento, pais, ip_origen FROM eventos_juegos",
         "cursor": "SELECT max(id) AS cursor, count(*) AS rows_read FROM eventos_juegos",
         "scan_forum": (f"WITH {S.DOCS_CTE} SELECT *, (SELECT max(_id) FROM docs) AS next_position FROM docs"),
+        "backlog": (f"WITH {S.DOCS_CTE}, n AS (SELECT _id, {S.iso_ts('fecha_evento')} IS NULL AS failed, "
+                    f"CAST((row_number() OVER (ORDER BY lower(_id)) - 1) // {size} + 1 AS INTEGER) AS batch FROM docs) "
+                    "SELECT batch, count(*) AS documents, arg_min(_id, lower(_id)) AS first_id, arg_max(_id, lower(_id)) AS last_id, "
+                    "count(*) FILTER (WHERE failed) AS failed_times FROM n GROUP BY batch"),
         "tail": ("WITH l AS (SELECT * FROM logs_servidor QUALIFY row_number() OVER (PARTITION BY archivo, byte_offset) = 1) "
                  "SELECT archivo, byte_offset, linea, max(byte_offset + octet_length(encode(linea)) + 1) "
                  "OVER (PARTITION BY archivo) AS next_offset FROM l"),
@@ -442,6 +504,7 @@ QUARANTINE_BAD_LOG_LINES_SQL = _SQL["quarantine"]
 SCAN_GAME_EVENTS_INCREMENTAL_SQL = _SQL["scan"]
 CURSOR_HIGH_WATER_MARK_SQL = _SQL["cursor"]
 SCAN_FORUM_DOCUMENTS_INCREMENTAL_SQL = _SQL["scan_forum"]
+INGEST_FORUM_BACKLOG_SQL = _SQL["backlog"]
 TAIL_SERVER_LOG_FILES_SQL = _SQL["tail"]
 PARSE_SERVER_LOG_LINES_SQL = _SQL["parse"]
 DEDUPE_REDELIVERED_DOCUMENTS_SQL = _SQL["dedupe"]

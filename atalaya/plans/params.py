@@ -39,6 +39,7 @@ class RunParams:
     replay_start: datetime = to_utc_datetime("2026-08-01T00:00:00Z")
     replay_end: datetime = to_utc_datetime(DEFAULT_AS_OF)
     replay_every_minutes: int = 5            # time between the replayed runs
+    document_batch: int = 5000               # forum documents ingested at a time from a backlog
     heavy_support: float = 0.01
     heavy_error: float = 0.001
 

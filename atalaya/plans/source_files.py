@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from atalaya import paths
 from atalaya.functions import times
 from atalaya.operators import feeds as FD
-from atalaya.plans.ingest import IngestRun, Warehouse, run_feeds
+from atalaya.plans.ingest import (ACTIVITY_FAMILIES, IngestRun, Warehouse, append_activity,
+                                   append_sensor_readings, run_feeds)
 from atalaya.sinks.datasets import append_daily, write_partitions
 from atalaya.sources.connectors import stream_json_documents
 from atalaya.sources.file_tail import stream_lines
@@ -47,8 +48,12 @@ def _ingest_stream(spark: SparkSession, stream: DataFrame, family: str, wh: Ware
     def write(batch: DataFrame, number: int) -> None:
         name = f"files-{number:012d}"
         instant = _batch_instant(spark, wh, family, name, as_of)
-        append_daily(event_rows(batch, instant), wh.dataset(family), name)
-        if family == "logs_servidor":
+        if family == "sensores_servidores":
+            append_sensor_readings(batch, wh, name)
+        elif family in ACTIVITY_FAMILIES:
+            append_activity(event_rows(batch, instant), wh, family, name)
+        else:
+            append_daily(event_rows(batch, instant), wh.dataset(family), name)
             write_partitions(FD.quarantine_log_lines(batch).withColumn("batch_id", F.lit(name)), wh.quarantine, ["batch_id"])
 
     query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", wh.checkpoint(f"files-{family}"))
@@ -56,6 +61,11 @@ def _ingest_stream(spark: SparkSession, stream: DataFrame, family: str, wh: Ware
     query.awaitTermination()
 
 
+def ingest_log_files(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime) -> None:
+    """Ingest the lines that a folder's log files gained since the last run, also in files renamed since."""
+    _ingest_stream(spark, stream_lines(spark, folder), "logs_servidor", wh, as_of, FD.log_event_rows)
+
+
 def ingest_source_files(spark: SparkSession, sources: SourceFolders, wh: Warehouse, as_of: datetime) -> IngestRun:
     """Ingest what the stores have added since the last run.
 
@@ -70,8 +80,8 @@ def ingest_source_files(spark: SparkSession, sources: SourceFolders, wh: Warehou
                                FD.game_event_rows),
         "eventos_foro": feed("eventos_foro", lambda: stream_json_documents(spark, sources.forum_documents).dropDuplicates(["_id"]),
                              FD.forum_event_rows),
-        "logs_servidor": feed("logs_servidor", lambda: stream_lines(spark, sources.log_files), FD.log_event_rows),
+        "logs_servidor": lambda: ingest_log_files(spark, sources.log_files, wh, as_of),
         "sensores_servidores": feed("sensores_servidores",
-                                    lambda: stream_json_documents(spark, sources.sensor_documents, "sensors").dropDuplicates(),
+                                    lambda: stream_json_documents(spark, sources.sensor_documents, "sensors"),
                                     lambda batch, _: FD.sensor_event_rows(batch)),
     })

@@ -6,8 +6,11 @@ micro-batch covers, per file, the bytes from the committed offset up to the last
 now present, so a half-written line is emitted only once its newline arrives.  Executor
 tasks read each file's new bytes in pieces; the driver only lists files and finds
 each file's last newline.  Offsets live in the query checkpoint, so a restart resumes
-where the last committed batch ended.  A file that became shorter than its offset was
-truncated or replaced and is read again from the start.
+where the last committed batch ended.
+
+An offset belongs to the content before it, not to a name: it is kept with a mark of the file's first
+bytes and of those before the offset.  A file that was renamed goes on from its offset, and a new or
+rewritten file under an old name is read from the start.
 
 Paths must be readable from every executor (a shared mount).  ``linea`` is the line
 without its ``\\n``; a ``\\r`` written before it stays, as the line was written.
@@ -16,6 +19,7 @@ without its ``\\n``; a ``\\r`` written before it stays, as the line was written.
 from __future__ import annotations
 
 import glob
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 
 LINES_SCHEMA = "archivo string, byte_offset bigint, linea string"
 _TAIL_CHUNK = 1 << 16
+_MARK_BYTES = 4096
 # Bytes of a file that one task reads.
 SPLIT_BYTES = 128 << 20
 
@@ -42,6 +47,31 @@ def _last_newline_end(path: str, size: int, floor: int) -> int:
     return floor
 
 
+def _mark(path: str, end: int) -> str:
+    """Tells apart what files hold up to ``end``, from their first and last bytes before it."""
+    with open(path, "rb") as fh:
+        digest = hashlib.sha256(fh.read(min(end, _MARK_BYTES)))
+        fh.seek(max(end - _MARK_BYTES, 0))
+        digest.update(fh.read(min(end, _MARK_BYTES)))
+    return digest.hexdigest()
+
+
+def _holds(path: str, offset: dict) -> bool:
+    """Whether a file still begins with the content that an offset was taken from."""
+    return os.path.isfile(path) and os.path.getsize(path) >= offset["end"] and _mark(path, offset["end"]) == offset["mark"]
+
+
+def _located(offsets: dict[str, dict], files: list[str]) -> dict[str, dict]:
+    """Each offset under the name that its file has now: the old one if possible, else one that no other offset has."""
+    found = {path: offset for path, offset in offsets.items() if _holds(path, offset)}
+    for name, offset in offsets.items():
+        if name not in found or found[name] is not offset:
+            path = next((p for p in files if p not in found and _holds(p, offset)), None)
+            if path:
+                found[path] = offset
+    return found
+
+
 class FileRange(InputPartition):
     def __init__(self, path: str, start: int, end: int):
         self.path, self.start, self.end = path, start, end
@@ -95,17 +125,14 @@ class _Stream(DataSourceStreamReader):
         return {}
 
     def latestOffset(self):
-        return {path: _last_newline_end(path, os.path.getsize(path), 0) for path in _files(self.pattern)}
+        ends = {path: _last_newline_end(path, os.path.getsize(path), 0) for path in _files(self.pattern)}
+        return {path: {"end": end, "mark": _mark(path, end)} for path, end in ends.items() if end}
 
     def partitions(self, start, end):
-        parts = []
-        for path, stop in end.items():
-            begin = start.get(path, 0)
-            if stop < begin:          # truncated or replaced: read it again from the start
-                begin = 0
-            if stop > begin:
-                parts.extend(_ranges(path, begin, stop))
-        return parts
+        files = _files(self.pattern)
+        known = _located(start, files)
+        return [part for path, offset in _located(end, files).items()
+                for part in _ranges(path, known[path]["end"] if path in known else 0, offset["end"])]
 
     def read(self, partition):
         yield from _read_range(partition)

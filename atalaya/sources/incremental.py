@@ -7,7 +7,7 @@ filters; only scalars (the next cursor or position) are brought to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.operators import feeds
@@ -40,6 +40,23 @@ def documents_after(forum: DataFrame, position: str | None = None, upto: str | N
     return feeds.distinct_documents(docs)
 
 
+def document_batches(forum: DataFrame, position: str | None, size: int) -> DataFrame:
+    """Cut the documents past ``position`` into batches of ``size`` in id order: batch, documents, first_id, last_id.
+
+    Ids are dealt out by range and numbered within each part; only the parts' sizes are added up in one place.
+    """
+    past = documents_after(forum.select("_id"), position).select("_id", F.lower("_id").alias("id"))
+    numbered = (past.repartitionByRange("id").sortWithinPartitions("id")
+                .select("_id", "id", F.monotonically_increasing_id().alias("n"))
+                .select("_id", "id", F.expr("n >> 33").alias("part"), F.expr("n & 8589934591").alias("at")).checkpoint())
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    starts = sizes.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    batch = F.floor((F.col("start") + F.col("at")) / size).cast("int") + 1
+    return (numbered.join(starts, "part").groupBy(batch.alias("batch"))
+            .agg(F.count(F.lit(1)).alias("documents"), F.min_by("_id", "id").alias("first_id"), F.max_by("_id", "id").alias("last_id")))
+
+
 def next_document_position(docs: DataFrame, position: str | None) -> str | None:
     """Greatest ``_id`` among ``docs`` (one scalar), or ``position`` when there are none."""
     row = docs.agg(F.max_by("_id", F.lower("_id")).alias("p")).first()

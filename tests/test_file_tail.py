@@ -50,3 +50,38 @@ def test_pieces_of_a_file_hold_every_line_once(tmp_path):
         for start in (0, 3):
             pieces = file_tail._ranges(str(log), start, log.stat().st_size, size)
             assert [row for piece in pieces for row in file_tail._read_range(piece)] == whole[2 if start else 0:]
+
+
+def test_a_renamed_file_goes_on_and_its_successor_starts_anew(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    out = session.new_work_dir(spark, "rotation-test")
+
+    def lines():
+        return sorted(r.linea for r in _run(spark, str(logs), f"{out}/ckpt", f"{out}/lines").collect())
+
+    # Made-up lines; both files start alike.
+    (logs / "a.csv").write_bytes(b"header\na1\n")
+    (logs / "b.csv").write_bytes(b"header\n")
+    assert lines() == ["a1", "header", "header"]
+    with open(logs / "a.csv", "ab") as fh:
+        fh.write(b"a2\n")
+    (logs / "a.csv").rename(logs / "a.csv.1")
+    (logs / "a.csv").write_bytes(b"header\na3\na4 is longer than the file before\n")
+    with open(logs / "b.csv", "ab") as fh:
+        fh.write(b"b1\n")
+    want = ["a1", "a2", "a3", "a4 is longer than the file before", "b1", "header", "header", "header"]
+    assert lines() == want
+    (logs / "a.csv.1").rename(logs / "a.csv.2")
+    (logs / "a.csv").rename(logs / "a.csv.1")
+    assert lines() == want
+
+
+def test_a_planned_batch_finds_files_renamed_before_it_was_read(tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"one\ntwo\n")
+    stream = file_tail._Stream({"path": str(tmp_path)})
+    planned = stream.latestOffset()
+    (tmp_path / "a.csv").rename(tmp_path / "a.csv.1")
+    (tmp_path / "a.csv").write_bytes(b"three\n")
+    assert [r[2] for part in stream.partitions({}, planned) for r in stream.read(part)] == ["one", "two"]
+    assert [r[2] for part in stream.partitions(planned, stream.latestOffset()) for r in stream.read(part)] == ["three"]
