@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 # Local wall-clock text written by the relational feed and the log writer.
 LOCAL_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-LOCAL_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+LOCAL_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Zone of the machines that write local time (UTC-5, no daylight saving).
 SOURCE_ZONE = "America/Guayaquil"
 # ISO-8601 instant: date, 'T', time, optional fraction, optional 'Z' or +hh:mm offset.
-ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 
 from atalaya.operators import feeds
 
-# HLL sketch size: 2^14 buckets gives about 0.8% relative standard error, and the sketch
-# keeps exact coupons for small groups.
+# HLL sketch size: 2^14 buckets gives about 0.8% relative standard error.
 HLL_LG_K = 14
+# Estimates below this are replaced by exact counts.
+COUNTED_BELOW = 200
 # Percentile sketch accuracy: rank error at most n / 10,000.
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_forum_users(forum: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct forum users per game, from documents counted once each."""
+    """Estimated distinct forum users per game, from documents counted once each.
+
+    Games with few users by the estimate are counted exactly.
+    """
     docs = feeds.distinct_documents(forum.select("_id", "appid", "usuario_id")).where(F.col("appid").isNotNull())
     sketch = F.hll_sketch_agg("usuario_id", lg_k)
-    return (docs.groupBy("appid").agg(sketch.alias("s"))
-            .select("appid", F.round(F.hll_sketch_estimate("s")).cast("bigint").alias("est_users")))
+    estimated = (docs.groupBy("appid").agg(sketch.alias("s"))
+                 .select("appid", F.round(F.hll_sketch_estimate("s")).cast("bigint").alias("est_users")))
+    small = estimated.where(F.col("est_users") < COUNTED_BELOW).select("appid")
+    counted = docs.join(small, "appid", "left_semi").groupBy("appid").agg(F.count_distinct("usuario_id").alias("users"))
+    return estimated.join(counted, "appid", "left").select("appid", F.coalesce("users", "est_users").alias("est_users"))
 
 
 def approx_ping_percentiles(lines: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

@@ -45,7 +45,9 @@ def distinct_documents(forum: DataFrame) -> DataFrame:
 
 def distinct_log_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(archivo, byte_offset)``; a line read twice has the same text."""
-    return lines.select("archivo", "byte_offset", "linea").distinct()
+    lines = lines.select("archivo", "byte_offset", "linea")
+    # A stream must remember what it compares, so it compares the places only.
+    return lines.dropDuplicates(["archivo", "byte_offset"]) if lines.isStreaming else lines.distinct()
 
 
 def distinct_readings(sensors: DataFrame) -> DataFrame:

@@ -166,11 +166,8 @@ def activity_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{root}/actividad_enriquecida" if root else session.new_work_dir(spark, "actividad_enriquecida")
     wh = Warehouse(root) if root and paths.has_data_files(spark, Warehouse(root).slices("eventos_juegos")) else None
     run = run_enrichment(spark, folder, p.activity_as_of, p.window_minutes, p.top_k, path, wh)
-    written = read_snapshots(spark, path)
-    if written is None:
-        return run.rows.limit(0)
-    this_run = written.where(F.col("snapshot_ts") == times.instant_literal(p.activity_as_of))
-    return this_run.drop("snapshot_date").select(*run.rows.columns)
+    written = read_snapshots(spark, path, p.activity_as_of)
+    return run.rows.limit(0) if written is None else written.select(*run.rows.columns)
 
 
 def activity_snapshot_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,7 @@ def _progress(spark: SparkSession, name: str) -> str:
 def windowed_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     p = start(spark)
     out = _progress(spark, "windowed-activity")
-    counts = SA.run_window_counts(spark, folder, out, p.stream_window_minutes)
-    return SA.rank_windows(counts, p.top_k)
+    return SA.run_window_rankings(spark, folder, out, p.stream_window_minutes, p.top_k)
 
 
 def sliding_activity_windows(spark: SparkSession, folder: str) -> DataFrame:

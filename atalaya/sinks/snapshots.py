@@ -68,9 +68,13 @@ def write_snapshot(rows: DataFrame, path: str, rejects_path: str | None = None,
     return SnapshotWrite(int(metrics.get("accepted", 0) or 0), rejected)
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+def read_snapshots(spark: SparkSession, path: str, as_of: datetime | None = None) -> DataFrame | None:
+    """All snapshots, or only the one of ``as_of``, which reads no other run's pieces."""
     if not paths.has_data_files(spark, path):
         return None
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(f"{SNAPSHOT_SCHEMA}, run string, attempt int").parquet(path)
+    if as_of is not None:
+        instant = times.to_utc_datetime(as_of)
+        stored = stored.where((F.col("snapshot_date") == F.lit(instant.date())) & (F.col("run") == f"{instant:%Y%m%dT%H%M%S%f}"))
     newest = stored.groupBy("run").agg(F.max("attempt").alias("attempt"))
     return stored.join(newest, ["run", "attempt"]).where("appid is not null").select(*SNAPSHOT_COLUMNS)

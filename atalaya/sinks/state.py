@@ -78,40 +78,39 @@ class PositionLog:
     def __init__(self, spark: SparkSession, path: str, feed: str):
         self.spark, self.path, self.feed = spark, path, feed
 
-    def _entries(self) -> DataFrame | None:
-        if not paths.has_data_files(self.spark, self.path):
-            return None
-        return (self.spark.read.option("basePath", self.path).parquet(f"{self.path}/feed={self.feed}")
-                if paths.exists(self.spark, f"{self.path}/feed={self.feed}") else None)
+    def _entry(self, seq: int, status: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/feed={self.feed}/entry={seq:012d}-{status}")
+
+    def _last(self) -> dict[str, int]:
+        """The newest entry of each status, from the entries' names alone."""
+        names = (name.removeprefix("entry=").rsplit("-", 1) for name in paths.folders(self.spark, f"{self.path}/feed={self.feed}"))
+        return {status: int(seq) for seq, status in sorted(names)}
 
     def state(self) -> Position:
-        entries = self._entries()
-        if entries is None:
-            return Position(None, None, None, 1)
-        per_seq = entries.groupBy("seq").agg(F.max(F.col("status") == "committed").alias("done"),
-                                             F.max(F.unix_micros("as_of")).alias("as_of"))
-        last = per_seq.orderBy(F.desc("seq")).first()
-        if last is None:
-            return Position(None, None, None, 1)
-        committed = (entries.where(F.col("status") == "committed")
-                     .agg(F.max_by("hi", "seq").alias("hi")).first()["hi"])
-        if not last["done"]:
-            pending = entries.where((F.col("seq") == last["seq"]) & (F.col("status") == "pending"))
-            return Position(committed, pending, times.utc_instant(last["as_of"]), int(last["seq"]))
-        return Position(committed, None, None, int(last["seq"]) + 1)
+        last = self._last()
+        pending, done = last.get("pending", 0), last.get("committed", 0)
+        committed = self._entry(done, "committed").agg(F.max("hi").alias("hi")).first()["hi"] if done else None
+        if pending > done:
+            entry = self._entry(pending, "pending")
+            as_of = entry.agg(F.max(F.unix_micros("as_of"))).first()[0]
+            return Position(committed, entry, times.utc_instant(as_of), pending)
+        return Position(committed, None, None, done + 1)
 
     def committed_parts(self) -> DataFrame:
-        """Latest committed ``hi`` per part (per-file offsets of the log feed)."""
-        entries = self._entries()
-        if entries is None:
-            return self.spark.createDataFrame([], "part string, hi string")
-        return (entries.where(F.col("status") == "committed").groupBy("part")
-                .agg(F.max_by("hi", "seq").alias("hi")))
+        """Latest committed ``hi`` per part (per-file offsets of the log feed), all held by the last committed entry."""
+        done = self._last().get("committed", 0)
+        return self._entry(done, "committed").select("part", "hi") if done else self.spark.createDataFrame([], "part string, hi string")
 
     def record(self, seq: int, status: str, as_of: datetime, ranges: DataFrame) -> None:
-        """Write the log entry ``seq`` with ``ranges`` rows (part, lo, hi)."""
-        rows = ranges.select(F.lit(self.feed).alias("feed"), F.lit(f"{seq:012d}-{status}").alias("entry"),
-                             F.lit(seq).cast("bigint").alias("seq"), F.lit(status).alias("status"),
-                             times.instant_literal(as_of).alias("as_of"), F.col("lo").cast("string").alias("lo"),
-                             F.col("hi").cast("string").alias("hi"), F.col("part").cast("string").alias("part"))
-        write_partitions(rows, self.path, ["feed", "entry"])
+        """Write the log entry ``seq`` with ``ranges`` rows (part, lo, hi).
+
+        A committed entry also takes over the parts of the one before, so that readers need no older entry.
+        """
+        rows = ranges.select(F.col("part").cast("string").alias("part"), F.col("lo").cast("string").alias("lo"),
+                             F.col("hi").cast("string").alias("hi"))
+        if status == "committed":
+            earlier = self.committed_parts().join(rows.select("part"), "part", "left_anti")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        entry = rows.select(F.lit(self.feed).alias("feed"), F.lit(f"{seq:012d}-{status}").alias("entry"),
+                            F.lit(seq).cast("bigint").alias("seq"), times.instant_literal(as_of).alias("as_of"), "lo", "hi", "part")
+        write_partitions(entry, self.path, ["feed", "entry"])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from atalaya import paths
 from atalaya.functions import times
 from atalaya.operators import feeds
+from atalaya.sinks.datasets import write_partitions
 from atalaya.sources import tables
 from atalaya.streaming.runner import batch_upserts, current_rows, run_available
 
@@ -63,6 +65,46 @@ def run_window_counts(spark: SparkSession, folder: str, out: str, length_minutes
                         COUNT_SCHEMA)
 
 
+def changed_windows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store a micro-batch's new counts, and return all current counts of the windows that it changed.
+
+    Counts are kept by UTC date, and only the dates that changed are read.
+    """
+    spark = batch.sparkSession
+    dated = batch.withColumns({"window_date": times.utc_date("window_start"), "batch_id": F.lit(batch_id).cast("bigint")})
+    write_partitions(dated, path, ["window_date", "batch_id"])
+    stored = spark.read.schema(f"{COUNT_SCHEMA}, window_date date, batch_id bigint").parquet(path)
+    changed = stored.where(F.col("batch_id") == batch_id)
+    dates = [row[0] for row in changed.select("window_date").distinct().collect()]
+    return (stored.where(F.col("window_date").isin(dates) & (F.col("batch_id") <= batch_id))
+            .join(changed.select("window_start").distinct(), "window_start", "left_semi")
+            .groupBy("window_start", "window_end", "source", "appid").agg(F.max_by("events", "batch_id").alias("events")))
+
+
+def newest_windows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that each window's last micro-batch wrote."""
+    stored = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    newest = stored.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, ["window_start", "batch_id"]).drop("batch_id")
+
+
+def run_window_rankings(spark: SparkSession, folder: str, out: str, length_minutes: int, k: int | None) -> DataFrame:
+    """Rank every window's games while the stream runs; returns the rankings as they now stand.
+
+    Each micro-batch saves the rankings of the windows that it changed, however late their events came.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = rank_windows(changed_windows(batch, batch_id, f"{out}/counts"), k)
+        write_partitions(ranked.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out}/rankings", ["batch_id"])
+
+    counts = windowed_counts(activity_event_stream(spark, folder), length_minutes)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
+    if not paths.exists(spark, f"{out}/rankings"):
+        return spark.createDataFrame([], f"{COUNT_SCHEMA}, rank int")
+    return newest_windows(spark, f"{out}/rankings", f"{COUNT_SCHEMA}, rank int").select(
+        "window_start", "window_end", "source", "appid", "events", "rank")
+
+
 def rank_windows(counts: DataFrame, k: int | None) -> DataFrame:
     """Each window's k busiest games per feed, by events descending then appid ascending."""
     w = Window.partitionBy("window_start", "source").orderBy(F.desc("events"), F.asc("appid"))

@@ -17,12 +17,11 @@ from atalaya.operators import activity as A
 from atalaya.operators import warehouse as W
 from atalaya.sinks.datasets import write_partitions
 from atalaya.sources import tables
-from atalaya.streaming.activity import COUNT_SCHEMA, activity_event_stream, windowed_counts
-from atalaya.streaming.runner import batch_upserts, current_rows, run_available
+from atalaya.streaming.activity import COUNT_SCHEMA, activity_event_stream, changed_windows, windowed_counts
+from atalaya.streaming.runner import run_available
 
 OUTPUT_COLUMNS = ("window_start", "window_end", "appid", "eventos_mysql_ultimos_min", "eventos_foro_ultimos_min",
                   "ventana_minutos", "nombre_juego", "genero", "price", "metacritic_score", "pct_pos_total")
-COUNT_KEYS = ["window_start", "window_end", "source", "appid"]
 
 
 def enrich_windows(counts: DataFrame, catalog: DataFrame, window_minutes: int, k: int | None) -> DataFrame:
@@ -49,13 +48,9 @@ def run_continuous_enrichment(spark: SparkSession, folder: str, out: str, window
     catalog_path, counts_path, path = session.new_work_dir(spark, "catalog"), f"{out}/counts", f"{out}/windows"
     catalog.write.parquet(catalog_path)
     catalog = spark.read.parquet(catalog_path)
-    keep_counts = batch_upserts(counts_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keep_counts(batch, batch_id)
-        changed = (spark.read.parquet(counts_path).where(F.col("batch_id") == batch_id).select("window_start").distinct())
-        current = current_rows(spark, counts_path, COUNT_KEYS, ["events"], COUNT_SCHEMA)
-        rows = enrich_windows(current.join(changed, "window_start", "left_semi"), catalog, window_minutes, k)
+        rows = enrich_windows(changed_windows(batch, batch_id, counts_path), catalog, window_minutes, k)
         write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")

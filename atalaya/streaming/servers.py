@@ -17,7 +17,8 @@ LOG_STATUS_SCHEMA = "window_start timestamp, estado_servidor string, lines bigin
 
 
 def sensor_health_counts(readings: DataFrame, minutes: int = 5) -> DataFrame:
-    timed = (readings.dropDuplicates()
+    # The stream remembers a digest of each reading, not its columns.
+    timed = (readings.withColumn("reading", F.sha2(F.to_json(F.struct("*")), 256)).dropDuplicates(["reading"])
              .withColumn("event_ts", times.parse_iso_instant("marca_tiempo"))
              .where(F.col("event_ts").isNotNull()))
     return (timed.groupBy(F.window("event_ts", f"{minutes} minutes").alias("w"), "servidor_id")

@@ -1,6 +1,6 @@
 """The command-line entry point: results written, and a failing status when the gate fires."""
 
-from atalaya.__main__ import main
+from atalaya.__main__ import find_job, main
 from conftest import data_dir
 
 
@@ -13,3 +13,7 @@ def test_writes_result_and_exits_zero(spark, tmp_path):
 def test_quality_gate_fails_the_run(spark):
     # The bundled tables' saved counts are larger than the feeds' current counts, so growth fails.
     assert main(["quality_checks", data_dir("sf0.001")]) == 2
+
+
+def test_every_job_module_is_reachable():
+    assert find_job("star_schema_integrity") and find_job("ingest_lag_by_feed") and find_job("ingest_forum_backlog")

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from atalaya.functions import times
 from atalaya import session
 from atalaya.operators import activity as A
 from atalaya.operators import feeds
@@ -206,3 +207,10 @@ def test_feed_failing_mid_read_counts_as_empty(spark, tmp_path):
     rows = run.rows.collect()
     assert run.feeds_unreadable == ["eventos_juegos"]
     assert rows and all(r.eventos_mysql_ultimos_min == 0 for r in rows)
+
+
+def test_times_followed_by_a_line_feed_do_not_parse(spark):
+    rows = spark.createDataFrame([("2026-09-01T00:00:00Z", "2026-09-01 00:00:00")], "iso string, local string")
+    parsed = rows.select(*(parse(F.concat(c, F.lit(end))).isNotNull() for end in ("", "\n", "\r\n")
+                           for c, parse in (("iso", times.parse_iso_instant), ("local", times.parse_local_time)))).first()
+    assert tuple(parsed) == (True, True, False, False, False, False)
