@@ -3,6 +3,7 @@
 A document and an item that share a run of five words are compared by greedy string tiling: the
 longest common run that isn't marked yet is marked, again and again, with a Karp-Rabin hash of five
 words to find the runs.  An item has leaked when the tiles cover at least four fifths of its words.
+Items under five words leak only as a whole run.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 class LeakFinder:
-    """Finds the items of one block in texts.  Items under five words can't be told from chance and never match."""
+    """Finds the items of one block in texts; items of fewer than ``least_words`` are left out."""
 
-    def __init__(self, items: list[tuple[object, list[bytes]]], min_coverage: float = MIN_COVERAGE):
+    def __init__(self, items: list[tuple[object, list[bytes]]], min_coverage: float = MIN_COVERAGE, least_words: int = 1):
         self._codes = {w: i + 1 for i, w in enumerate(sorted({w for _, words in items for w in words}))}
         self._min = min_coverage
         self._ids = [i for i, words in items if len(words) >= SEED_WORDS]
@@ -45,6 +46,12 @@ class LeakFinder:
                 places[h].append((k, at))
         self._places = dict(places)
         self._seeds = np.array(sorted(places), np.uint64)
+        self._short: dict[int, dict[int, list[tuple[object, np.ndarray]]]] = defaultdict(lambda: defaultdict(list))
+        for i, words in items:
+            if least_words <= len(words) < SEED_WORDS and words:
+                codes = self._encode(words)
+                self._short[len(words)][int(_rolling(codes, len(words))[0])].append((i, codes))
+        self._short = {width: dict(runs) for width, runs in self._short.items()}
 
     def _encode(self, words: list[bytes]) -> np.ndarray:
         get = self._codes.get
@@ -53,12 +60,16 @@ class LeakFinder:
     def find(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text its leaked items, with the share of the item covered and the number of tiles."""
         found = [[] for _ in texts]
-        if not len(self._seeds):
+        if not (len(self._seeds) or self._short) or not texts:
             return found
         codes = [self._encode(plain_words(t)) for t in texts]
         ends = np.cumsum([len(c) + SEED_WORDS for c in codes])
         gap = np.zeros(SEED_WORDS, np.uint64)
         row = np.concatenate([x for c in codes for x in (c, gap)]) if codes else gap
+        for width, runs in self._short.items():
+            self._find_short(row, ends, width, runs, found)
+        if not len(self._seeds):
+            return found
         known = row > 0
         whole = np.logical_and.reduce([known[k:len(row) - SEED_WORDS + 1 + k] for k in range(SEED_WORDS)])
         at = np.flatnonzero(whole)
@@ -69,9 +80,20 @@ class LeakFinder:
         for text, h in zip(np.searchsorted(ends, at[hit], "right").tolist(), hashes[hit].tolist()):
             shared[text].add(h)
         for text, seeds in shared.items():
-            found[text] = self._compare(codes[text], seeds)
+            found[text] += self._compare(codes[text], seeds)
         return found
 
+    @staticmethod
+    def _find_short(row: np.ndarray, ends: np.ndarray, width: int, runs: dict, found: list[list[dict]]) -> None:
+        hashes = _rolling(row, width)
+        at = np.flatnonzero(np.isin(hashes, np.array(list(runs), np.uint64)))
+        once = set()
+        for text, place in zip(np.searchsorted(ends, at, "right").tolist(), at.tolist()):
+            for item_id, codes in runs[int(hashes[place])]:
+                if (text, item_id) not in once and (row[place:place + width] == codes).all():
+                    once.add((text, item_id))
+                    found[text].append({"item_id": item_id, "coverage": 1.0, "tiles": 1})
+
     def _compare(self, text: np.ndarray, seeds: set[int]) -> list[dict]:
         places = defaultdict(list)
         for h in seeds:
@@ -145,19 +167,19 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[objec
     yield block
 
 
-def leaked_items(benchmark: DataFrame, min_coverage: float = MIN_COVERAGE,
-                 block_words: int = BLOCK_WORDS) -> Callable[[Column], Column]:
+def leaked_items(benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, block_words: int = BLOCK_WORDS,
+                 least_words: int = 1) -> Callable[[Column], Column]:
     """A column function: the benchmark items (item_id, text) that a text column contains.
 
     Null texts contain none.  Every block of items is compared with every text.
     """
     spark = benchmark.sparkSession
-    finders = [_finder(spark, block, min_coverage) for block in _blocks(benchmark, block_words)]
+    finders = [_finder(spark, LeakFinder(block, min_coverage, least_words)) for block in _blocks(benchmark, block_words)]
     return lambda text: F.concat(*(find(text) for find in finders))
 
 
-def _finder(spark: SparkSession, block: list, min_coverage: float) -> Callable[[Column], Column]:
-    shared = spark.sparkContext.broadcast(LeakFinder(block, min_coverage))
+def _finder(spark: SparkSession, finder: LeakFinder) -> Callable[[Column], Column]:
+    shared = spark.sparkContext.broadcast(finder)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32())]))
 
     @F.arrow_udf("array<struct<item_id: long, coverage: double, tiles: int>>")
@@ -169,14 +191,20 @@ def _finder(spark: SparkSession, block: list, min_coverage: float) -> Callable[[
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """doc_id, item_id, coverage and tiles for every document that contains an item."""
+    """doc_id, item_id, coverage and tiles for every document that contains an item.
+
+    Null and empty texts and items never match; repeated documents are reported each.
+    """
     leaks = leaked_items(benchmark, min_coverage)
     return docs.select(docs["doc_id"], F.explode(leaks(docs["text"])).alias("leak")).select("doc_id", "leak.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; columns are unchanged."""
-    return docs.where(F.size(leaked_items(benchmark, min_coverage)(docs["text"])) == 0)
+    """``docs`` without the documents that contain a benchmark item; columns are unchanged.
+
+    Items under SEED_WORDS words occur by chance, so a document that holds one stays.
+    """
+    return docs.where(F.size(leaked_items(benchmark, min_coverage, least_words=SEED_WORDS)(docs["text"])) == 0)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

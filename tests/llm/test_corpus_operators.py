@@ -306,11 +306,23 @@ def test_leaks_are_found_in_any_order(spark):
         docs = frame(spark, texts)
         leaks = decontamination.leaked_items(benchmark, block_words=block_words)
         found = docs.select("doc_id", F.explode(leaks(docs["text"])).alias("leak")).select("doc_id", "leak.*").distinct().collect()
-        assert sorted(tuple(r) for r in found) == [(0, 7, 1.0, 1), (1, 7, 1.0, 2)]
+        assert sorted(tuple(r) for r in found) == [(0, 7, 1.0, 1), (1, 7, 1.0, 2), (7, 10, 1.0, 1)]
     assert decontamination.without_leaks(docs, benchmark).count() == len(texts) - 2
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_items_match_as_whole_runs(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdef") for _ in range(rng.randrange(12))) for _ in range(60)] + [None, "", "A, b"]
+    items = {i: " ".join(rng.choice("abcdefgh") for _ in range(i % 4 + 1)) for i in range(25)} | {30: "", 31: None}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(frame(spark, texts), benchmark).collect())
+    plain = [f" {(t or '').lower().replace(',', '')} " for t in texts]
+    assert got == sorted((d, i) for d, t in enumerate(plain) for i, x in items.items() if x and f" {x} " in t)
+    assert decontamination.without_leaks(frame(spark, texts), benchmark).count() == len(texts)
+    assert decontamination.find_leaks(frame(spark, texts).where("false"), benchmark).count() == 0
+
+
 def test_tiles_are_longest_first():
     assert decontamination.greedy_tiles([1, 2, 3, 4, 5, 6], [9, 1, 2, 3, 9, 3, 4, 5, 6], least=2) == [(2, 5, 4), (0, 1, 2)]
 
