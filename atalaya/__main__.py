@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from atalaya.plans import catalog, dashboards, enrichment, ingest, kpis, quality, read_log, streams
+from atalaya.plans import catalog, dashboards, enrichment, ingest, insights, kpis, maintenance, quality, read_log, streams
 from atalaya.session import build_session
 
-MODULES = (enrichment, dashboards, ingest, quality, streams, kpis, catalog, read_log)
+MODULES = (enrichment, dashboards, ingest, quality, streams, kpis, catalog, read_log, insights, maintenance)
 
 
 def find_job(name: str):

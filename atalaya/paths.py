@@ -44,6 +44,12 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(jpath) or []]
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging copies)."""
     fs, jpath = _fs_and_path(spark, path)

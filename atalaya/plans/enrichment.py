@@ -21,7 +21,7 @@ from atalaya.operators import activity as A
 from atalaya.operators import warehouse as W
 from atalaya.plans.common import start, table
 from atalaya.plans.ingest import SLICE_MINUTES, Warehouse
-from atalaya.sinks.datasets import write_partitions
+from atalaya.sinks.datasets import read_daily, write_partitions
 from atalaya.sinks.snapshots import SNAPSHOT_SCHEMA, SnapshotWrite, read_snapshots, write_snapshot
 from atalaya.sinks.state import run_key
 from atalaya.sources import tables
@@ -80,7 +80,7 @@ def ingested_counts(spark: SparkSession, wh: Warehouse, family: str, as_of: date
     """A feed's per-game counts in the window, from its ingested dataset and the stored time slices."""
     source = A.GAME_SOURCE if family == "eventos_juegos" else A.FORUM_SOURCE
     slices = spark.read.schema("slice_start timestamp, appid bigint, events bigint, event_date date").parquet(wh.slices(family))
-    events = spark.read.schema("appid bigint, event_ts timestamp, ts_parse_failed boolean, event_date date").parquet(wh.dataset(family))
+    events = read_daily(spark, wh.dataset(family), "appid bigint, event_ts timestamp, ts_parse_failed boolean, event_date date")
     return A.trailing_counts(slices, events, source, as_of, window_minutes, SLICE_MINUTES)
 
 

@@ -173,14 +173,15 @@ def ingest_log_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_of
     return BatchResult(seq, replayed)
 
 
-def append_sensor_readings(readings: DataFrame, wh: Warehouse, batch_id: str) -> None:
-    """Append readings, each once: one delivered again is found in its own day's pieces, however late it comes.
-
-    ``reading`` is a digest of the delivered row, so that only it has to be compared.
-    """
+def sensor_rows(readings: DataFrame) -> DataFrame:
+    """Rows as stored; ``reading`` is a digest of the delivered row, so that only it has to be compared."""
     delivered = F.sha2(F.to_json(F.struct(*FD.SENSOR_COLUMNS, "marca_tiempo")), 256)
-    rows = FD.sensor_event_rows(readings.withColumn("reading", delivered), "reading")
-    append_unseen(rows, wh.dataset("sensores_servidores"), batch_id, ["reading"],
+    return FD.sensor_event_rows(readings.withColumn("reading", delivered), "reading")
+
+
+def append_sensor_readings(readings: DataFrame, wh: Warehouse, batch_id: str) -> None:
+    """Append readings, each once: one delivered again is found in its own day's pieces, however late it comes."""
+    append_unseen(sensor_rows(readings), wh.dataset("sensores_servidores"), batch_id, ["reading"],
                   "reading string, event_date date, batch_id string")
 
 

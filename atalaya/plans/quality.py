@@ -21,7 +21,7 @@ from atalaya.operators import feeds as FD
 from atalaya.operators import quality as Q
 from atalaya.functions import times
 from atalaya.plans.common import start, table, warehouse_root
-from atalaya.sinks.datasets import write_partitions
+from atalaya.sinks.datasets import read_daily, write_partitions
 from atalaya.sinks.snapshots import read_snapshots
 from atalaya.sinks.state import CountHistory, run_key
 from atalaya.sinks.summary import SummaryTable
@@ -342,7 +342,7 @@ def ingested_resolvers(spark: SparkSession, warehouse_root: str) -> dict[str, Ca
             days = _partitions_newest_first(spark, path, day_column)
             if days is None:
                 return None
-            data = read_snapshots(spark, path) if name == "actividad_enriquecida" else spark.read.parquet(path)
+            data = read_snapshots(spark, path) if name == "actividad_enriquecida" else read_daily(spark, path)
             total = data.count()
             parsed = ~F.col("ts_parse_failed") if "ts_parse_failed" in data.columns else F.lit(True)
             latest = None

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya import paths
+from atalaya.sinks import packing
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -35,9 +36,10 @@ def append_unseen(df: DataFrame, path: str, batch_id: str, keys: list[str], sche
     """
     spark = df.sparkSession
     df = df.dropDuplicates(["event_date", *keys])
-    if paths.has_data_files(spark, path):
+    stored = read_daily(spark, path, schema)
+    if stored is not None:
         dates = [row[0] for row in df.select("event_date").distinct().collect()]
-        stored = spark.read.schema(schema).parquet(path).where(F.col("event_date").isin(dates) & (F.col("batch_id") != batch_id))
+        stored = stored.where(F.col("event_date").isin(dates) & ~F.col("batch_id").eqNullSafe(batch_id))
         seen = stored.select(*(F.col(c).alias(f"seen_{c}") for c in ["event_date", *keys]))
         same = [df[c].eqNullSafe(seen[f"seen_{c}"]) for c in ["event_date", *keys]]
         df = df.join(seen, reduce(Column.__and__, same), "left_anti")
@@ -45,7 +47,10 @@ def append_unseen(df: DataFrame, path: str, batch_id: str, keys: list[str], sche
 
 
 def read_daily(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """Read a daily dataset, or None when nothing was written yet."""
+    """Read a daily dataset, or None when nothing was written yet.  Rows of packed days have no ``batch_id``."""
+    packed = packing.packed_frames(spark, path, schema)
+    if packed:
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (f.drop("pack") for f in packed))
     if not paths.has_data_files(spark, path):
         return None
     reader = spark.read
