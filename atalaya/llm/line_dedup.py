@@ -78,15 +78,22 @@ def _edit_candidates(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
-    """(key, gap, place): the line itself at gap 0, and the line without its word at each gap from 1.
+    """(key, gap, last, place): the line itself at gap 0, and the line without one word of each run from gap 1 on.
 
-    A key is the sum of the hashes of the words that are left, so each takes one subtraction.
+    A run is a word and its immediate repeats, from ``gap`` to ``last``: leaving out any of them leaves the same
+    words.  A key is the sum of the hashes of the words that are left, so each takes one subtraction.
     """
-    hashed = _with_words(lines).select("place", "n", F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(2 ** 40 - 1)).alias("hashes"))
+    words = _with_words(lines).withColumn("starts", F.filter(
+        F.sequence(F.lit(1), F.col("n")), lambda i: ~F.get("words", i - 1).eqNullSafe(F.get("words", i - 2))))
+    hashed = words.select("place", "n", "starts", F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(2 ** 40 - 1)).alias("hashes"))
     total = F.aggregate("hashes", F.lit(0).cast("long"), lambda s, h: s + h)
-    return (hashed.withColumn("total", total).select("place", "n", "total", F.posexplode(F.concat(F.array(F.lit(0).cast("long")), "hashes"))
-                                                     .alias("gap", "hash"))
-            .select(F.xxhash64(F.col("total") - F.col("hash"), F.col("n") - (F.col("gap") > 0).cast("int")).alias("key"), "gap", "place"))
+    runs = F.transform("starts", lambda start, i: F.struct(
+        start.alias("gap"), F.coalesce(F.get("starts", i + 1) - 1, F.col("n")).alias("last"), F.get("hashes", start - 1).alias("hash")))
+    whole = F.struct(F.lit(0).alias("gap"), F.lit(0).alias("last"), F.lit(0).cast("long").alias("hash"))
+    # There is always a run to write; the outer form only keeps Spark from testing that in a filter, word by word.
+    return (hashed.select("place", "n", total.alias("total"), F.concat(F.array(whole), runs).alias("runs"))
+            .select("place", "n", "total", F.inline_outer("runs"))
+            .select(F.xxhash64(F.col("total") - F.col("hash"), F.col("n") - (F.col("gap") > 0).cast("int")).alias("key"), "gap", "last", "place"))
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
@@ -98,13 +105,14 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     """
     keys = _neighbourhood(lines)
     shared = keys.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b").select("key")
-    keys = keys.join(shared, "key", "left_semi").select("place", "gap").join(_with_words(lines).select("place", "words", "n"), "place")
+    keys = keys.join(shared, "key", "left_semi").select("place", "gap", "last").join(_with_words(lines).select("place", "words", "n"), "place")
     left = _without("words", "gap")
-    keys = store(keys.select("place", "gap", "n", F.xxhash64(left).alias("id"), F.hash(left).alias("check")), "shared-line-keys")
+    keys = store(keys.select("place", "gap", "last", "n", F.xxhash64(left).alias("id"), F.hash(left).alias("check")), "shared-line-keys")
     same = ["id", "check"]
-    first = keys.groupBy(*same, "gap").agg(F.min("place").alias("kept"))
+    each = keys.withColumn("gap", F.explode(F.sequence("gap", "last")))
+    first = each.groupBy(*same, "gap").agg(F.min("place").alias("kept"))
     whole, part = first.where("gap = 0").drop("gap"), first.where("gap > 0").groupBy(*same).agg(F.min("kept").alias("kept"))
-    replaced = keys.where(f"gap > 0 and n >= {LEAST_WORDS}").join(first, [*same, "gap"])
+    replaced = each.where(f"gap > 0 and n >= {LEAST_WORDS}").join(first, [*same, "gap"])
     longer = keys.where(f"gap > 0 and n >= {LEAST_WORDS}").join(whole, same)
     shorter = keys.where(f"gap = 0 and n >= {LEAST_WORDS - 1}").join(part, same)
     pairs = [p.where("kept < place").select("place", "kept") for p in (replaced, longer, shorter)]

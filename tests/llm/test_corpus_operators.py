@@ -85,6 +85,14 @@ def test_reordered_lines_hide_no_repeat(spark):
     assert got == repeats_by_brute_force(texts) == {(2, 0): (1, 0, 1), (3, 0): (0, 0, 1), (4, 0): (1, 0, 1)}
 
 
+def test_long_runs_of_one_word_are_compared_once(spark):
+    n = 100_000
+    texts = ["spam " * n + "end", "spam " * n + "fin", "spam " * n + "x spam fin", "spam " * n + "y spam fin", "spam " * (n + 1) + "fin"]
+    got = {r[0]: r[2] for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    ids = [r[0] for r in frame(spark, texts).orderBy("doc_id").select("doc_id").collect()]
+    assert got == {ids[1]: ids[0], ids[3]: ids[2], ids[4]: ids[1]}
+
+
 def test_removing_lines_keeps_rows_and_columns(spark):
     docs = frame(spark, ["one\n\ntwo", "two\nthree", None, "", "one", "one"], [1, 2, 3, 4, None, 2])
     got = line_dedup.without_repeated_lines(docs)
