@@ -7,6 +7,7 @@ KPI means are exact: a decimal sum divided by a count, rounded half up once.  Sp
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,27 +56,41 @@ def _exact_mean(total: str, count: str, scale: int) -> Column:
     return (rounded.cast("decimal(25,0)") / F.lit(10 ** scale).cast("decimal(5,0)")).cast(f"decimal(30,{scale})")
 
 
-def kpi_by_dimension(fact: DataFrame, dim: DataFrame, key: str, category: str,
-                     narrow: bool = True) -> DataFrame:
-    """Count of joined fact rows and exact means of price, positive share and playtime per category.
+def _measure_sums(count: Column, merged: bool) -> list[Column]:
+    """Sums and counts of the measures; ``merged`` adds up sums that were made before."""
+    sources = {"price": F.col("price"), "pct": F.col("pct_pos_total").cast("decimal(20,0)"),
+               "play": F.col("average_playtime_forever").cast("decimal(20,0)")}
+    out = [count.alias("total_juegos")]
+    for name, value in sources.items():
+        out += [F.sum(f"s_{name}" if merged else value).alias(f"s_{name}"),
+                (F.sum(f"n_{name}") if merged else F.count(value)).alias(f"n_{name}")]
+    return out
 
-    The inner join drops null and unmatched keys.  Sums and counts are partial aggregates,
-    so a category holding most rows costs no more than any other.  With ``narrow=False``
-    the means keep wide decimals so a batch can be validated before it is narrowed to
-    the summary table's types.
+
+def kpis_by_dimensions(fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str, str]], narrow: bool = True) -> DataFrame:
+    """Count of fact rows and exact means of price, positive share and playtime per dimension and category.
+
+    ``dimensions`` maps a label to its table, the key that the facts share with it, and the column with
+    the category.  The facts are scanned once: grouping sets add them up per key of each dimension, and
+    only those sums are joined to the dimension tables.  A key that is null or unmatched drops a row
+    from its own dimension, not from the others.  With ``narrow=False`` the means keep wide decimals so
+    a batch can be validated before it is narrowed to the summary table's types.
     """
-    joined = (fact.select(key, "price", "pct_pos_total", "average_playtime_forever")
-              .join(dim.select(key, F.col(category).alias("categoria")), key))
-    sums = joined.groupBy("categoria").agg(
-        F.count(F.lit(1)).alias("total_juegos"),
-        F.sum("price").alias("s_price"), F.count("price").alias("n_price"),
-        F.sum(F.col("pct_pos_total").cast("decimal(20,0)")).alias("s_pct"), F.count("pct_pos_total").alias("n_pct"),
-        F.sum(F.col("average_playtime_forever").cast("decimal(20,0)")).alias("s_play"),
-        F.count("average_playtime_forever").alias("n_play"))
+    keys = [key for _, key, _ in dimensions.values()]
+    per_key = fact.groupingSets([[F.col(k)] for k in keys], *keys).agg(
+        F.grouping_id().alias("without"), *_measure_sums(F.count(F.lit(1)), merged=False))
+    # grouping_id has a bit for each key that a set leaves out, the last key's being the lowest.
+    everything = 2 ** len(keys) - 1
+    label = F.coalesce(*(F.when(F.col("without") == everything - 2 ** (len(keys) - 1 - i), F.lit(name)) for i, name in enumerate(dimensions)))
+    sums = per_key.select(label.alias("dimension"), F.coalesce(*(F.col(k).cast("long") for k in keys)).alias("key"),
+                          *(c for c in per_key.columns if c not in (*keys, "without")))
+    members = [dim.select(F.lit(name).alias("dimension"), F.col(key).cast("long").alias("key"), F.col(category).cast("string").alias("categoria"))
+               for name, (dim, key, category) in dimensions.items()]
+    joined = sums.join(reduce(DataFrame.unionByName, members), ["dimension", "key"])
+    totals = joined.groupBy("dimension", "categoria").agg(*_measure_sums(F.sum("total_juegos"), merged=True))
     types = ("decimal(10,2)", "decimal(5,2)", "int") if narrow else ("decimal(38,2)", "decimal(38,2)", "bigint")
-    return sums.select(
-        F.col("categoria").cast("string").alias("categoria"),
-        F.col("total_juegos").cast("bigint").alias("total_juegos"),
+    return totals.select(
+        "dimension", "categoria", F.col("total_juegos").cast("bigint").alias("total_juegos"),
         _exact_mean("s_price", "n_price", 2).cast(types[0]).alias("precio_promedio"),
         _exact_mean("s_pct", "n_pct", 2).cast(types[1]).alias("pct_pos_promedio"),
         _exact_mean("s_play", "n_play", 0).cast(types[2]).alias("avg_playtime_promedio"))
@@ -90,27 +105,28 @@ def narrow_summary(batch: DataFrame) -> DataFrame:
                         "fecha_calculo")
 
 
-def kpi_by_genre(fact: DataFrame, dim_genero: DataFrame) -> DataFrame:
+def kpi_by_genre(fact: DataFrame, dim_genero: DataFrame, narrow: bool = True) -> DataFrame:
     """KPIs per genre name; keys sharing a name merge, case and blanks matter."""
-    return kpi_by_dimension(fact, dim_genero, "genero_key", "nombre_genero")
+    return kpis_by_dimensions(fact, {"genero": (dim_genero, "genero_key", "nombre_genero")}, narrow).drop("dimension")
 
 
 def kpi_by_decade(fact: DataFrame, dim_fecha: DataFrame) -> DataFrame:
     """KPIs per release decade; the unknown date forms one group with a null category."""
-    return kpi_by_dimension(fact, dim_fecha, "fecha_key", "decada")
+    return kpis_by_dimensions(fact, {"decada": (dim_fecha, "fecha_key", "decada")}).drop("dimension")
 
 
-def as_summary_batch(kpis: DataFrame, dimension: str, run_date: date) -> DataFrame:
-    """KPI rows labelled with their dimension and dated by the run, in summary-table shape."""
-    return kpis.select(F.lit(dimension).alias("dimension"), "categoria",
-                       F.col("total_juegos").cast("int").alias("total_juegos"),
+def as_summary_batch(kpis: DataFrame, run_date: date) -> DataFrame:
+    """KPI rows dated by the run, in summary-table shape."""
+    return kpis.select("dimension", "categoria", F.col("total_juegos").cast("int").alias("total_juegos"),
                        "precio_promedio", "pct_pos_promedio", "avg_playtime_promedio",
                        F.lit(run_date).alias("fecha_calculo"))
 
 
-def stack_kpi_dimensions(genre: DataFrame, decade: DataFrame, run_date: date) -> DataFrame:
-    """Genre and decade KPIs in one long batch told apart by ``dimension``."""
-    return as_summary_batch(genre, "genero", run_date).unionByName(as_summary_batch(decade, "decada", run_date))
+def stack_kpi_dimensions(fact: DataFrame, dim_genero: DataFrame, dim_fecha: DataFrame, run_date: date,
+                         narrow: bool = True) -> DataFrame:
+    """Genre and decade KPIs from one scan of the facts, in one long batch told apart by ``dimension``."""
+    dimensions = {"genero": (dim_genero, "genero_key", "nombre_genero"), "decada": (dim_fecha, "fecha_key", "decada")}
+    return as_summary_batch(kpis_by_dimensions(fact, dimensions, narrow), run_date)
 
 
 # ---------------------------------------------------------------- summary table rules

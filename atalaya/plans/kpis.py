@@ -12,11 +12,12 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atalaya import session
 from atalaya.operators import warehouse as W
 from atalaya.plans.common import start, table
-from atalaya.sinks.summary import SummaryRejected, SummaryTable
+from atalaya.sinks.summary import SummaryTable
 
 
 class KpiRunFailed(RuntimeError):
@@ -38,18 +39,7 @@ def run_daily_kpis(spark: SparkSession, fact: DataFrame, dim_genero: DataFrame,
                    summary: SummaryTable, run_date: date) -> KpiRun:
     """Ensure the table, then validate and upsert the genre and decade batches for ``run_date``."""
     summary.ensure()
-    batches = {
-        "genero": W.as_summary_batch(W.kpi_by_dimension(fact, dim_genero, "genero_key", "nombre_genero",
-                                                        narrow=False), "genero", run_date),
-        "decada": W.as_summary_batch(W.kpi_by_dimension(fact, dim_fecha, "fecha_key", "decada",
-                                                        narrow=False), "decada", run_date),
-    }
-    rejected = {}
-    for dimension, batch in batches.items():
-        try:
-            summary.upsert(batch)
-        except SummaryRejected as exc:
-            rejected[dimension] = str(exc)
+    rejected = summary.upsert_dimensions(W.stack_kpi_dimensions(fact, dim_genero, dim_fecha, run_date, narrow=False))
     current = summary.read()
     return KpiRun(current, W.summary_rows_by_dimension(current, run_date), rejected)
 
@@ -77,10 +67,8 @@ def kpi_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stacked(spark: SparkSession, folder: str, narrow: bool) -> DataFrame:
     p = start(spark)
-    fact = table(spark, folder, "fact_juego_metricas")
-    genre = W.kpi_by_dimension(fact, table(spark, folder, "dim_genero"), "genero_key", "nombre_genero", narrow)
-    decade = W.kpi_by_dimension(fact, table(spark, folder, "dim_fecha"), "fecha_key", "decada", narrow)
-    return W.stack_kpi_dimensions(genre, decade, p.run_date)
+    return W.stack_kpi_dimensions(table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
+                                  table(spark, folder, "dim_fecha"), p.run_date, narrow)
 
 
 def stack_kpi_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +83,8 @@ def upsert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the genre KPIs dated ``upsert_date`` into a copy of the stored summary."""
     p = start(spark)
     target = _summary_copy(spark, folder, "upsert-summary")
-    batch = W.as_summary_batch(
-        W.kpi_by_dimension(table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"),
-                           "genero_key", "nombre_genero", narrow=False), "genero", p.upsert_date)
+    genre = W.kpi_by_genre(table(spark, folder, "fact_juego_metricas"), table(spark, folder, "dim_genero"), narrow=False)
+    batch = W.as_summary_batch(genre.withColumn("dimension", F.lit("genero")), p.upsert_date)
     target.upsert(batch)
     return target.read()
 

@@ -24,9 +24,13 @@ def version_path(path: str, number: int) -> str:
     return f"{path}/v{number:09d}"
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    return max(_numbers(spark, path), default=0) + 1
+
+
 def write_version(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the newest version of the table at ``path`` and read it back."""
     spark = rows.sparkSession
-    target = version_path(path, max(_numbers(spark, path), default=0) + 1)
+    target = version_path(path, next_version(spark, path))
     rows.write.parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
