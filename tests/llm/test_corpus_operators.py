@@ -310,11 +310,9 @@ def test_leaks_are_found_in_any_order(spark):
     texts = [f"{prose(2, 50)} {' '.join(item).upper()}, {prose(3, 50)}", swapped, half, *ODD_TEXTS]
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, prose(8, 30)), (9, None), (10, "word"), (7, " ".join(item))],
                                       "item_id long, text string")
-    for block_words in (10, 10_000):
-        docs = frame(spark, texts)
-        leaks = decontamination.leaked_items(benchmark, block_words=block_words)
-        found = docs.select("doc_id", F.explode(leaks(docs["text"])).alias("leak")).select("doc_id", "leak.*").distinct().collect()
-        assert sorted(tuple(r) for r in found) == [(0, 7, 1.0, 1), (1, 7, 1.0, 2), (7, 10, 1.0, 1)]
+    docs = frame(spark, texts)
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 7, 1.0, 1)] * 2 + [(1, 7, 1.0, 2)] * 2 + [(7, 10, 1.0, 1)]
     assert decontamination.without_leaks(docs, benchmark).count() == len(texts) - 2
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
@@ -331,6 +329,44 @@ def test_short_items_match_as_whole_runs(spark):
     assert decontamination.find_leaks(frame(spark, texts).where("false"), benchmark).count() == 0
 
 
+def test_leaks_equal_tiling_every_pair(spark):
+    rng = random.Random(8)
+    # Made-up items over few words, so that many share seeds; texts hold reordered pieces of them.
+    items = [[rng.choice("abcd") for _ in range(rng.randrange(5, 40))] for _ in range(25)]
+    texts = []
+    for _ in range(80):
+        item = rng.choice(items)
+        cut = rng.randrange(len(item))
+        texts.append([*item[cut:], *rng.choices("abcdxyz", k=rng.randrange(9)), *item[:max(cut - rng.randrange(4), 0)]])
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+
+    def coverage(item, text):
+        """Tiles found by trying all pairs of places."""
+        free, left, covered = [True] * len(item), [True] * len(text), 0
+        while True:
+            best = (4, 0, 0)
+            for i in range(len(item)):
+                for j in range(len(text)):
+                    n = 0
+                    while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and free[i + n] and left[j + n]:
+                        n += 1
+                    if n > best[0]:
+                        best = (n, i, j)
+            n, i, j = best
+            if n < 5:
+                return covered / len(item)
+            free[i:i + n] = left[j:j + n] = [False] * n
+            covered += n
+
+    want = {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if coverage(x, t) >= 0.8}
+    got = decontamination.find_leaks(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want) > 40
+
+
+def test_tiles_of_one_repeated_word():
+    assert decontamination.greedy_tiles([7] * 60, [7] * 200_000) == [(0, 0, 60)]
+
+
 def test_tiles_are_longest_first():
     assert decontamination.greedy_tiles([1, 2, 3, 4, 5, 6], [9, 1, 2, 3, 9, 3, 4, 5, 6], least=2) == [(2, 5, 4), (0, 1, 2)]
 
