@@ -185,8 +185,9 @@ def _key(text: str) -> list[Column]:
 def _leaks(docs: DataFrame, items: DataFrame, min_coverage: float, least_words: int) -> DataFrame:
     """``docs`` (text and others) with each item (item, item_text) that a text contains, its coverage and tiles."""
     seeds = store(_seeds_of_items(items, min_coverage, least_words), "benchmark-seeds")
-    pairs = (docs.select(*_key("text"), F.explode(_shared_seeds(docs["text"], seeds)).alias("seed")).join(seeds, "seed")
-             .select("text_id", "text_check", "item").distinct())
+    pairs = docs.select(*_key("text"), F.explode(_shared_seeds(docs["text"], seeds)).alias("seed")).join(seeds, "seed")
+    # Once stored, the pairs have a known size: if they are few, the join needs no shuffle of the texts.
+    pairs = store(pairs.select("text_id", "text_check", "item").distinct(), "seed-pairs")
     return (docs.select("*", *_key("text")).join(pairs, ["text_id", "text_check"]).join(items, "item")
             .withColumn("leak", _tiled("text", "item_text")).where(F.col("leak.coverage") >= min_coverage))
 
@@ -212,7 +213,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = M
     Items under SEED_WORDS words occur by chance, so a document that holds one stays.
     """
     leaks = _leaks(docs.select(docs["text"].alias("text")), _items(benchmark), min_coverage, SEED_WORDS)
-    leaked = leaks.select("text_id", "text_check").distinct()
+    leaked = store(leaks.select("text_id", "text_check").distinct(), "leaked-texts")
     same = (F.xxhash64(docs["text"]) == leaked["text_id"]) & (F.hash(docs["text"]) == leaked["text_check"])
     return docs.join(leaked, same, "left_anti")
 
