@@ -1,9 +1,8 @@
-"""Exact nearest vectors by integer inner product, selected through score histograms.
+"""Exact nearest vectors by integer inner product.
 
-Vectors and queries are packed into blocks, and every query block meets every vector block.  The
-score of each query's kth best vector is located by histograms over all vectors: each round counts
-the scores in ever narrower bins, until the bin that holds the kth score is one score wide.  A last
-round returns the vectors above that score and, among those that tie with it, the smallest ids.
+Vectors and queries are packed into blocks, and every query block meets every vector block.  A task keeps
+the k best vectors of the queries at hand while vector blocks pass by, so it returns few rows however many
+it has scored; a last ranking takes the best of all tasks.
 """
 
 from __future__ import annotations
@@ -20,9 +19,10 @@ from atalaya.llm.tables import read_corpus, store
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 SCALE = 256
-BINS = 512
 # Vectors and queries in a block.
-VECTOR_BLOCK, QUERY_BLOCK = 4096, 512
+VECTOR_BLOCK, QUERY_BLOCK = 4096, 2048
+# Queries scored at once, and the most vector blocks of a slot on average.
+SCORED, SLOT_BLOCKS = 256, 16
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -34,19 +34,18 @@ def whole_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _pack(vectors: DataFrame, rows: int, names: str) -> DataFrame:
-    """Up to ``rows`` vectors of one length per row: the length, their ids, their values and lower score limits."""
-    size, ids, values, lows = names.split()
+    """Up to ``rows`` vectors of one length per row: the length, their ids and their values."""
+    size, ids, values = names.split()
 
     def run(batches):
         held: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             vector = batch.column("vector")
             starts, flat = vector.offsets.to_numpy(), vector.values.to_numpy(zero_copy_only=False)
-            own = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "low")]
-            lengths = np.diff(starts)
+            vec_ids, lengths = batch.column("vec_id").to_numpy(zero_copy_only=False), np.diff(starts)
             for n in np.unique(lengths).tolist():
                 at = np.flatnonzero(lengths == n)
-                new = [own[0][at], flat[starts[at][:, None] + np.arange(n)], own[1][at]]
+                new = [vec_ids[at], flat[starts[at][:, None] + np.arange(n)]]
                 new = [np.concatenate(x) for x in zip(held[n], new)] if n in held else new
                 while len(new[0]) >= rows:
                     yield packed(n, [x[:rows] for x in new])
@@ -57,71 +56,82 @@ def _pack(vectors: DataFrame, rows: int, names: str) -> DataFrame:
                 yield packed(n, rest)
 
     def packed(n: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), *(pa.array([x.tobytes()]) for x in columns)],
-                                          [size, ids, values, lows])
+        return pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), *(pa.array([x.tobytes()]) for x in columns)], [size, ids, values])
 
-    return vectors.mapInArrow(run, f"{size} int, {ids} binary, {values} binary, {lows} binary")
+    return vectors.mapInArrow(run, f"{size} int, {ids} binary, {values} binary")
 
 
 def _meet(blocks: DataFrame, queries: DataFrame) -> DataFrame:
     """Every query block beside every vector block of the same vector length.
 
-    Vector blocks are dealt into slots, and the query blocks are copied to each slot.
+    Vector blocks are dealt into slots, and the query blocks are copied to each slot.  The copies outgrow a
+    broadcast, whatever the size of the queries suggests.  A merge join passes a slot's vector blocks by one
+    query block after another.
     """
-    slots = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = blocks.drop("unused").withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
-    right = _pack(queries, QUERY_BLOCK, "size query_ids queries lows").withColumn(
-        "slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    return left.join(right, ["size", "slot"]).select("ids", "values", "query_ids", "queries", "lows")
-
-
-def _scored(batches):
-    """For every meeting: vector ids, query ids, score limits, scores, and where a vector isn't the query itself."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids, query_ids, lows = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids", "lows"))
-            vectors, queries = (np.frombuffer(row[c]).reshape(n, -1) for c, n in (("values", len(ids)), ("queries", len(query_ids))))
-            yield ids, query_ids, lows, _inner_products(queries, vectors), query_ids[:, None] != ids[None]
+    partitions, n = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count()
+    slots = max(1, min(2 * partitions, n), ceil(n / SLOT_BLOCKS))
+    dealt = blocks.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
+    copies = queries.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    return copies.hint("merge").join(dealt, ["size", "slot"]).select("query_ids", "queries", "ids", "values")
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Floats are exact up to 2**53; larger sums are taken as whole numbers."""
-    if np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1] < 2 ** 53:
-        return (queries @ vectors.T).astype(np.int64)
-    return queries.astype(np.int64) @ vectors.astype(np.int64).T
-
-
-def _histogram(k: int, width: int):
-    """Counts of the scores from each query's limit up, by bin.
-
-    A block counts only down to the bin of its own kth best score, as the kth best of all is never lower.
-    Scores above the last bin are counted together.
-    """
-    def run(batches):
-        for _, query_ids, lows, scores, other in _scored(batches):
-            bins = np.where(other & (scores >= lows[:, None]), np.minimum((scores - lows[:, None]) // width, BINS), -1)
-            if bins.shape[1] > k:
-                floor = np.maximum(np.partition(bins, -k, axis=1)[:, -k], 0)
-            else:
-                floor = np.zeros(len(bins), np.int64)
-            row, column = np.nonzero(bins >= floor[:, None])
-            keys, n = np.unique(row * (BINS + 1) + bins[row, column], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(query_ids[keys // (BINS + 1)]), pa.array(keys % (BINS + 1)), pa.array(n)], ["vec_id", "bin", "n"])
-    return run
+    """Exact scores, in the smallest type that holds every partial sum: no sum exceeds the product of the norms."""
+    bound = np.prod([max(1, np.sqrt((x ** 2).sum(1).max())) for x in (queries, vectors)])
+    kind = np.float32 if bound < 2 ** 23 else np.float64 if bound < 2 ** 52 else np.int64
+    return queries.astype(kind) @ vectors.astype(kind).T
+
+
+class _Best:
+    """The k best vectors so far of some queries; equal scores go to the smaller id."""
+
+    def __init__(self, k: int, query_ids: np.ndarray, queries: np.ndarray):
+        self.k, self.query_ids, self.queries = k, query_ids, queries
+        self.row, self.ids, self.scores = (np.empty(0, np.int64) for _ in range(3))
+        # What a vector must reach: the score and id of the kth best.
+        self.low, self.last = (np.full(len(query_ids), limit) for limit in (np.iinfo(np.int64).min, np.iinfo(np.int64).max))
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        scores = _inner_products(self.queries, vectors)
+        low = self.low.astype(scores.dtype)
+        if len(self.row) < self.k * len(low) and len(ids) > self.k + 1:
+            # One more than k, since a query may meet itself.
+            low = np.maximum(low, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1])
+        row, column = np.nonzero(scores >= low[:, None])
+        new, found = ids[column], scores[row, column].astype(np.int64)
+        better = (new != self.query_ids[row]) & ((found > self.low[row]) | (new < self.last[row]))
+        if not better.any():
+            return
+        row, new, found = (np.concatenate(x) for x in ((self.row, row[better]), (self.ids, new[better]), (self.scores, found[better])))
+        order = np.lexsort((new, -found, row))
+        place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+        self.row, self.ids, self.scores = (x[order][place < self.k] for x in (row, new, found))
+        kth = order[place == self.k - 1]
+        self.low[row[kth]], self.last[row[kth]] = found[kth], new[kth]
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (self.query_ids[self.row], self.ids, self.scores)],
+                                          ["query_id", "vec_id", "score"])
 
 
 def _best(k: int):
-    """A block's vectors from each query's limit up; of more than k, the k best."""
+    """The k best vectors of every query among the blocks that its block meets in a row."""
     def run(batches):
-        for ids, query_ids, lows, scores, other in _scored(batches):
-            row, column = np.nonzero(other & (scores >= lows[:, None]))
-            order = np.lexsort((ids[column], -scores[row, column], row))
-            row, column = row[order], column[order]
-            first = np.arange(len(row)) - np.searchsorted(row, row) < k
-            row, column = row[first], column[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(query_ids[row]), pa.array(ids[column]), pa.array(scores[row, column])], ["query_id", "vec_id", "score"])
+        block, parts = None, []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                met = {name: batch.column(name)[i].as_buffer() for name in ("query_ids", "queries", "ids", "values")}
+                if block is None or not met["query_ids"].equals(block):
+                    yield from (part.rows() for part in parts)
+                    block = pa.py_buffer(met["query_ids"].to_pybytes())
+                    query_ids = np.frombuffer(block, np.int64)
+                    queries = np.frombuffer(met["queries"].to_pybytes()).reshape(len(query_ids), -1)
+                    parts = [_Best(k, query_ids[at:at + SCORED], queries[at:at + SCORED]) for at in range(0, len(query_ids), SCORED)]
+                ids = np.frombuffer(met["ids"], np.int64)
+                vectors = np.frombuffer(met["values"]).reshape(len(ids), -1)
+                for part in parts:
+                    part.add(ids, vectors)
+        yield from (part.rows() for part in parts)
     return run
 
 
@@ -132,31 +142,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
     components take no part, and only vectors of equal length are compared.  Equal scores go to the
     smaller vec_id; a query with fewer than k others returns them all.  Repeated ids count as rows.
     """
-    blocks = store(_pack(whole_vectors(vectors).withColumn("low", F.lit(0).cast("long")), VECTOR_BLOCK, "size ids values unused"),
-                   "vector-blocks")
-    asked = store(whole_vectors(queries).dropDuplicates(["vec_id"]), "queries")
-    bound = _largest_norm(whole_vectors(vectors)) * _largest_norm(asked)
-    limits, width = asked.withColumn("low", F.lit(-int(bound) - 1).cast("long")), ceil((2 * int(bound) + 3) / BINS)
-    while True:
-        counts = _meet(blocks, limits).mapInArrow(_histogram(k, width), "vec_id long, bin long, n long")
-        reached = F.sum("n").over(Window.partitionBy("vec_id").orderBy(F.desc("bin")))
-        kth = (counts.groupBy("vec_id", "bin").agg(F.sum("n").alias("n")).withColumn("reached", reached)
-               .where(F.col("reached") >= k).groupBy("vec_id").agg(F.max("bin").alias("bin")))
-        limits = store(limits.join(kth, "vec_id", "left").select(
-            "vec_id", "vector", (F.col("low") + F.coalesce("bin", F.lit(0)) * width).alias("low")), "score-limits")
-        if width == 1:
-            break
-        width = ceil(width / BINS)
-    found = _meet(blocks, limits).mapInArrow(_best(k), "query_id long, vec_id long, score long")
+    blocks = store(_pack(whole_vectors(vectors), VECTOR_BLOCK, "size ids values"), "vector-blocks")
+    asked = _pack(whole_vectors(queries).dropDuplicates(["vec_id"]), QUERY_BLOCK, "size query_ids queries")
+    found = _meet(blocks, asked).mapInArrow(_best(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _largest_norm(vectors: DataFrame) -> float:
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return vectors.agg(F.sqrt(F.max(squares))).first()[0] or 0.0
-
-
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest vectors of every vector whose id is divisible by QUERY_EVERY, among all vectors of a folder."""
     vectors = read_corpus(spark, folder, "embeddings")

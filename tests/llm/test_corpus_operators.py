@@ -423,6 +423,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert vector_search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_copies_of_the_query_vectors_are_not_broadcast(spark):
+    # Every group of vectors gets its own copy, so together they outgrow the memory of a driver.
+    table = spark.range(300).selectExpr("id AS vec_id", "array(cast(id % 7 AS float), cast(id AS float)) AS embedding")
+    plan = vector_search.nearest_vectors(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 # ---- bundled tables -------------------------------------------------------------------
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
