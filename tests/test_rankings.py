@@ -43,3 +43,19 @@ def test_late_events_correct_a_published_ranking_after_a_restart(spark, tmp_path
     corrected = first + [(10, 7, 3), (15, 8, 4), (15, 9, 0)]        # game 9 leaves the two busiest
     assert publish("15") == corrected
     assert publish("20") == corrected                              # nothing new, nothing published again
+
+
+def test_runs_in_a_session_with_default_settings(spark, tmp_path):
+    # Two made-up game events and the read that took them in.
+    spark.createDataFrame([(i, 7, "jugada", 1, "2026-09-30 05:02:00", None, "ip") for i in (1, 2)], GAME_EVENTS_SCHEMA).coalesce(1).write.parquet(
+        str(tmp_path / "eventos_juegos"))
+    spark.createDataFrame([], FORUM_SCHEMA).write.parquet(str(tmp_path / "eventos_foro"))
+    spark.sql("""SELECT 'eventos_juegos' AS familia, timestamp '2026-09-30 10:04:00' AS leido_en, 2L AS hasta_id, string(null) AS hasta_documento,
+                 '' AS archivo, bigint(null) AS hasta_offset, timestamp(null) AS hasta_marca""").write.parquet(str(tmp_path / "lecturas_ingesta"))
+    own = spark.conf.get(session.STATE_STORE_KEY)
+    spark.conf.set(session.STATE_STORE_KEY, own.replace("RocksDB", "HDFSBacked"))
+    try:
+        changes = read_log.live_ranking_corrections(spark, str(tmp_path)).selectExpr("minute(published_at)", "appid", "events").collect()
+    finally:
+        spark.conf.set(session.STATE_STORE_KEY, own)
+    assert [tuple(r) for r in changes] == [(5, 7, 2)]
