@@ -126,9 +126,9 @@ def game_event_rows(events: DataFrame, as_of: datetime) -> DataFrame:
     return with_event_time(tagged, times.parse_local_time("fecha_evento"), as_of)
 
 
-def forum_event_rows(forum: DataFrame, as_of: datetime) -> DataFrame:
-    """Forum documents as ingested: one per ``_id``, ``_id`` dropped, tags and UTC time."""
-    docs = distinct_documents(forum).select(*FORUM_COLUMNS[1:]).withColumns(
+def forum_event_rows(forum: DataFrame, as_of: datetime, *others: str) -> DataFrame:
+    """Forum documents as ingested: one per ``_id``, ``_id`` dropped, tags and UTC time.  ``others`` are columns to keep as well."""
+    docs = distinct_documents(forum).select(*FORUM_COLUMNS[1:], *others).withColumns(
         {"type": F.lit(FORUM_TYPE), "fuente": F.lit(FORUM_FUENTE)})
     return with_event_time(docs, times.parse_iso_instant("fecha_evento"), as_of)
 

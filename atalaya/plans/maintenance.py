@@ -34,7 +34,11 @@ def unfinished_batches(spark: SparkSession, wh: Warehouse, family: str) -> set[s
     """Batches that were interrupted and will be written again."""
     if family != "sensores_servidores":
         state = PositionLog(spark, wh.positions(family), family).state()
-        return {f"{state.next_seq:012d}"} if state.pending is not None else set()
+        if state.pending is None:
+            return set()
+        # Several batches of documents may be written together, one range each.
+        together = state.pending.count() if family == "eventos_foro" else 1
+        return {f"{state.next_seq - i:012d}" for i in range(together)}
     planned, done = ({p.rsplit("/", 1)[1] for p in paths.matching(spark, f"{wh.checkpoint(family)}/{part}/[0-9]*")}
                      for part in ("offsets", "commits"))
     return {f"{max(map(int, planned)):012d}"} if planned and max(planned, key=int) not in done else set()

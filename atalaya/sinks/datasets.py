@@ -17,14 +17,18 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
-def append_daily(df: DataFrame, path: str, batch_id: str) -> None:
+def append_daily(df: DataFrame, path: str, batch_id: str | None) -> None:
     """Append one ingest batch to a dataset partitioned by ``event_date``.
 
     The batch id is a second partition level, so rerunning the same batch replaces its
     own files instead of adding copies.  Rows are dealt out by date first, so the number of
     files follows the dates and the data: large dates are split, small ones share a task.
+    Without a ``batch_id``, rows of several batches name theirs in a column and are dealt out by both.
     """
-    dealt = df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "event_date")
+    if batch_id is None:
+        dealt = df.hint("rebalance", "event_date", "batch_id")
+    else:
+        dealt = df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "event_date")
     write_partitions(dealt, path, ["event_date", "batch_id"])
 
 

@@ -7,7 +7,11 @@ filters; only scalars (the next cursor or position) are brought to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.operators import feeds
@@ -57,6 +61,17 @@ def document_batches(forum: DataFrame, position: str | None, size: int) -> DataF
             .agg(F.count(F.lit(1)).alias("documents"), F.min_by("_id", "id").alias("first_id"), F.max_by("_id", "id").alias("last_id")))
 
 
+def document_batch(column: str, ends: Sequence[str]) -> Column:
+    """The place, from 0, of the first of ``ends`` (ascending ids) that a document's id does not exceed."""
+    last = np.array([end.lower() for end in ends], dtype=object)
+
+    @F.pandas_udf("int")
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(last, ids.to_numpy(dtype=object)))
+
+    return place(F.lower(column)) if len(ends) > 1 else F.lit(0)
+
+
 def next_document_position(docs: DataFrame, position: str | None) -> str | None:
     """Greatest ``_id`` among ``docs`` (one scalar), or ``position`` when there are none."""
     row = docs.agg(F.max_by("_id", F.lower("_id")).alias("p")).first()

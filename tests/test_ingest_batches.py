@@ -7,6 +7,8 @@ from atalaya import session
 from atalaya.functions.times import to_utc_datetime
 from atalaya.operators import activity
 from atalaya.plans import enrichment, ingest
+from atalaya.plans.maintenance import unfinished_batches
+from atalaya.sinks.state import PositionLog
 from atalaya.sources import incremental
 from conftest import data_dir, normalized
 
@@ -44,6 +46,25 @@ def test_a_backlog_goes_on_after_a_crash(spark, monkeypatch):
     assert ingest.ingest_documents_in_batches(spark, forum, wh, AS_OF, size).count() == 0
 
 
+def test_a_long_backlog_takes_few_steps(spark, monkeypatch):
+    forum = spark.read.parquet(f"{data_dir('sf0.001')}/eventos_foro.parquet")
+    wh = ingest.Warehouse(session.new_work_dir(spark, "steps"))
+    append, steps = ingest.append_activity, []
+    monkeypatch.setattr(ingest, "append_activity", lambda *args: steps.append(append(*args)))
+    size = forum.select("_id").distinct().count() // 13
+    batches = ingest.ingest_documents_in_batches(spark, forum, wh, AS_OF, size).orderBy("batch").collect()
+    assert len(batches) >= 13 and len(steps) == 5
+    stored = spark.read.parquet(wh.dataset("eventos_foro")).groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [row["count"] for row in stored] == [row["documents"] for row in batches]
+
+
+def test_all_interrupted_batches_are_left_to_their_next_run(spark):
+    wh = ingest.Warehouse(session.new_work_dir(spark, "interrupted"))
+    ranges = spark.createDataFrame([("", "a", "b"), ("", "b", "c")], "part string, lo string, hi string")
+    PositionLog(spark, wh.positions("eventos_foro"), "eventos_foro").record(2, "pending", AS_OF, ranges)
+    assert unfinished_batches(spark, wh, "eventos_foro") == {"000000000001", "000000000002"}
+
+
 def test_a_reading_delivered_months_later_counts_once(spark):
     readings = spark.read.parquet(f"{data_dir('sf0.001')}/sensores_servidores.parquet")
     wh = ingest.Warehouse(session.new_work_dir(spark, "readings"))
