@@ -1,5 +1,7 @@
 """Reports about games: given tables against SQL, and small made-up cases with known answers."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,16 @@ def test_games_are_related_by_shared_users(spark):
     assert sorted(tuple(r) for r in got) == [(1, 1, 2, 3, 0.75), (2, 1, 1, 3, 0.75), (3, 1, 1, 2, 2 / 3)]
 
 
+def test_pairs_of_games_are_counted_where_they_arise(spark):
+    # Made-up users who know 400 games each: their 79,800 pairs of games are never joined or shuffled as rows.
+    members = spark.range(3).join(spark.range(400).withColumnRenamed("id", "appid")).select(F.col("id").alias("usuario_id"), "appid")
+    related = forum.related_games(members.where("usuario_id < 2 or appid < 2"))
+    assert not re.search(r"Join Inner, .*usuario_id", related._jdf.queryExecution().optimizedPlan().toString())
+    rows = related.collect()
+    assert len(rows) == 4000 and {(r.shared_users, r.similarity) for r in rows if r.appid == 0} == {(3, 1.0), (2, 2 / 3)}
+    assert [r.related_appid for r in sorted(rows, key=lambda r: r.rank) if r.appid == 1] == [0, *range(2, 11)]
+
+
 def test_standout_words_count_comments_not_occurrences(spark):
     texts = [(1, "Lag, lag LAG!"), (1, "el lag"), (1, "EL mapa"), (2, "el mapa"), (2, "el\nmapa"), (2, ""), (2, None)]
     rows = [_document(i, game, text=text) for i, (game, text) in enumerate(texts)] * 2
