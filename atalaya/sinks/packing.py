@@ -11,6 +11,7 @@ keeps the storage can remove them later.
 from __future__ import annotations
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 from math import ceil
@@ -22,6 +23,10 @@ from atalaya import paths
 from atalaya.sinks import versions
 
 TARGET_BYTES = 128 * 1024 * 1024
+# Events are written once or twice and kept: a smaller file is worth a little more time.
+COMPRESSION = "zstd"
+# Days that are packed at the same time; most need one task.
+DAYS_TOGETHER = 16
 LIST_SCHEMA = "event_date string, batch_id string, pack string"
 
 
@@ -90,22 +95,24 @@ def pack_days(spark: SparkSession, path: str, before: date, target_bytes: int =
     frames = _frames(spark, path, packed, loose)
     if not frames:
         return 0
-    plan, first = [], 0
+    plan = {}
     for row in _day_files(frames).where(F.col("event_date") < F.lit(before)).orderBy("event_date").toLocalIterator():
         wanted = max(1, ceil(row["bytes"] / target_bytes))
         if row["files"] > wanted and str(row["event_date"]) not in waiting:
-            plan.append((row["event_date"], first, wanted))
-            first += wanted
+            plan[row["event_date"]] = wanted
     if not plan:
         return 0
-    days = {str(day) for day, _, _ in plan}
-    chosen = _frames(spark, path, {piece: pack for piece, pack in packed.items() if piece[0] in days}, {p for p in loose if p[0] in days})
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (f.drop("batch_id", "pack") for f in chosen))
-    share = F.pmod(F.xxhash64(*(c for c in rows.columns if c != "event_date")), F.col("_files"))
-    placed = (rows.join(F.broadcast(spark.createDataFrame(plan, "event_date date, _first int, _files int")), "event_date")
-              .withColumn("_file", (F.col("_first") + share).cast("int")))
     pack = f"{1 + max((int(n.split('=')[1]) for n in paths.folders(spark, f'{path}/_packed/days')), default=0):09d}"
-    placed.repartitionById(first, "_file").drop("_first", "_files", "_file").write.partitionBy("event_date").parquet(f"{path}/_packed/days/pack={pack}")
+
+    def join_files(day: date) -> None:
+        """Each task reads whole files of the day and writes them as one, so no row moves between tasks."""
+        pieces = (f.where(F.col("event_date") == F.lit(day)).drop("event_date", "batch_id", "pack") for f in frames)
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pieces)
+        rows.coalesce(plan[day]).write.parquet(f"{path}/_packed/days/pack={pack}/event_date={day}", compression=COMPRESSION)
+
+    with ThreadPoolExecutor(DAYS_TOGETHER) as pool:
+        list(pool.map(join_files, plan))
+    days = {str(day) for day in plan}
     now = packed | {piece: pack for piece in packed.keys() | loose if piece[0] in days}
     versions.write_version(spark.createDataFrame([(*piece, held) for piece, held in sorted(now.items())], LIST_SCHEMA), f"{path}/_packed/lists")
     return len(plan)

@@ -101,3 +101,18 @@ def test_lost_rows_count_equal_events_one_by_one(spark):
     lost = maintenance.lost_rows(delivered, stored, AS_OF)
     assert sorted((r["n"], str(r["event_date"])) for r in lost.collect()) == [(1, "2026-01-05"), (2, "2026-10-01")]
     assert maintenance.lost_rows(delivered, delivered, AS_OF) is None
+
+
+def test_packing_moves_no_rows_between_tasks(spark, monkeypatch):
+    path = session.new_work_dir(spark, "packing")
+    for batch in range(3):
+        append_daily(_rows(spark, 30 * batch, 30 * batch + 30), path, f"{batch:012d}")
+
+    def dealt(*args):
+        raise AssertionError("the rows were dealt out again")
+
+    with monkeypatch.context() as patched:
+        for name in ("repartition", "repartitionById", "repartitionByRange", "hint"):
+            patched.setattr(type(spark.range(1)), name, dealt)
+        assert packing.pack_days(spark, path, date(2026, 1, 4)) == 3
+    assert _seen(spark, path) == list(range(90)) and set(_files(spark, path).values()) == {1}
