@@ -50,9 +50,13 @@ def distinct_log_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["archivo", "byte_offset"]) if lines.isStreaming else lines.distinct()
 
 
-def distinct_readings(sensors: DataFrame) -> DataFrame:
-    """One row per sensor reading; a redelivered reading is equal in every column."""
-    return sensors.distinct()
+def distinct_readings(sensors: DataFrame, digest: str | None = None) -> DataFrame:
+    """One row per sensor reading; a redelivered reading is equal in every column.
+
+    Where a column holds a ``digest`` of the others, only it is compared."""
+    if digest is None:
+        return sensors.distinct()
+    return sensors.groupBy(digest).agg(*(F.first(c).alias(c) for c in sensors.columns if c != digest))
 
 
 # ---------------------------------------------------------------- log lines
@@ -128,7 +132,12 @@ def game_event_rows(events: DataFrame, as_of: datetime) -> DataFrame:
 
 def forum_event_rows(forum: DataFrame, as_of: datetime, *others: str) -> DataFrame:
     """Forum documents as ingested: one per ``_id``, ``_id`` dropped, tags and UTC time.  ``others`` are columns to keep as well."""
-    docs = distinct_documents(forum).select(*FORUM_COLUMNS[1:], *others).withColumns(
+    return dated_documents(distinct_documents(forum), as_of, *others)
+
+
+def dated_documents(documents: DataFrame, as_of: datetime, *others: str) -> DataFrame:
+    """``forum_event_rows`` of documents of which each is there once."""
+    docs = documents.select(*FORUM_COLUMNS[1:], *others).withColumns(
         {"type": F.lit(FORUM_TYPE), "fuente": F.lit(FORUM_FUENTE)})
     return with_event_time(docs, times.parse_iso_instant("fecha_evento"), as_of)
 
@@ -140,10 +149,15 @@ def log_event_rows(lines: DataFrame, as_of: datetime) -> DataFrame:
     return with_event_time(parsed, times.parse_local_time("fecha_log"), as_of)
 
 
-def sensor_event_rows(sensors: DataFrame, *others: str) -> DataFrame:
+def sensor_event_rows(sensors: DataFrame) -> DataFrame:
     """Sensor readings as loaded: copies once, ``marca_tiempo`` becomes the UTC ``event_ts``;
-    readings whose time does not parse are left out.  ``others`` are columns to keep beside a reading's own."""
-    readings = distinct_readings(sensors)
+    readings whose time does not parse are left out."""
+    return dated_readings(distinct_readings(sensors))
+
+
+def dated_readings(readings: DataFrame, *others: str) -> DataFrame:
+    """Readings with their UTC event time, without those whose time does not parse.  ``others`` are columns to keep
+    beside a reading's own."""
     return (readings.select(*SENSOR_COLUMNS, *others, times.parse_iso_instant("marca_tiempo").alias("event_ts"))
             .where(F.col("event_ts").isNotNull())
             .withColumn("event_date", times.utc_date("event_ts")))

@@ -79,7 +79,7 @@ def ingest_source_files(spark: SparkSession, sources: SourceFolders, wh: Warehou
         "eventos_juegos": feed("eventos_juegos", lambda: spark.readStream.schema(GAME_EVENTS_SCHEMA).parquet(sources.game_extracts),
                                FD.game_event_rows),
         "eventos_foro": feed("eventos_foro", lambda: stream_json_documents(spark, sources.forum_documents).dropDuplicates(["_id"]),
-                             FD.forum_event_rows),
+                             FD.dated_documents),
         "logs_servidor": lambda: ingest_log_files(spark, sources.log_files, wh, as_of),
         "sensores_servidores": feed("sensores_servidores",
                                     lambda: stream_json_documents(spark, sources.sensor_documents, "sensors"),
