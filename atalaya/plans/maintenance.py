@@ -14,7 +14,7 @@ from atalaya.functions import times
 from atalaya.operators import feeds as FD
 from atalaya.plans.common import start, table, warehouse_root
 from atalaya.plans.ingest import (FORUM_ROW_COLUMNS, GAME_ROW_COLUMNS, LOG_ROW_COLUMNS, SENSOR_ROW_COLUMNS, Warehouse,
-                                  sensor_rows)
+                                  with_digest)
 from atalaya.sinks import packing
 from atalaya.sinks.datasets import append_daily, read_daily
 from atalaya.sinks.state import PositionLog
@@ -71,7 +71,8 @@ def _delivered(spark: SparkSession, folder: str, wh: Warehouse, family: str, as_
     """The rows that a family's dataset should hold: its source up to the saved position."""
     source = table(spark, folder, family)
     if family == "sensores_servidores":
-        return sensor_rows(source).select("reading", *SENSOR_ROW_COLUMNS)
+        # Compared by all columns, so that a choice of days is made before copies are looked for.
+        return FD.dated_readings(FD.distinct_readings(with_digest(source)), "reading").select("reading", *SENSOR_ROW_COLUMNS)
     log = PositionLog(spark, wh.positions(family), family)
     if family == "logs_servidor":
         read = log.committed_parts().select(F.col("part").alias("archivo"), F.col("hi").cast("bigint").alias("_end"))

@@ -106,14 +106,15 @@ def tail_lines(lines: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
 
     Next offsets come from a per-file partial aggregate joined back on the file name with a
     salted join, so a file holding most lines is neither reduced nor joined in one task.
+    Copies don't change a file's end; they are removed last, so that lines move once for both.
     """
     if offsets is not None:
         lines = (join_per_file(lines, offsets.select("archivo", F.col("offset").alias("_from")), "left")
                  .where(F.col("byte_offset") >= F.coalesce("_from", F.lit(0))))
-    distinct = feeds.distinct_log_lines(lines)
-    ends = (distinct.groupBy("archivo")
+    lines = lines.select("archivo", "byte_offset", "linea")
+    ends = (lines.groupBy("archivo")
             .agg(F.max(F.col("byte_offset") + F.octet_length("linea") + F.lit(1)).alias("next_offset")))
-    return join_per_file(distinct, ends).select("archivo", "byte_offset", "linea", "next_offset")
+    return join_per_file(lines, ends).select("archivo", "byte_offset", "linea", "next_offset").distinct()
 
 
 def lines_in_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:

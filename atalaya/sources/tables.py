@@ -57,8 +57,8 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: str | Struct
     reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{root.rstrip('/')}/{name}"
-    if paths.is_dir(spark, folder):
-        return reader.parquet(folder)
+    path = table_path(spark, root, name)
+    if paths.is_dir(spark, path):
+        return reader.parquet(path)
     # A table held as one file: watch its parent folder, restricted to that file name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -116,3 +116,23 @@ def test_packing_moves_no_rows_between_tasks(spark, monkeypatch):
             patched.setattr(type(spark.range(1)), name, dealt)
         assert packing.pack_days(spark, path, date(2026, 1, 4)) == 3
     assert _seen(spark, path) == list(range(90)) and set(_files(spark, path).values()) == {1}
+
+
+def test_readings_are_dealt_out_once_for_copies_and_comparison(spark):
+    # A made-up reading, delivered twice.
+    readings = spark.range(2).select(*(F.expr("id div 2").alias(c) for c in ingest.FD.SENSOR_COLUMNS),
+                                     F.lit("2026-01-05T10:00:00Z").alias("marca_tiempo"))
+    compared = ingest.sensor_rows(readings).dropDuplicates(["reading"])
+    assert compared.count() == 1
+    assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_a_feed_held_in_several_files_is_not_taken_for_lost(spark, tmp_path):
+    # Made-up readings, in a folder named like a single file.
+    readings = spark.range(20).select(*(F.lit(None).cast("string").alias(c) for c in ingest.FD.SENSOR_COLUMNS if c != "appid"),
+                                      F.col("id").alias("appid"), F.lit("2026-01-05T10:00:00Z").alias("marca_tiempo"))
+    schema = spark.read.parquet(f"{data_dir('sf0.001')}/sensores_servidores.parquet").schema
+    readings.select(*(F.col(c.name).cast(c.dataType) for c in schema)).repartition(3).write.parquet(f"{tmp_path}/sensores_servidores.parquet")
+    wh = ingest.Warehouse(str(tmp_path / "warehouse"))
+    ingest.ingest_sensor_stream(spark, str(tmp_path), wh)
+    assert ingest.read_ingested(spark, wh, "sensores_servidores").count() == 20
